@@ -343,7 +343,8 @@ def cost_by_resource(costs: DataFrame, as_of, lookback=LAST_30_DAYS,
     """Exact total and mean cost per resource in matching groups, largest first."""
     rows = _window(costs, as_of, lookback).where(contains_ci("resource_group", group_part))
     return (rows.groupBy("resource_name")
-            .agg(F.sum("cost").alias("total_cost"), F.avg("cost").cast("double").alias("avg_cost"))
+            .agg(F.sum("cost").alias("total_cost"),
+                 F.avg(F.col("cost").cast("double")).alias("avg_cost"))
             .orderBy(F.desc("total_cost"), "resource_name"))
 
 

@@ -10,6 +10,10 @@ from lakerefine.functions.timeseries import as_date
 from lakerefine.schemas import RAW_COLUMNS, RAW_FILE_COLUMNS, RAW_SCHEMA
 
 
+# ISO-8601 with microseconds and a zone offset (Z for UTC).
+ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 class MissingColumnError(ValueError):
     """A declared column is absent from the input."""
 
@@ -76,7 +80,8 @@ def read_csv(spark: SparkSession, path: str, schema=RAW_SCHEMA) -> DataFrame:
     return (spark.read.schema(schema)
             .option("header", "true").option("multiLine", "true")
             .option("escape", '"').option("mode", "PERMISSIVE")
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .option("timestampFormat", ISO_MICROS)
             .csv(path))
 
 
@@ -84,12 +89,22 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write raw orders as CSV with a header; nulls as empty unquoted fields."""
     (df.write.mode("overwrite").option("header", "true").option("escape", '"')
      .option("quoteAll", "false").option("emptyValue", '""')
-     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .option("timestampFormat", ISO_MICROS).csv(path))
 
 
 def read_json(spark: SparkSession, path: str, schema=RAW_SCHEMA) -> DataFrame:
-    """Raw orders from JSON lines; missing fields are null, unknown fields ignored."""
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+    """Raw orders from JSON lines; missing fields are null, unknown fields ignored.
+
+    Timestamps are ISO-8601 text with up to microsecond precision.
+    """
+    return (spark.read.schema(schema).option("mode", "PERMISSIVE")
+            .option("timestampFormat", ISO_MICROS).json(path))
+
+
+def write_json(df: DataFrame, path: str) -> None:
+    """Write rows as JSON lines: null fields omitted, timestamps as ISO text to the microsecond."""
+    df.write.mode("overwrite").option("timestampFormat", ISO_MICROS).json(path)
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, column: str, partitions: int,
