@@ -143,9 +143,17 @@ def _expected_text(exp: Expectation) -> str:
     }[exp.kind]()
 
 
-def run_suite(df: DataFrame, suite: list[Expectation] = CURATED_SUITE) -> DataFrame:
-    """Evaluate every expectation over the whole table; one row per check, in order."""
-    present = set(df.columns)
+def run_suite(df: DataFrame, suite: list[Expectation] = CURATED_SUITE,
+              group_by=()) -> DataFrame:
+    """Evaluate every expectation over the whole table; one row per check, in order.
+
+    With ``group_by`` the table is checked once per group (for example once
+    per processing date) in the same two aggregate plans; the group columns
+    are not part of the checked table.
+    """
+    groups = list(group_by)
+    table_columns = [c for c in df.columns if c not in groups]
+    present = set(table_columns)
     aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
     unique_cols: list[tuple[int, str]] = []
     for no, exp in enumerate(suite, start=1):
@@ -157,16 +165,20 @@ def run_suite(df: DataFrame, suite: list[Expectation] = CURATED_SUITE) -> DataFr
         u = _unexpected(exp, df)
         if u is not None:
             aggs.append(u.alias(f"_u{no}"))
-    main = df.agg(*aggs)
+    main = df.groupBy(*groups).agg(*aggs)
     if unique_cols:
         pairs = [F.struct(F.lit(no).alias("no"), F.col(c).cast("string").alias("v"))
                  for no, c in unique_cols]
-        counts = (df.select(F.inline(F.array(*pairs))).where(F.col("v").isNotNull())
-                  .groupBy("no", "v").agg(F.count(F.lit(1)).alias("n")))
-        repeated = counts.agg(*[
-            F.coalesce(F.sum(F.when((F.col("no") == no) & (F.col("n") > 1), F.col("n"))),
-                       F.lit(0)).alias(f"_u{no}") for no, _ in unique_cols])
-        main = main.crossJoin(repeated)  # both sides are single-row aggregates
+        counts = (df.select(*groups, F.inline(F.array(*pairs))).where(F.col("v").isNotNull())
+                  .groupBy(*groups, "no", "v").agg(F.count(F.lit(1)).alias("n")))
+        repeated = counts.groupBy(*groups).agg(*[
+            F.sum(F.when((F.col("no") == no) & (F.col("n") > 1), F.col("n"))).alias(f"_u{no}")
+            for no, _ in unique_cols])
+        if groups:
+            main = main.join(repeated, groups, "left")
+        else:
+            main = main.crossJoin(repeated)  # both sides are single-row aggregates
+        main = main.fillna(0, subset=[f"_u{no}" for no, _ in unique_cols])
 
     rows = []
     rows_col = F.col("_rows")
@@ -177,8 +189,8 @@ def run_suite(df: DataFrame, suite: list[Expectation] = CURATED_SUITE) -> DataFr
             error = f"column {exp.column} not found"
             success, unexpected, observed = F.lit(False), F.lit(None).cast("long"), F.lit(None)
         elif exp.kind == "expect_columns":
-            seen = ",".join(df.columns)
-            success = F.lit(list(df.columns) == list(exp.args["names"]))
+            seen = ",".join(table_columns)
+            success = F.lit(table_columns == list(exp.args["names"]))
             unexpected, observed = F.lit(0).cast("long"), F.lit(seen)
         elif exp.kind == "expect_type":
             seen = df.schema[exp.column].dataType.simpleString()
@@ -198,7 +210,7 @@ def run_suite(df: DataFrame, suite: list[Expectation] = CURATED_SUITE) -> DataFr
             observed.cast("string").alias("observed_value"),
             F.lit(_expected_text(exp)).alias("expected_value"),
             F.lit(error).cast("string").alias("error")))
-    return main.select(F.inline(F.array(*rows)))
+    return main.select(*groups, F.inline(F.array(*rows)))
 
 
 def check_row(df: DataFrame, exp: Expectation) -> DataFrame:
@@ -226,13 +238,15 @@ def suite_gate(summary: DataFrame, records: Column, threshold: float = 0.95) ->
 
 
 def quality_report(results: DataFrame, total_columns: int, as_of,
-                   threshold: float = 0.95) -> DataFrame:
-    """The validation report as one row, with the per-check details nested.
+                   threshold: float = 0.95, group_by=()) -> DataFrame:
+    """The validation report as one row (per group), with the per-check details nested.
 
     Built from the suite rows alone (a short, fixed list), so the table is not
     scanned again: every check carries the row count as ``element_count``.
+    ``as_of`` is a time or, for grouped reports, a timestamp Column.
     """
-    agg = results.agg(
+    groups = list(group_by)
+    agg = results.groupBy(*groups).agg(
         F.max("element_count").alias("total_records"),
         F.count(F.lit(1)).alias("total_checks"),
         F.count_if(F.col("success")).alias("successful_checks"),
@@ -241,8 +255,10 @@ def quality_report(results: DataFrame, total_columns: int, as_of,
             "unexpected_count"))).alias("checks"))
     rate = F.coalesce(F.try_divide(F.col("successful_checks") * 100.0, F.col("total_checks")),
                       F.lit(0.0)).cast("double")
+    stamp = as_of if isinstance(as_of, Column) else F.lit(as_utc(as_of)).cast("timestamp")
     return agg.select(
-        F.lit(as_utc(as_of)).cast("timestamp").alias("validation_timestamp"),
+        *groups,
+        stamp.alias("validation_timestamp"),
         F.coalesce("total_records", F.lit(0)).cast("long").alias("total_records"),
         F.lit(total_columns).cast("int").alias("total_columns"),
         "total_checks", "successful_checks",

@@ -21,11 +21,11 @@ def _pct(part: Column, whole: Column) -> Column:
                       F.lit(0.0))
 
 
-def _unpivot(df: DataFrame, cols: list[str], value_type: str) -> DataFrame:
-    """(column_name, value) rows, one per input row and column."""
+def _unpivot(df: DataFrame, cols: list[str], value_type: str, keep=()) -> DataFrame:
+    """(keep..., column_name, value) rows, one per input row and column."""
     pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast(value_type).alias("value"))
              for c in cols]
-    return df.select(F.inline(F.array(*pairs)))
+    return df.select(*keep, F.inline(F.array(*pairs)))
 
 
 def null_profile(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -94,55 +94,57 @@ def text_columns(df: DataFrame) -> list[str]:
             if isinstance(f.dataType, (T.StringType, T.DateType))]
 
 
-def numeric_profile(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Per numeric column: mean, exact median, sample std, min, max and nulls.
+def numeric_profile(df: DataFrame, cols: list[str] | None = None, group_by=()) -> DataFrame:
+    """Per numeric column (and group): mean, exact median, sample std, min, max and nulls.
 
     NaN counts as null. The median is exact (midpoint of the two middle values
     for an even count) and computed from a distributed value histogram.
     """
-    cols = cols or numeric_columns(df)
-    long = _unpivot(df, cols, "double").withColumn(
+    groups = list(group_by)
+    cols = cols or [c for c in numeric_columns(df) if c not in groups]
+    long = _unpivot(df, cols, "double", groups).withColumn(
         "value", F.nanvl(F.col("value"), F.lit(None).cast("double")))
-    stats = long.groupBy("column_name").agg(
+    stats = long.groupBy(*groups, "column_name").agg(
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
         F.count_if(F.col("value").isNull()).alias("null_count"),
         F.count(F.lit(1)).alias("_rows"))
-    medians = exact_median(long, "value", group_by=["column_name"])
+    medians = exact_median(long, "value", group_by=[*groups, "column_name"])
     order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("column_name"))
-    return (stats.join(medians, "column_name", "left")
-            .select("column_name", "mean", "median", "std", "min", "max", "null_count",
+    return (stats.join(medians, [*groups, "column_name"], "left")
+            .select(*groups, "column_name", "mean", "median", "std", "min", "max", "null_count",
                     _pct(F.col("null_count"), F.col("_rows")).alias("null_percentage"))
-            .orderBy(order))
+            .orderBy(*groups, order))
 
 
-def categorical_profile(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Per text or date column: distinct values, the mode, and nulls.
+def categorical_profile(df: DataFrame, cols: list[str] | None = None, group_by=()) -> DataFrame:
+    """Per text or date column (and group): distinct values, the mode, and nulls.
 
     Nulls are not values; ties for the mode go to the smallest text. Dates are
     compared and shown as ``yyyy-MM-dd``.
     """
-    cols = cols or text_columns(df)
-    long = _unpivot(df, cols, "string")
-    totals = long.groupBy("column_name").agg(
+    groups = list(group_by)
+    cols = cols or [c for c in text_columns(df) if c not in groups]
+    long = _unpivot(df, cols, "string", groups)
+    totals = long.groupBy(*groups, "column_name").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col("value").isNull()).alias("null_count"))
     counts = (long.where(F.col("value").isNotNull())
-              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_cnt")))
-    modes = counts.groupBy("column_name").agg(
+              .groupBy(*groups, "column_name", "value").agg(F.count(F.lit(1)).alias("_cnt")))
+    modes = counts.groupBy(*groups, "column_name").agg(
         F.count(F.lit(1)).alias("unique_count"),
         F.min(F.struct((-F.col("_cnt")).alias("neg"), F.col("value").alias("value"))).alias("_m"))
     order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("column_name"))
-    return (totals.join(modes, "column_name", "left")
-            .select("column_name",
+    return (totals.join(modes, [*groups, "column_name"], "left")
+            .select(*groups, "column_name",
                     F.coalesce("unique_count", F.lit(0)).cast("long").alias("unique_count"),
                     F.col("_m.value").alias("most_common"),
                     F.coalesce(-F.col("_m.neg"), F.lit(0)).cast("long").alias("most_common_count"),
                     "null_count",
                     _pct(F.col("null_count"), F.col("_rows")).alias("null_percentage"))
-            .orderBy(order))
+            .orderBy(*groups, order))
 
 
 def approx_unique_profile(df: DataFrame, cols: list[str] | None = None,

@@ -69,42 +69,85 @@ def _with_landing(df: DataFrame) -> DataFrame:
     return df
 
 
-def assign_ids(cleansed: DataFrame) -> DataFrame:
-    """Number cleansed rows gap-free into ``customer_id`` (distributed, no single task)."""
-    numbered = number_rows(cleansed, customer_id_order(), out="_lr_n")
-    return numbered.withColumn("customer_id", customer_id(F.col("_lr_n"))).drop("_lr_n")
+def assign_ids(cleansed: DataFrame, batch_by=()) -> DataFrame:
+    """Number cleansed rows gap-free into ``customer_id`` (distributed, no single task).
 
+    With ``batch_by`` numbering restarts at 1 in every batch.
+    """
+    numbered = number_rows(cleansed, customer_id_order(), out="_lr_n", group_by=list(batch_by))
+    return numbered.withColumn("customer_id", customer_id(F.col("_lr_n"))).drop("_lr_n")
 
-def curate(raw: DataFrame, as_of=DEFAULT_AS_OF) -> CurationResult:
-    """Run the curation chain on raw order rows.
 
-    Steps: drop exact copies (all columns) -> standardise, cleanse, mask ->
-    keep rows passing the four rules -> number gap-free -> score the
-    intermediate once -> stamp score, flag and ``as_of``. Returns the 12
-    curated columns plus the score and row count of the batch.
-    """
+def _kept_rows(raw: DataFrame) -> DataFrame:
     raw = _with_landing(raw.select(*[c for c in RAW_FILE_COLUMNS if c in raw.columns]))
     deduped = dedup_rows(raw)
     cleansed = cleanse_orders(deduped.withColumn(_RAW_NAME, F.col("customer_name")))
-    kept = filter_rules(cleansed, cleansed=True, name="customer_name",
+    return filter_rules(cleansed, cleansed=True, name="customer_name",
                         amount="order_amount_decimal", order_date="order_date_parsed")
-    numbered = assign_ids(kept)
-    # customer_id is unique, so the intermediate has no duplicate rows.
-    row = quality_score(numbered, SCORED_COLUMNS, unique_key="customer_id").first()
-    score = float(row["score"])
-    curated = numbered.select(
+
+
+def _curated_columns(numbered: DataFrame, stamp, score) -> list:
+    return [
         "id", "customer_id", "customer_name", "email_hash", "phone_masked",
         "address_normalized",
         F.col("order_date_parsed").alias("order_date"),
         F.col("order_amount_decimal").alias("order_amount_usd"),
         "product_category_standardized",
-        F.lit(as_utc(as_of)).cast("timestamp").alias("processing_timestamp"),
-        F.lit(score).cast("double").alias("data_quality_score"),
+        stamp.cast("timestamp").alias("processing_timestamp"),
+        score.cast("double").alias("data_quality_score"),
         F.lit(True).alias("pii_masked"),
-    )
+    ]
+
+
+def curate(raw: DataFrame, as_of=DEFAULT_AS_OF) -> CurationResult:
+    """Run the curation chain on raw order rows as one batch.
+
+    Steps: drop exact copies (all columns) -> standardise, cleanse, mask ->
+    keep rows passing the four rules -> number gap-free -> score the
+    intermediate once -> stamp score, flag and ``as_of``. Returns the 12
+    curated columns plus the score and row count of the batch.
+    """
+    numbered = assign_ids(_kept_rows(raw))
+    # customer_id is unique, so the intermediate has no duplicate rows.
+    row = quality_score(numbered, SCORED_COLUMNS, unique_key="customer_id").first()
+    score = float(row["score"])
+    curated = numbered.select(*_curated_columns(
+        numbered, F.lit(as_utc(as_of)), F.lit(score)))
     return CurationResult(curated.select(*CURATED_COLUMNS), score, int(row["total_records"]))
 
 
+def run_time_of(day_col) -> F.Column:
+    """02:00 UTC on the day after ``day_col`` (the default run time of a landing day)."""
+    day = F.col(day_col) if isinstance(day_col, str) else day_col
+    return F.timestamp_seconds((F.unix_date(day) + 1).cast("long") * 86400 + 7200)
+
+
+def curate_by_day(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Curate every landing day of ``raw`` as its own daily run, in one pass.
+
+    Returns ``(curated, scores)``: the curated rows with ``processing_date``
+    (the landing day) and the run time of their day, and one row per day with
+    ``processing_date, records, score``. Numbering restarts each day and each
+    day is scored on its own; the work is one set of distributed stages for
+    all days instead of one job chain per day.
+    """
+    numbered = assign_ids(_kept_rows(raw), batch_by=["landing_date"])
+    aggs = [F.count(F.lit(1)).alias("records")]
+    aggs += [F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(SCORED_COLUMNS)]
+    per_day = numbered.groupBy("landing_date").agg(*aggs)
+    n = F.col("records").cast("double")
+    mean_null = sum((F.col(f"_n{i}").cast("double") * 100.0 / n
+                     for i in range(len(SCORED_COLUMNS))), F.lit(0.0)) / len(SCORED_COLUMNS)
+    scores = per_day.select(F.col("landing_date").alias("processing_date"), "records",
+                            F.greatest(F.lit(0.0), F.lit(100.0) - mean_null).alias("score"))
+    # One row per day: AQE broadcasts it once its measured size is small.
+    stamped = numbered.join(scores.withColumnRenamed("processing_date", "landing_date"),
+                            "landing_date")
+    curated = stamped.select(*_curated_columns(stamped, run_time_of("landing_date"), F.col("score")),
+                             F.col("landing_date").alias("processing_date"))
+    return curated, scores
+
+
 def raw_orders(spark: SparkSession, root: str) -> DataFrame:
     return read_raw(spark, table_path(root, "raw_orders"))
 

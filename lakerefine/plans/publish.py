@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 
 from lakerefine.functions.timeseries import as_date
 from lakerefine.operators import expect as ex
-from lakerefine.plans.curation import SCORE_THRESHOLD, curate, default_run_time, run_summary_row
-from lakerefine.plans.quality import SUITE_THRESHOLD, validate
-from lakerefine.schemas import SERVING_COLUMNS
-from lakerefine.session import scratch_path, table_path
-from lakerefine.sources.curated import scan_curated, verify_write, write_curated
-from lakerefine.sources.orders import read_landing_day
-from lakerefine.sources.reports import stamp_of, write_report
+from lakerefine.operators.profile import categorical_profile, numeric_profile
+from lakerefine.plans.curation import SCORE_THRESHOLD, curate_by_day, run_time_of
+from lakerefine.plans.quality import SUITE_THRESHOLD
+from lakerefine.schemas import CURATED_COLUMNS, RAW_COLUMNS, RAW_FILE_COLUMNS, SERVING_COLUMNS
+from lakerefine.session import path_exists, scratch_path, table_path
+from lakerefine.sources.curated import scan_curated, write_curated
+from lakerefine.sources.orders import read_landing_days
+from lakerefine.sources.reports import write_reports_by_stamp
 from lakerefine.sources.serving import read_serving, upsert_partitions
-from lakerefine.sources.staging import copy_to_staging, read_staged
+from lakerefine.sources.staging import copy_days_to_staging, read_staged_days
 
 DEFAULT_DAY = "2024-03-31"
 
@@ -75,74 +76,154 @@ def init_serving_store(serving: DataFrame, layout: Layout) -> None:
      .write.mode("overwrite").partitionBy("processing_date").parquet(layout.serving))
 
 
-def publish_day(spark: SparkSession, raw_path: str, layout: Layout, day, as_of=None,
+def _stamp_of_run(day_col: str = "processing_date") -> F.Column:
+    """Folder stamp of a day's default run time (02:00 UTC the next day)."""
+    return F.concat(F.date_format(F.date_add(F.col(day_col), 1), "yyyyMMdd"), F.lit("T020000Z"))
+
+
+def _summaries(staged: DataFrame, scores: DataFrame) -> DataFrame:
+    """Run summary rows, one per landing day, from one aggregate over the staged rows."""
+    cols = RAW_COLUMNS
+    agg = staged.groupBy(F.col("landing_date").alias("processing_date")).agg(
+        F.count(F.lit(1)).alias("initial_records"),
+        F.count_distinct(F.struct(*cols)).alias("_d9"),
+        F.count_distinct(F.struct(*RAW_FILE_COLUMNS)).alias("_d"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)])
+    n = F.col("initial_records").cast("double")
+    mean_null = sum((F.col(f"_n{i}").cast("double") * 100.0 / n for i in range(len(cols))),
+                    F.lit(0.0)) / len(cols)
+    initial = F.greatest(F.lit(0.0), F.lit(100.0) - mean_null
+                         - (F.col("initial_records") - F.col("_d9")).cast("double") * 100.0 / n)
+    final = F.coalesce(F.col("score"), F.lit(100.0))
+    records = F.coalesce(F.col("records"), F.lit(0)).cast("long")
+    return agg.join(scores, "processing_date", "left").select(
+        "processing_date", "initial_records", records.alias("final_records"),
+        (F.col("initial_records") - records).alias("records_removed"),
+        initial.alias("initial_quality_score"), final.alias("final_quality_score"),
+        (final - initial).alias("quality_improvement"),
+        (F.col("initial_records") - F.col("_d")).alias("duplicates_removed"),
+        F.lit(True).alias("pii_masked"),
+        run_time_of("processing_date").alias("processing_timestamp"))
+
+
+def publish_days(spark: SparkSession, raw_path: str, layout: Layout, days,
+                 score_threshold: float = SCORE_THRESHOLD,
+                 suite_threshold: float = SUITE_THRESHOLD) -> list[RunOutcome]:
+    """Run the daily publish for several landing days in one pass.
+
+    Each day is its own run with its own numbering, score, gates and
+    reports, exactly as if published alone at its default run time (02:00
+    UTC the next day); days never affect each other because a day's rows
+    only ever land in its own processing-date partition. The heavy steps
+    (staging copy, curation, validation, profiles, upsert) run once for all
+    days; only the replacement of each day's curated folder is per day.
+    """
+    days = sorted({as_date(d) for d in days})
+    if not days:
+        return []
+    raw = read_landing_days(spark, raw_path, days)
+    copy_days_to_staging(raw, layout.staging)
+    staged = read_staged_days(spark, layout.staging, days)
+    curated, scores = curate_by_day(staged)
+    batch = scratch_path(spark, "curated-batch")
+    curated.write.partitionBy("processing_date").parquet(batch)
+    by_day = {r["processing_date"]: r for r in scores.collect()}
+    outcomes = {}
+    for d in days:
+        row = by_day.get(d)
+        score = float(row["score"]) if row else 100.0
+        records = int(row["records"]) if row else 0
+        outcomes[d] = RunOutcome(d.isoformat(), score, records, score >= score_threshold * 100)
+    passing = [d for d in days if outcomes[d].score_passed]
+    if not passing:
+        return [outcomes[d] for d in days]
+
+    batch_rows = spark.read.parquet(batch)
+    for d in passing:
+        write_curated(batch_rows.where(F.col("processing_date") == F.lit(d)), layout.curated, d)
+        outcomes[d].written = True
+    written = (scan_curated(spark, layout.curated)
+               .where(F.col("processing_date").isin(passing)))
+    for r in written.groupBy("processing_date").agg(F.count(F.lit(1)).alias("saved")).collect():
+        outcomes[r["processing_date"]].counts_match = r["saved"] == outcomes[r["processing_date"]].records
+    for d in passing:
+        if outcomes[d].counts_match is None:
+            outcomes[d].counts_match = outcomes[d].records == 0
+
+    staged_passing = staged.where(F.col("landing_date").isin(passing))
+    write_reports_by_stamp(_summaries(staged_passing, scores), layout.reports, "run_summary",
+                           F.col("processing_date").cast("string"))
+    results = ex.run_suite(written, group_by=["processing_date"]).cache()
+    report = ex.quality_report(results, len(CURATED_COLUMNS), run_time_of("processing_date"),
+                               suite_threshold, group_by=["processing_date"])
+    write_reports_by_stamp(report, layout.reports, "quality_report", _stamp_of_run())
+    write_reports_by_stamp(numeric_profile(written, group_by=["processing_date"]),
+                           layout.reports, "numeric_profile", _stamp_of_run())
+    write_reports_by_stamp(categorical_profile(written, group_by=["processing_date"]),
+                           layout.reports, "categorical_profile", _stamp_of_run())
+    verdicts = {r["processing_date"]: r["passed"]
+                for r in report.select("processing_date", "passed").collect()}
+    results.unpersist()
+    loaded = []
+    for d in passing:
+        o = outcomes[d]
+        o.suite_passed = bool(verdicts.get(d, o.records == 0))
+        if o.suite_passed and o.counts_match:
+            o.loaded = True
+            if o.records:
+                loaded.append(d)
+    if loaded:
+        upsert_partitions(spark, layout.serving,
+                          written.where(F.col("processing_date").isin(loaded))
+                          .select(*SERVING_COLUMNS),
+                          scratch_path(spark, "serving-merge"))
+    return [outcomes[d] for d in days]
+
+
+def publish_day(spark: SparkSession, raw_path: str, layout: Layout, day,
                 score_threshold: float = SCORE_THRESHOLD,
                 suite_threshold: float = SUITE_THRESHOLD) -> RunOutcome:
     """Run the daily publish for landing day ``day``; see the module docstring."""
-    day = as_date(day)
-    as_of = as_of or default_run_time(day)
-    copy_to_staging(read_landing_day(spark, raw_path, day), layout.staging, day)
-    staged = read_staged(spark, layout.staging, day)
-    result = curate(staged, as_of)
-    outcome = RunOutcome(day.isoformat(), result.score, result.records,
-                         result.score >= score_threshold * 100)
-    if not outcome.score_passed:
-        return outcome
-    write_curated(result.curated, layout.curated, day)
-    outcome.written = True
-    written = scan_curated(spark, layout.curated, day)
-    check = verify_write(result.curated, written).first()
-    outcome.counts_match = bool(check["matches"])
-    write_report(run_summary_row(staged, result, day, as_of), layout.reports,
-                 "run_summary", stamp_of(day))
-    curated_rows = written.drop("processing_date")
-    results = validate(curated_rows, layout.reports, as_of, suite_threshold,
-                       raise_on_failure=False)
-    summary = ex.suite_summary(results).first()
-    outcome.suite_passed = summary["success_rate"] >= suite_threshold * 100
-    results.unpersist()
-    if outcome.suite_passed and outcome.counts_match:
-        upsert_partitions(spark, layout.serving, written.select(*SERVING_COLUMNS),
-                          scratch_path(spark, "serving-merge"))
-        outcome.loaded = True
-    return outcome
+    return publish_days(spark, raw_path, layout, [day], score_threshold, suite_threshold)[0]
 
 
 def _finished_days(spark: SparkSession, layout: Layout) -> set[str]:
-    from lakerefine.sources.serving import _exists
-    if not _exists(spark, layout.journal):
+    if not path_exists(spark, layout.journal):
         return set()
-    rows = spark.read.schema("day string, loaded boolean").json(layout.journal).collect()
-    return {r["day"] for r in rows}
+    rows = spark.read.json(layout.journal).select("day").distinct().collect()
+    return {str(r["day"]) for r in rows}
 
 
-def _record_day(spark: SparkSession, layout: Layout, outcome: RunOutcome) -> None:
-    row = spark.createDataFrame([(outcome.day, outcome.loaded, outcome.score)],
-                                "day string, loaded boolean, score double")
-    row.coalesce(1).write.mode("overwrite").json(f"{layout.journal}/day={outcome.day}")
+def _record_days(spark: SparkSession, layout: Layout, outcomes: list[RunOutcome]) -> None:
+    rows = spark.createDataFrame([(o.day, o.loaded, o.score) for o in outcomes],
+                                 "day string, loaded boolean, score double")
+    (rows.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").json(layout.journal))
 
 
-def backfill(spark: SparkSession, raw_path: str, layout: Layout,
+def backfill(spark: SparkSession, raw_path: str, layout: Layout, days_per_pass: int = 31,
              stop_after: int | None = None) -> list[RunOutcome]:
     """Publish every landing day in ascending order, resuming after a stop.
 
-    Each finished day is recorded in the journal; on restart recorded days are
-    skipped, so nothing is redone or duplicated. ``stop_after`` ends the run
-    after that many days (used to exercise restarts).
+    Pending days are published ``days_per_pass`` at a time; after each pass
+    the finished days are recorded in the journal, and on restart recorded
+    days are skipped, so nothing is redone or duplicated. A pass cut short is
+    simply run again: every step of a day replaces rather than appends.
+    ``stop_after`` ends the run after that many days (to exercise restarts).
     """
     days = [r["landing_date"] for r in
-            spark.read.parquet(raw_path).select("landing_date").distinct()
-            .where(F.col("landing_date").isNotNull()).orderBy("landing_date").collect()]
+            spark.read.parquet(raw_path).select("landing_date")
+            .where(F.col("landing_date").isNotNull()).distinct().orderBy("landing_date").collect()]
     done = _finished_days(spark, layout)
+    pending = [d for d in days if d.isoformat() not in done]
+    if stop_after is not None:
+        pending = pending[:stop_after]
     outcomes = []
-    for day in days:
-        if day.isoformat() in done:
-            continue
-        if stop_after is not None and len(outcomes) >= stop_after:
-            break
-        outcome = publish_day(spark, raw_path, layout, day)
-        _record_day(spark, layout, outcome)
-        outcomes.append(outcome)
+    for i in range(0, len(pending), days_per_pass):
+        chunk = pending[i:i + days_per_pass]
+        result = publish_days(spark, raw_path, layout, chunk)
+        _record_days(spark, layout, result)
+        outcomes.extend(result)
     return outcomes
 
 

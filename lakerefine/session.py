@@ -66,3 +66,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Location of a named Parquet table inside a data folder."""
     return os.path.join(root, f"{name}.parquet")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

@@ -44,6 +44,13 @@ def read_landing_day(spark: SparkSession, path: str, day) -> DataFrame:
                            RAW_FILE_COLUMNS)
 
 
+def read_landing_days(spark: SparkSession, path: str, days) -> DataFrame:
+    """Rows that landed on any of ``days`` (an IN filter pushed to the scan)."""
+    wanted = [as_date(d) for d in days]
+    df = spark.read.parquet(path)
+    return enforce_columns(df.where(F.col("landing_date").isin(wanted)), RAW_FILE_COLUMNS)
+
+
 def day_folder(base: str, day) -> str:
     d = as_date(day)
     return f"{base.rstrip('/')}/{d.year:04d}/{d.month:02d}/{d.day:02d}"

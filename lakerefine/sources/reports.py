@@ -30,6 +30,14 @@ def write_report(df: DataFrame, reports_root: str, kind: str, stamp: str) -> str
     return path
 
 
+def write_reports_by_stamp(df: DataFrame, reports_root: str, kind: str, stamp) -> str:
+    """Save one report per stamp value in one write; each stamp's folder is replaced."""
+    path = f"{reports_root.rstrip('/')}/{kind}"
+    (df.withColumn("stamp", stamp).repartition("stamp").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("stamp").json(path))
+    return path
+
+
 def read_report(spark: SparkSession, reports_root: str, kind: str, schema=None,
                 stamp: str | None = None) -> DataFrame:
     """Read back one kind (all stamps, or one); nested fields come back intact."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakerefine.schemas import SERVING_COLUMNS, SERVING_KEYS, SERVING_SCHEMA
+from lakerefine.session import path_exists
 
 
 class InvalidSourceKeys(ValueError):
@@ -63,7 +64,7 @@ def upsert_partitions(spark: SparkSession, table: str, source: DataFrame, stagin
     check_source_keys(source, keys)
     parts = source.select(partition).distinct()
     current = (spark.read.schema(SERVING_SCHEMA).option("basePath", table).parquet(table)
-               .join(F.broadcast(parts), partition, "left_semi")) if _exists(spark, table) else None
+               .join(F.broadcast(parts), partition, "left_semi")) if path_exists(spark, table) else None
     merged = source.select(*SERVING_COLUMNS)
     if current is not None:
         merged = merge_rows(current.select(*SERVING_COLUMNS), merged, keys)
@@ -73,13 +74,6 @@ def upsert_partitions(spark: SparkSession, table: str, source: DataFrame, stagin
      .partitionBy(partition).parquet(table))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_serving(spark: SparkSession, table: str) -> DataFrame:
     """The partitioned serving store in its declared 13 columns."""
     return (spark.read.schema(SERVING_SCHEMA).option("basePath", table).parquet(table)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakerefine.functions.timeseries import as_date
 from lakerefine.sources.orders import enforce_columns
@@ -23,5 +24,19 @@ def copy_to_staging(raw_day: DataFrame, staging_root: str, day) -> str:
     return path
 
 
+def copy_days_to_staging(raw_days: DataFrame, staging_root: str) -> None:
+    """Write several landing days at once; each day's folder is replaced, others kept."""
+    (raw_days.select(*RAW_FILE_COLUMNS).repartition("landing_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("landing_date")
+     .parquet(staging_root))
+
+
+def read_staged_days(spark: SparkSession, staging_root: str, days) -> DataFrame:
+    """Staged rows of ``days`` (partition-pruned), in the declared ten columns."""
+    wanted = [as_date(d) for d in days]
+    df = spark.read.option("basePath", staging_root).parquet(staging_root)
+    return enforce_columns(df.where(F.col("landing_date").isin(wanted)), RAW_FILE_COLUMNS)
+
+
 def read_staged(spark: SparkSession, staging_root: str, day) -> DataFrame:
     return enforce_columns(spark.read.parquet(staging_folder(staging_root, day)), RAW_FILE_COLUMNS)
