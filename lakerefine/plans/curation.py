@@ -293,3 +293,14 @@ def run_summary(spark: SparkSession, root: str, day=DEFAULT_DAY, as_of=None) ->
     raw = read_landing_day(spark, table_path(root, "raw_orders"), day)
     result = curate(raw, as_of)
     return run_summary_row(raw, result, day, as_of)
+
+
+def curate_orders_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Curated rows of every landing day, each day curated as its own daily run.
+
+    Numbering restarts at CUST_000001 each day, each day carries its own score
+    and its default run time (02:00 UTC the next day), and ``processing_date``
+    is the landing day; all days are computed in one pass.
+    """
+    curated, _ = curate_by_day(raw_orders(spark, root))
+    return curated.select("processing_date", *CURATED_COLUMNS)
