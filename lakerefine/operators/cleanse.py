@@ -45,16 +45,20 @@ def mask_phones(df: DataFrame, col: str = "phone", out: str = "phone_masked") ->
     return df.withColumn(out, fx.mask_phone(col))
 
 
-def cleanse_orders(df: DataFrame) -> DataFrame:
+def cleanse_orders(df: DataFrame, mask_formatted: bool = False) -> DataFrame:
     """Add the cleansed and masked order columns, standardising names in place.
 
     Produces the columns the curation job scores: ``email_cleaned``,
     ``phone_cleaned``, ``address_normalized``, ``order_date_parsed``,
     ``order_amount_decimal``, ``product_category_standardized``,
-    ``email_hash`` and ``phone_masked`` (masked from the ten cleaned digits).
+    ``email_hash`` and ``phone_masked``. The phone mask is taken from the ten
+    cleaned digits (``212***0187``); ``mask_formatted=True`` masks the
+    formatted number instead (``(21***0187``), which the curated-table format
+    check rejects.
     """
     digits = fx.phone_digits("phone")
     email = fx.clean_email("email")
+    masked_source = fx.format_phone(digits) if mask_formatted else digits
     return df.withColumns({
         "customer_name": fx.standardize("customer_name"),
         "email_cleaned": email,
@@ -64,6 +68,32 @@ def cleanse_orders(df: DataFrame) -> DataFrame:
         "order_amount_decimal": cast_amount("order_amount", df.schema["order_amount"].dataType),
         "product_category_standardized": fx.standardize("product_category"),
         "email_hash": fx.mask_email(email),
-        "phone_masked": fx.mask_phone(digits),
+        "phone_masked": fx.mask_phone(masked_source),
         "pii_masked": F.lit(True),
     })
+
+
+def stamp_audit(df: DataFrame, score, as_of) -> DataFrame:
+    """Flag rows as masked and stamp the batch score and run time on every row.
+
+    ``score`` and ``as_of`` are Columns (literals for a single batch, or
+    expressions of a batch column); the incoming ``processing_timestamp`` is
+    replaced by the run time.
+    """
+    return df.withColumns({
+        "pii_masked": F.lit(True),
+        "data_quality_score": score.cast("double"),
+        "processing_timestamp": as_of.cast("timestamp"),
+    })
+
+
+def project_curated(df: DataFrame, keep=()) -> DataFrame:
+    """The twelve curated columns in declared order, then ``keep``; raw contact
+    fields are dropped."""
+    return df.select(
+        "id", "customer_id", "customer_name", "email_hash", "phone_masked",
+        "address_normalized",
+        F.col("order_date_parsed").alias("order_date"),
+        F.col("order_amount_decimal").alias("order_amount_usd"),
+        "product_category_standardized", "processing_timestamp", "data_quality_score",
+        "pii_masked", *keep)

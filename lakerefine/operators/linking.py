@@ -27,22 +27,26 @@ def connected_labels(nodes: DataFrame, memberships: DataFrame, max_rounds: int =
     members = memberships.select("node", "key").where(
         F.col("key").isNotNull()).distinct().checkpoint(eager=True)
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
+    rounds = 0
     for _ in range(max_rounds):
         key_label = (members.join(labels, "node")
                      .groupBy("key").agg(F.min("label").alias("klabel")))
         via_keys = (members.join(key_label, "key")
                     .groupBy("node").agg(F.min("klabel").alias("klabel")))
         step = (labels.join(via_keys, "node", "left")
-                .select("node", F.least("label", F.coalesce("klabel", "label")).alias("label")))
+                .select("node", F.col("label").alias("old"),
+                        F.least("label", F.coalesce("klabel", "label")).alias("label")))
+        # Pointer jumping: take the label of your label, halving label chains.
         jumped = (step.alias("a")
-                  .join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-                  .select(F.col("a.node").alias("node"),
+                  .join(step.select("node", "label").alias("b"),
+                        F.col("a.label") == F.col("b.node"), "left")
+                  .select(F.col("a.node").alias("node"), F.col("a.old").alias("old"),
                           F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
                           .alias("label")))
         new_labels = jumped.checkpoint(eager=True)
-        changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new_labels
+        changed = new_labels.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = new_labels.drop("old")
+        rounds += 1
         if changed == 0:
             return labels
     raise RuntimeError(f"labels did not converge in {max_rounds} rounds")

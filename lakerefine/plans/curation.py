@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lakerefine.functions import cleanse as fx
 from lakerefine.functions.parse import cast_amount, parse_date
 from lakerefine.functions.timeseries import as_date, as_utc
-from lakerefine.operators.cleanse import cleanse_orders
+from lakerefine.operators.cleanse import cleanse_orders, project_curated, stamp_audit
 from lakerefine.operators.dedup import dedup_rows
 from lakerefine.operators.ordering import number_rows
 from lakerefine.operators.profile import (
@@ -78,28 +78,16 @@ def assign_ids(cleansed: DataFrame, batch_by=()) -> DataFrame:
     return numbered.withColumn("customer_id", customer_id(F.col("_lr_n"))).drop("_lr_n")
 
 
-def _kept_rows(raw: DataFrame) -> DataFrame:
+def _kept_rows(raw: DataFrame, mask_formatted: bool = False) -> DataFrame:
     raw = _with_landing(raw.select(*[c for c in RAW_FILE_COLUMNS if c in raw.columns]))
     deduped = dedup_rows(raw)
-    cleansed = cleanse_orders(deduped.withColumn(_RAW_NAME, F.col("customer_name")))
+    cleansed = cleanse_orders(deduped.withColumn(_RAW_NAME, F.col("customer_name")),
+                              mask_formatted=mask_formatted)
     return filter_rules(cleansed, cleansed=True, name="customer_name",
                         amount="order_amount_decimal", order_date="order_date_parsed")
 
 
-def _curated_columns(numbered: DataFrame, stamp, score) -> list:
-    return [
-        "id", "customer_id", "customer_name", "email_hash", "phone_masked",
-        "address_normalized",
-        F.col("order_date_parsed").alias("order_date"),
-        F.col("order_amount_decimal").alias("order_amount_usd"),
-        "product_category_standardized",
-        stamp.cast("timestamp").alias("processing_timestamp"),
-        score.cast("double").alias("data_quality_score"),
-        F.lit(True).alias("pii_masked"),
-    ]
-
-
-def curate(raw: DataFrame, as_of=DEFAULT_AS_OF) -> CurationResult:
+def curate(raw: DataFrame, as_of=DEFAULT_AS_OF, mask_formatted: bool = False) -> CurationResult:
     """Run the curation chain on raw order rows as one batch.
 
     Steps: drop exact copies (all columns) -> standardise, cleanse, mask ->
@@ -107,13 +95,12 @@ def curate(raw: DataFrame, as_of=DEFAULT_AS_OF) -> CurationResult:
     intermediate once -> stamp score, flag and ``as_of``. Returns the 12
     curated columns plus the score and row count of the batch.
     """
-    numbered = assign_ids(_kept_rows(raw))
+    numbered = assign_ids(_kept_rows(raw, mask_formatted))
     # customer_id is unique, so the intermediate has no duplicate rows.
     row = quality_score(numbered, SCORED_COLUMNS, unique_key="customer_id").first()
     score = float(row["score"])
-    curated = numbered.select(*_curated_columns(
-        numbered, F.lit(as_utc(as_of)), F.lit(score)))
-    return CurationResult(curated.select(*CURATED_COLUMNS), score, int(row["total_records"]))
+    curated = project_curated(stamp_audit(numbered, F.lit(score), F.lit(as_utc(as_of))))
+    return CurationResult(curated, score, int(row["total_records"]))
 
 
 def run_time_of(day_col) -> F.Column:
@@ -143,8 +130,9 @@ def curate_by_day(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     # One row per day: AQE broadcasts it once its measured size is small.
     stamped = numbered.join(scores.withColumnRenamed("processing_date", "landing_date"),
                             "landing_date")
-    curated = stamped.select(*_curated_columns(stamped, run_time_of("landing_date"), F.col("score")),
-                             F.col("landing_date").alias("processing_date"))
+    audited = stamp_audit(stamped, F.col("score"), run_time_of("landing_date"))
+    curated = project_curated(audited.withColumn("processing_date", F.col("landing_date")),
+                              keep=["processing_date"])
     return curated, scores
 
 

@@ -62,9 +62,13 @@ def upsert_partitions(spark: SparkSession, table: str, source: DataFrame, stagin
     daily load costs one day, not the whole table.
     """
     check_source_keys(source, keys)
-    parts = source.select(partition).distinct()
-    current = (spark.read.schema(SERVING_SCHEMA).option("basePath", table).parquet(table)
-               .join(F.broadcast(parts), partition, "left_semi")) if path_exists(spark, table) else None
+    # The partition values of one load are a handful of dates; as literals they
+    # prune the scan of the serving store to exactly those folders.
+    values = [r[0] for r in source.select(partition).distinct().collect()]
+    current = None
+    if path_exists(spark, table):
+        current = (spark.read.schema(SERVING_SCHEMA).option("basePath", table).parquet(table)
+                   .where(F.col(partition).isin(values)))
     merged = source.select(*SERVING_COLUMNS)
     if current is not None:
         merged = merge_rows(current.select(*SERVING_COLUMNS), merged, keys)

@@ -113,7 +113,8 @@ def test_rules_kept_plus_quarantined_equals_input(spark):
     kept, bad = filter_rules(df), quarantine(df)
     assert kept.count() + bad.count() == df.count()
     assert kept.where(F.col("order_amount") == "1000000.01").count() == 1
-    reasons = {r["order_amount"] + "|" + str(r["customer_name"]): r["failed_rules"] for r in bad.collect()}
+    reasons = {str(r["order_amount"]) + "|" + str(r["customer_name"]): r["failed_rules"]
+               for r in bad.collect()}
     assert reasons["-1|Ana Ruiz"] == ["amount_positive"]
     assert reasons["10.00|None"] == ["name_present", "name_length"]
     assert reasons["10.00| x "] == ["name_length"]
