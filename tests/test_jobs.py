@@ -147,3 +147,36 @@ def test_validate_saves_report_before_gate(spark, small_dir, workdir):
     assert os.path.isdir(os.path.join(workdir, "numeric_profile"))
     assert os.path.isdir(os.path.join(workdir, "categorical_profile"))
     curated_view(spark.read.parquet(table_path(small_dir, "serving_orders")))
+
+
+def test_days_in_one_pass_equal_days_one_by_one(spark, small_dir):
+    raw = table_path(small_dir, "raw_orders")
+    days = ["2024-01-05", "2024-02-10", "2024-03-30"]
+    together = publish._fresh_layout(spark, small_dir, "pass-together")
+    publish.publish_days(spark, raw, together, days)
+    apart = publish._fresh_layout(spark, small_dir, "pass-apart")
+    for d in days:
+        publish.publish_day(spark, raw, apart, d)
+    a, b = read_serving(spark, together.serving), read_serving(spark, apart.serving)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    from lakerefine.sources.curated import scan_curated
+    ca, cb = scan_curated(spark, together.curated), scan_curated(spark, apart.curated)
+    assert ca.exceptAll(cb).count() == 0 and cb.exceptAll(ca).count() == 0
+
+
+def test_approx_unique_within_five_percent(spark, small_dir):
+    raw = curation.raw_orders(spark, small_dir)
+    got = {r["column_name"]: r for r in curation.raw_approx_unique_profile(spark, small_dir).collect()}
+    for c in raw.columns:
+        exact = raw.select(c).where(F.col(c).isNotNull()).distinct().count()
+        assert abs(got[c]["approx_unique"] - exact) <= 0.05 * exact
+        assert got[c]["null_count"] == raw.where(F.col(c).isNull()).count()
+
+
+def test_day_load_enforces_declared_columns(spark, workdir):
+    from lakerefine.sources.orders import MissingColumnError, read_landing_day
+    df = spark.createDataFrame([("1", "2024-01-01")], "id string, order_date string").withColumn(
+        "landing_date", F.to_date(F.lit("2024-01-01")))
+    df.write.parquet(os.path.join(workdir, "partial"))
+    with pytest.raises(MissingColumnError):
+        read_landing_day(spark, os.path.join(workdir, "partial"), "2024-01-01")
