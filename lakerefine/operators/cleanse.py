@@ -45,34 +45,45 @@ def mask_phones(df: DataFrame, col: str = "phone", out: str = "phone_masked") ->
     return df.withColumn(out, fx.mask_phone(col))
 
 
-def cleanse_orders(df: DataFrame, mask_formatted: bool = False) -> DataFrame:
-    """Add the cleansed and masked order columns, standardising names in place.
-
-    Produces the columns the curation job scores: ``email_cleaned``,
-    ``phone_cleaned``, ``address_normalized``, ``order_date_parsed``,
-    ``order_amount_decimal``, ``product_category_standardized``,
-    ``email_hash`` and ``phone_masked``. The phone mask is taken from the ten
-    cleaned digits (``212***0187``); ``mask_formatted=True`` masks the
-    formatted number instead (``(21***0187``), which the curated-table format
-    check rejects.
+def cleanse_keys(df: DataFrame) -> DataFrame:
+    """Cleanse what ordering and the business rules need.
+
+    Standardises the name in place and adds ``email_cleaned``,
+    ``email_hash``, ``order_date_parsed`` and ``order_amount_decimal``.
     """
-    digits = fx.phone_digits("phone")
     email = fx.clean_email("email")
-    masked_source = fx.format_phone(digits) if mask_formatted else digits
     return df.withColumns({
         "customer_name": fx.standardize("customer_name"),
         "email_cleaned": email,
-        "phone_cleaned": fx.format_phone(digits),
-        "address_normalized": fx.normalize_address("address"),
+        "email_hash": fx.mask_email(email),
         "order_date_parsed": parse_date("order_date", df.schema["order_date"].dataType),
         "order_amount_decimal": cast_amount("order_amount", df.schema["order_amount"].dataType),
+    })
+
+
+def cleanse_contacts(df: DataFrame, mask_formatted: bool = False) -> DataFrame:
+    """Cleanse and mask the remaining fields: phone, address, category, flag.
+
+    The phone mask is taken from the ten cleaned digits (``212***0187``);
+    ``mask_formatted=True`` masks the formatted number instead
+    (``(21***0187``), which the curated-table format check rejects.
+    """
+    digits = fx.phone_digits("phone")
+    masked_source = fx.format_phone(digits) if mask_formatted else digits
+    return df.withColumns({
+        "phone_cleaned": fx.format_phone(digits),
+        "address_normalized": fx.normalize_address("address"),
         "product_category_standardized": fx.standardize("product_category"),
-        "email_hash": fx.mask_email(email),
         "phone_masked": fx.mask_phone(masked_source),
         "pii_masked": F.lit(True),
     })
 
 
+def cleanse_orders(df: DataFrame, mask_formatted: bool = False) -> DataFrame:
+    """All cleansed and masked order columns (``cleanse_keys`` then ``cleanse_contacts``)."""
+    return cleanse_contacts(cleanse_keys(df), mask_formatted)
+
+
 def stamp_audit(df: DataFrame, score, as_of) -> DataFrame:
     """Flag rows as masked and stamp the batch score and run time on every row.
 

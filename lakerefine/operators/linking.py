@@ -21,34 +21,39 @@ def connected_labels(nodes: DataFrame, memberships: DataFrame, max_rounds: int =
     """Component label (smallest node id) for every node.
 
     ``nodes``: one column ``node``. ``memberships``: ``node, key`` pairs.
-    Labels compare as text by code point.
+    Labels compare as text by code point. Nodes without keys are their own
+    component and never enter the loop.
+
+    Each round: every key takes the smallest label of its nodes, every node
+    the smallest label of its keys, then labels jump to their label's label.
+    The labels have converged when every node already carried the label of
+    all its keys; that flag comes out of the same aggregate, so a round is
+    two joins, one self-join and two grouped minimums.
     """
     checkpoint_root(nodes.sparkSession)
     members = memberships.select("node", "key").where(
-        F.col("key").isNotNull()).distinct().checkpoint(eager=True)
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    rounds = 0
+        F.col("key").isNotNull() & F.col("node").isNotNull()).distinct().checkpoint(eager=True)
+    labels = members.select("node").distinct().withColumn("label", F.col("node")).checkpoint(
+        eager=True)
     for _ in range(max_rounds):
-        key_label = (members.join(labels, "node")
-                     .groupBy("key").agg(F.min("label").alias("klabel")))
-        via_keys = (members.join(key_label, "key")
-                    .groupBy("node").agg(F.min("klabel").alias("klabel")))
-        step = (labels.join(via_keys, "node", "left")
-                .select("node", F.col("label").alias("old"),
-                        F.least("label", F.coalesce("klabel", "label")).alias("label")))
+        tagged = members.join(labels, "node")
+        key_label = tagged.groupBy("key").agg(F.min("label").alias("klabel"))
+        step = (tagged.join(key_label, "key")
+                .groupBy("node")
+                .agg(F.min("klabel").alias("label"),
+                     F.max((F.col("label") != F.col("klabel")).cast("int")).alias("moved")))
         # Pointer jumping: take the label of your label, halving label chains.
         jumped = (step.alias("a")
                   .join(step.select("node", "label").alias("b"),
                         F.col("a.label") == F.col("b.node"), "left")
-                  .select(F.col("a.node").alias("node"), F.col("a.old").alias("old"),
+                  .select(F.col("a.node").alias("node"), F.col("a.moved").alias("moved"),
                           F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                          .alias("label")))
-        new_labels = jumped.checkpoint(eager=True)
-        changed = new_labels.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new_labels.drop("old")
-        rounds += 1
-        if changed == 0:
-            return labels
+                          .alias("label"))
+                  .checkpoint(eager=True))
+        if jumped.where(F.col("moved") == 1).limit(1).count() == 0:
+            return nodes.select("node").distinct().join(labels, "node", "left").select(
+                "node", F.coalesce("label", "node").alias("label"))
+        labels = jumped.drop("moved")
     raise RuntimeError(f"labels did not converge in {max_rounds} rounds")
 
 

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from lakerefine.functions import cleanse as fx
 from lakerefine.functions.parse import cast_amount, parse_date
 from lakerefine.functions.timeseries import as_date, as_utc
-from lakerefine.operators.cleanse import cleanse_orders, project_curated, stamp_audit
+from lakerefine.operators.cleanse import (
+    cleanse_contacts, cleanse_keys, project_curated, stamp_audit,
+)
 from lakerefine.operators.dedup import dedup_rows
 from lakerefine.operators.ordering import number_rows
 from lakerefine.operators.profile import (
@@ -78,11 +80,15 @@ def assign_ids(cleansed: DataFrame, batch_by=()) -> DataFrame:
     return numbered.withColumn("customer_id", customer_id(F.col("_lr_n"))).drop("_lr_n")
 
 
-def _kept_rows(raw: DataFrame, mask_formatted: bool = False) -> DataFrame:
+def _kept_rows(raw: DataFrame) -> DataFrame:
+    """Distinct raw rows that pass the rules, with the columns ordering needs.
+
+    Phone, address and category cleansing waits until after numbering, so the
+    sampling pass of the range sort does not evaluate it.
+    """
     raw = _with_landing(raw.select(*[c for c in RAW_FILE_COLUMNS if c in raw.columns]))
     deduped = dedup_rows(raw)
-    cleansed = cleanse_orders(deduped.withColumn(_RAW_NAME, F.col("customer_name")),
-                              mask_formatted=mask_formatted)
+    cleansed = cleanse_keys(deduped.withColumn(_RAW_NAME, F.col("customer_name")))
     return filter_rules(cleansed, cleansed=True, name="customer_name",
                         amount="order_amount_decimal", order_date="order_date_parsed")
 
@@ -95,7 +101,7 @@ def curate(raw: DataFrame, as_of=DEFAULT_AS_OF, mask_formatted: bool = False) ->
     intermediate once -> stamp score, flag and ``as_of``. Returns the 12
     curated columns plus the score and row count of the batch.
     """
-    numbered = assign_ids(_kept_rows(raw, mask_formatted))
+    numbered = cleanse_contacts(assign_ids(_kept_rows(raw)), mask_formatted)
     # customer_id is unique, so the intermediate has no duplicate rows.
     row = quality_score(numbered, SCORED_COLUMNS, unique_key="customer_id").first()
     score = float(row["score"])
@@ -118,7 +124,7 @@ def curate_by_day(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     day is scored on its own; the work is one set of distributed stages for
     all days instead of one job chain per day.
     """
-    numbered = assign_ids(_kept_rows(raw), batch_by=["landing_date"])
+    numbered = cleanse_contacts(assign_ids(_kept_rows(raw), batch_by=["landing_date"]))
     aggs = [F.count(F.lit(1)).alias("records")]
     aggs += [F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(SCORED_COLUMNS)]
     per_day = numbered.groupBy("landing_date").agg(*aggs)
