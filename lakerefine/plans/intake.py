@@ -88,3 +88,11 @@ def validation_checks(spark: SparkSession, root: str, reports_root: str | None =
     job, for callers that need the rows of a failing suite.
     """
     return validate_orders(spark, root, reports_root, raise_on_failure=False)
+
+
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows failing each business rule per landing day (a row failing two rules counts
+    under both), to watch rule failures over time."""
+    failed = quarantine(read_raw(spark, _raw_path(root)))
+    return (failed.select("landing_date", F.explode("failed_rules").alias("rule"))
+            .groupBy("landing_date", "rule").agg(F.count(F.lit(1)).alias("failed_rows")))
