@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakerefine.functions.timeseries import utc_date
 from lakerefine.schemas import AMOUNT_TYPE
 
 # Exactly yyyy-MM-dd with ASCII digits.
@@ -18,10 +19,12 @@ PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 def parse_date(c: Column | str, dtype: T.DataType | None = None) -> Column:
     """Date from ``yyyy-MM-dd`` text naming a real day, else null.
 
-    A timestamp or date column is cut to its date instead.
+    A timestamp column is cut to its UTC date instead; a date stays as it is.
     """
     col = F.col(c) if isinstance(c, str) else c
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+    if isinstance(dtype, T.TimestampType):
+        return utc_date(col)
+    if isinstance(dtype, (T.TimestampNTZType, T.DateType)):
         return F.to_date(col)
     return F.when(col.rlike(ISO_DATE_PATTERN), F.try_to_date(col, "yyyy-MM-dd"))
 

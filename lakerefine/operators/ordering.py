@@ -40,25 +40,38 @@ def number_rows(df: DataFrame, order_by, out: str = "row_number",
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_MID, F.monotonically_increasing_id())
               .checkpoint(eager=True))
-    # Position inside the partition: monotonically_increasing_id is
-    # (partition index << 33) + row index within the partition.
-    local = F.col(_MID) - F.shiftleft(F.col(_PART).cast("long"), 33)
-    counts = tagged.groupBy(_PART, *groups).agg(F.count(F.lit(1)).alias("_lr_n"))
+    # monotonically_increasing_id is (partition index << 33) + row index within
+    # the partition, and the sort keeps each group's rows contiguous inside a
+    # partition, so a row's place in its group is its id minus the group's
+    # first id there. The per-(partition, group) table holds at most
+    # partitions + groups rows.
+    counts = tagged.groupBy(_PART, *groups).agg(
+        F.count(F.lit(1)).alias("_lr_n"), F.min(_MID).alias("_lr_first"))
     before = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.select(
-        _PART, *groups,
+        _PART, *groups, "_lr_first",
         F.coalesce(F.sum("_lr_n").over(before), F.lit(0)).alias("_lr_offset"))
     if groups:
-        # At most (partitions + groups) rows; AQE broadcasts it once measured small.
-        joined = tagged.join(offsets, [_PART, *groups])
-        start = F.min(local).over(Window.partitionBy(_PART, *groups))
-        number = F.col("_lr_offset") + (local - start) + 1
+        # AQE broadcasts the offsets once their measured size is small. Group
+        # keys match null-safely, so a null group is numbered like any other.
+        joined = _join_null_safe(tagged, offsets, [_PART, *groups])
     else:
         # One row per partition: bounded by the partition count.
         joined = tagged.join(F.broadcast(offsets), _PART)
-        number = F.col("_lr_offset") + local + 1
-    return joined.withColumn(out, number).drop(_PART, _MID, "_lr_offset")
+    number = F.col("_lr_offset") + (F.col(_MID) - F.col("_lr_first")) + 1
+    return joined.withColumn(out, number).drop(_PART, _MID, "_lr_offset", "_lr_first")
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` with null equal to null; the right copies of the keys are dropped."""
+    renamed = right.select(*[F.col(c).alias(f"_lr_r_{c}") if c in keys else F.col(c)
+                             for c in right.columns])
+    cond = None
+    for k in keys:
+        part = left[k].eqNullSafe(renamed[f"_lr_r_{k}"])
+        cond = part if cond is None else cond & part
+    return left.join(renamed, cond).drop(*[f"_lr_r_{k}" for k in keys])
 
 
 def running_total(df: DataFrame, order_by, weight: str, out: str = "running",
@@ -81,8 +94,8 @@ def running_total(df: DataFrame, order_by, weight: str, out: str = "running",
         Window.unboundedPreceding, -1)
     offsets = totals.select(_PART, *groups,
                             F.coalesce(F.sum("_lr_t").over(before), F.lit(0)).alias("_lr_offset"))
-    return (tagged.withColumn("_lr_local", F.sum(weight).over(inside))
-            .join(offsets, [_PART, *groups])
+    return (_join_null_safe(tagged.withColumn("_lr_local", F.sum(weight).over(inside)),
+                            offsets, [_PART, *groups])
             .withColumn(out, F.col("_lr_offset") + F.col("_lr_local"))
             .drop(_PART, "_lr_offset", "_lr_local"))
 

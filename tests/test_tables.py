@@ -180,3 +180,9 @@ def test_grouped_suite_matches_per_group(spark):
     for key, part in (("a", a), ("b", b)):
         one = ex.run_suite(part).drop("observed_value")
         assert grouped.where(F.col("d") == key).drop("d", "observed_value").exceptAll(one).count() == 0
+
+
+def test_number_rows_numbers_a_null_group(spark):
+    df = spark.createDataFrame([(None, 2), (None, 1), ("a", 1)], "g string, i long")
+    got = {(r["g"], r["i"]): r["n"] for r in number_rows(df, ["i"], "n", ["g"]).collect()}
+    assert got == {(None, 1): 1, (None, 2): 2, ("a", 1): 1}
