@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the jobs, used to test them on other engines.
+"""Check SQL kept beside the jobs, used to test them on other engines.
 
 Each ``<query>.sql`` file in this folder states, in standard SQL over the
 input tables (as views named after them), what the job of the same name

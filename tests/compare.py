@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with reference SQL run on DuckDB over the same tables."""
+"""Comparison of a Spark result with check SQL run on DuckDB over the same tables."""
 
 from __future__ import annotations
 

@@ -90,3 +90,24 @@ def test_alert_stream_equals_batch_on_closed_windows(spark, workdir):
     flushed = jobs.open_window_alerts(df, F.to_timestamp(F.lit(watermark)))
     everything = emitted.unionByName(flushed)
     assert everything.exceptAll(batch).count() == 0 and batch.exceptAll(everything).count() == 0
+
+
+def test_alert_stream_restart_neither_repeats_nor_loses(spark, small_dir, workdir):
+    metrics = spark.read.parquet(f"{small_dir}/resource_metrics.parquet")
+    ordered = metrics.withColumn("_half", (F.col("ingested_at") > F.lit("2024-02-15").cast("timestamp")).cast("int"))
+    once_src, split_src = os.path.join(workdir, "once"), os.path.join(workdir, "split")
+    for half in (0, 1):
+        part = ordered.where(F.col("_half") == half).drop("_half").coalesce(1)
+        part.write.parquet(os.path.join(once_src, f"slice={half}"))
+    # One uninterrupted run over both files.
+    run(jobs.start_alert_stream(jobs.read_stream(spark, once_src + "/*", metrics.schema, 1),
+                                os.path.join(workdir, "once_out"), os.path.join(workdir, "once_ckpt")))
+    # The same files arriving in two goes, with a restart in between.
+    ckpt, out = os.path.join(workdir, "split_ckpt"), os.path.join(workdir, "split_out")
+    for half in (0, 1):
+        part = ordered.where(F.col("_half") == half).drop("_half").coalesce(1)
+        part.write.parquet(os.path.join(split_src, f"slice={half}"))
+        run(jobs.start_alert_stream(jobs.read_stream(spark, split_src + "/*", metrics.schema, 1), out, ckpt))
+    a, b = spark.read.parquet(os.path.join(workdir, "once_out")), spark.read.parquet(out)
+    assert a.count() == a.distinct().count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
