@@ -10,6 +10,7 @@ the same serving table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,7 +109,8 @@ def _summaries(staged: DataFrame, scores: DataFrame) -> DataFrame:
 
 def publish_days(spark: SparkSession, raw_path: str, layout: Layout, days,
                  score_threshold: float = SCORE_THRESHOLD,
-                 suite_threshold: float = SUITE_THRESHOLD) -> list[RunOutcome]:
+                 suite_threshold: float = SUITE_THRESHOLD,
+                 parallel_writes: int = 8) -> list[RunOutcome]:
     """Run the daily publish for several landing days in one pass.
 
     Each day is its own run with its own numbering, score, gates and
@@ -139,9 +141,15 @@ def publish_days(spark: SparkSession, raw_path: str, layout: Layout, days,
         return [outcomes[d] for d in days]
 
     batch_rows = spark.read.parquet(batch)
-    for d in passing:
+
+    def replace_day(d) -> None:
         write_curated(batch_rows.where(F.col("processing_date") == F.lit(d)), layout.curated, d)
         outcomes[d].written = True
+
+    # Each day's folder is replaced by its own small job; the jobs are
+    # independent, so they are submitted side by side and share the cluster.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_writes, len(passing)))) as pool:
+        list(pool.map(replace_day, passing))
     written = (scan_curated(spark, layout.curated)
                .where(F.col("processing_date").isin(passing)))
     for r in written.groupBy("processing_date").agg(F.count(F.lit(1)).alias("saved")).collect():
@@ -151,16 +159,20 @@ def publish_days(spark: SparkSession, raw_path: str, layout: Layout, days,
             outcomes[d].counts_match = outcomes[d].records == 0
 
     staged_passing = staged.where(F.col("landing_date").isin(passing))
-    write_reports_by_stamp(_summaries(staged_passing, scores), layout.reports, "run_summary",
-                           F.col("processing_date").cast("string"))
     results = ex.run_suite(written, group_by=["processing_date"]).cache()
     report = ex.quality_report(results, len(CURATED_COLUMNS), run_time_of("processing_date"),
                                suite_threshold, group_by=["processing_date"])
-    write_reports_by_stamp(report, layout.reports, "quality_report", _stamp_of_run())
-    write_reports_by_stamp(numeric_profile(written, group_by=["processing_date"]),
-                           layout.reports, "numeric_profile", _stamp_of_run())
-    write_reports_by_stamp(categorical_profile(written, group_by=["processing_date"]),
-                           layout.reports, "categorical_profile", _stamp_of_run())
+    reports = [
+        (_summaries(staged_passing, scores), "run_summary", F.col("processing_date").cast("string")),
+        (report, "quality_report", _stamp_of_run()),
+        (numeric_profile(written, group_by=["processing_date"]), "numeric_profile", _stamp_of_run()),
+        (categorical_profile(written, group_by=["processing_date"]), "categorical_profile",
+         _stamp_of_run()),
+    ]
+    # The four report kinds are independent jobs; they are saved side by side,
+    # all before any load happens.
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        list(pool.map(lambda r: write_reports_by_stamp(r[0], layout.reports, r[1], r[2]), reports))
     verdicts = {r["processing_date"]: r["passed"]
                 for r in report.select("processing_date", "passed").collect()}
     results.unpersist()
