@@ -214,7 +214,8 @@ def _record_days(spark: SparkSession, layout: Layout, outcomes: list[RunOutcome]
 
 
 def backfill(spark: SparkSession, raw_path: str, layout: Layout, days_per_pass: int = 31,
-             stop_after: int | None = None) -> list[RunOutcome]:
+             stop_after: int | None = None, score_threshold: float = SCORE_THRESHOLD,
+             suite_threshold: float = SUITE_THRESHOLD) -> list[RunOutcome]:
     """Publish every landing day in ascending order, resuming after a stop.
 
     Pending days are published ``days_per_pass`` at a time; after each pass
@@ -233,7 +234,7 @@ def backfill(spark: SparkSession, raw_path: str, layout: Layout, days_per_pass:
     outcomes = []
     for i in range(0, len(pending), days_per_pass):
         chunk = pending[i:i + days_per_pass]
-        result = publish_days(spark, raw_path, layout, chunk)
+        result = publish_days(spark, raw_path, layout, chunk, score_threshold, suite_threshold)
         _record_days(spark, layout, result)
         outcomes.extend(result)
     return outcomes
@@ -248,15 +249,20 @@ def _fresh_layout(spark: SparkSession, root: str, purpose: str) -> Layout:
     return layout
 
 
-def publish_orders(spark: SparkSession, root: str, day=DEFAULT_DAY) -> DataFrame:
+def publish_orders(spark: SparkSession, root: str, day=DEFAULT_DAY,
+                   score_threshold: float = SCORE_THRESHOLD,
+                   suite_threshold: float = SUITE_THRESHOLD) -> DataFrame:
     """Serving table after the daily publish of landing day ``day``."""
     layout = _fresh_layout(spark, root, "publish")
-    publish_day(spark, table_path(root, "raw_orders"), layout, day)
+    publish_day(spark, table_path(root, "raw_orders"), layout, day, score_threshold, suite_threshold)
     return read_serving(spark, layout.serving)
 
 
-def backfill_orders(spark: SparkSession, root: str) -> DataFrame:
+def backfill_orders(spark: SparkSession, root: str,
+                    score_threshold: float = SCORE_THRESHOLD,
+                    suite_threshold: float = SUITE_THRESHOLD) -> DataFrame:
     """Serving table after publishing every landing day in order."""
     layout = _fresh_layout(spark, root, "backfill")
-    backfill(spark, table_path(root, "raw_orders"), layout)
+    backfill(spark, table_path(root, "raw_orders"), layout,
+             score_threshold=score_threshold, suite_threshold=suite_threshold)
     return read_serving(spark, layout.serving)
