@@ -1,5 +1,7 @@
 """Cleansing and masking expressions on hand-made values, including odd ones."""
 
+# Every name, address, e-mail, phone, id and log line below is made up for the test.
+
 from decimal import Decimal
 
 import pytest

@@ -1,5 +1,7 @@
 """Sources and sinks: round trips, folder replacement, upserts and reports."""
 
+# Every name, address, e-mail, phone, id and log line below is made up for the test.
+
 import datetime as dt
 import os
 from decimal import Decimal

@@ -1,5 +1,7 @@
 """Table operators on small rows built here, including empty, null and repeated rows."""
 
+# Every name, address, e-mail, phone, id and log line below is made up for the test.
+
 import datetime as dt
 from decimal import Decimal
 

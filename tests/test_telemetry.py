@@ -1,5 +1,7 @@
 """Log analytics and alerts on small logs built here."""
 
+# Every name, address, e-mail, phone, id and log line below is made up for the test.
+
 import datetime as dt
 
 import pytest
