@@ -126,7 +126,7 @@ def read_jdbc(spark: SparkSession, url: str, table: str, column: str, partitions
     bounds = (spark.read.format("jdbc").option("url", url)
               .option("query", f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}")
               .options(**props).load().first())
-    lo, hi = bounds["LO"] if "LO" in bounds else bounds[0], bounds["HI"] if "HI" in bounds else bounds[1]
+    lo, hi = bounds[0], bounds[1]
     if lo is None:
         return spark.read.jdbc(url, table, properties=props)
     return spark.read.jdbc(url, table, column=column, lowerBound=int(lo), upperBound=int(hi) + 1,

@@ -101,13 +101,21 @@ def load_jdbc(df: DataFrame, url: str, table: str, keys: list[str] = SERVING_KEY
              "product_category_standardized VARCHAR(256), processing_timestamp TIMESTAMP, "
              "data_quality_score DOUBLE, pii_masked BOOLEAN")
     batch = df.select(*SERVING_COLUMNS).dropDuplicates(keys)
-    try:
+    if _jdbc_table_exists(spark, url, table, props):
         existing = spark.read.jdbc(url, table, properties=props).select(*keys)
         batch = batch.join(existing, keys, "left_anti")
-    except Exception as exc:  # the table does not exist yet
-        if "not exist" not in str(exc).lower() and "not found" not in str(exc).lower():
-            raise
     (batch.repartition(partitions).write.mode("append")
      .option("createTableColumnTypes", types).option("batchsize", str(batch_size))
      .option("numPartitions", str(partitions))
      .jdbc(url, table, properties=props))
+
+
+def _jdbc_table_exists(spark: SparkSession, url: str, table: str, props: dict[str, str]) -> bool:
+    """Whether ``table`` can be read (resolving its schema runs one metadata query)."""
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+    try:
+        spark.read.jdbc(url, table, properties=props).schema
+        return True
+    except (Py4JJavaError, PySparkException):
+        return False
