@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakerefine.functions import cleanse as fx
@@ -53,7 +53,7 @@ def customer_id_order(name: str = "customer_name", raw_name: str = _RAW_NAME) ->
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
-def customer_id(n) -> F.Column:
+def customer_id(n) -> Column:
     """``CUST_`` + the number padded to at least six digits, never cut."""
     return F.format_string("CUST_%06d", n)
 
@@ -109,7 +109,7 @@ def curate(raw: DataFrame, as_of=DEFAULT_AS_OF, mask_formatted: bool = False) ->
     return CurationResult(curated, score, int(row["total_records"]))
 
 
-def run_time_of(day_col) -> F.Column:
+def run_time_of(day_col) -> Column:
     """02:00 UTC on the day after ``day_col`` (the default run time of a landing day)."""
     day = F.col(day_col) if isinstance(day_col, str) else day_col
     return F.timestamp_seconds((F.unix_date(day) + 1).cast("long") * 86400 + 7200)

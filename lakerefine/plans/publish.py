@@ -13,7 +13,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakerefine.functions.timeseries import as_date
@@ -77,7 +77,7 @@ def init_serving_store(serving: DataFrame, layout: Layout) -> None:
      .write.mode("overwrite").partitionBy("processing_date").parquet(layout.serving))
 
 
-def _stamp_of_run(day_col: str = "processing_date") -> F.Column:
+def _stamp_of_run(day_col: str = "processing_date") -> Column:
     """Folder stamp of a day's default run time (02:00 UTC the next day)."""
     return F.concat(F.date_format(F.date_add(F.col(day_col), 1), "yyyyMMdd"), F.lit("T020000Z"))
 
