@@ -23,7 +23,7 @@ from lakerefine.plans.curation import SCORE_THRESHOLD, curate_by_day, run_time_o
 from lakerefine.plans.quality import SUITE_THRESHOLD
 from lakerefine.schemas import CURATED_COLUMNS, RAW_COLUMNS, RAW_FILE_COLUMNS, SERVING_COLUMNS
 from lakerefine.session import path_exists, scratch_path, table_path
-from lakerefine.sources.curated import scan_curated, write_curated
+from lakerefine.sources.curated import replace_dates, scan_curated
 from lakerefine.sources.orders import read_landing_days
 from lakerefine.sources.reports import write_reports_by_stamp
 from lakerefine.sources.serving import read_serving, upsert_partitions
@@ -140,16 +140,9 @@ def publish_days(spark: SparkSession, raw_path: str, layout: Layout, days,
     if not passing:
         return [outcomes[d] for d in days]
 
-    batch_rows = spark.read.parquet(batch)
-
-    def replace_day(d) -> None:
-        write_curated(batch_rows.where(F.col("processing_date") == F.lit(d)), layout.curated, d)
+    replace_dates(spark.read.parquet(batch), layout.curated, passing, parallel_writes)
+    for d in passing:
         outcomes[d].written = True
-
-    # Each day's folder is replaced by its own small job; the jobs are
-    # independent, so they are submitted side by side and share the cluster.
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel_writes, len(passing)))) as pool:
-        list(pool.map(replace_day, passing))
     written = (scan_curated(spark, layout.curated)
                .where(F.col("processing_date").isin(passing)))
     for r in written.groupBy("processing_date").agg(F.count(F.lit(1)).alias("saved")).collect():

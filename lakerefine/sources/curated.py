@@ -7,6 +7,8 @@ included) and leaves every other date alone.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,24 @@ def write_curated(df: DataFrame, root: str, day) -> str:
     return path
 
 
+def replace_dates(rows: DataFrame, root: str, days, parallel: int = 8) -> None:
+    """Replace the folders of several processing dates from ``rows``.
+
+    ``rows`` carries ``processing_date`` and should be a written table
+    partitioned by it, so each date's job reads only its own rows. The
+    per-date jobs are independent and are submitted side by side.
+    """
+    days = list(days)
+    if not days:
+        return
+
+    def one(day) -> None:
+        write_curated(rows.where(F.col("processing_date") == F.lit(day)), root, day)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(days)))) as pool:
+        list(pool.map(one, days))
+
+
 def scan_curated(spark: SparkSession, root: str, day=None) -> DataFrame:
     """Curated rows of one processing date (or all), 12 columns in declared order
     followed by ``processing_date``.

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakerefine.operators import alerts as al
 from lakerefine.operators.rules import stage_rows
 from lakerefine.schemas import RAW_FILE_COLUMNS
+from lakerefine.session import scratch_path
 
 
 def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None,
@@ -84,24 +85,33 @@ def start_stage_orders(raw: DataFrame, sink: str, checkpoint: str,
 # ---------------------------------------------------------------- curation
 
 
-def start_curate_orders(raw: DataFrame, sink: str, checkpoint: str,
+def start_curate_orders(raw: DataFrame, landed: str, curated_root: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Curate each micro-batch of landed files as one run.
-
-    Every batch is deduplicated, cleansed, filtered, numbered and scored on
-    its own, stamped with the batch's newest processing time, and written to
-    ``sink/batch_id=N``. A replayed batch overwrites its own folder, so the
-    output stays exactly-once.
+    """Keep the curated table current as raw files land, instead of once a day.
+
+    Each micro-batch is first kept as it arrived under ``landed/epoch=N``
+    (replaced if the batch is replayed). Every landing day the batch touches
+    is then curated again from all of its landed rows, exactly as the daily
+    run would (numbering and score per day, run time 02:00 UTC the next day),
+    and its curated folder is replaced. When a day's last file has landed its
+    folder equals the daily run's output, whatever the order and grouping of
+    the files; a replayed batch rewrites the same folders.
     """
-    from lakerefine.plans.curation import curate
+    from lakerefine.plans.curation import curate_by_day
+    from lakerefine.sources.curated import replace_dates
+    from lakerefine.sources.orders import read_landing_days
 
     def curate_batch(batch: DataFrame, epoch: int) -> None:
-        newest = batch.agg(F.max("processing_timestamp")).first()[0]
-        if newest is None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{landed.rstrip('/')}/epoch={epoch}")
+        days = [r[0] for r in batch.select("landing_date").distinct().collect()
+                if r[0] is not None]
+        if not days:
             return
-        result = curate(batch, newest)
-        (result.curated.withColumn("batch_id", F.lit(epoch).cast("long"))
-         .write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={epoch}"))
+        curated, _ = curate_by_day(read_landing_days(spark, landed, days))
+        staged = scratch_path(spark, "stream-curated")
+        curated.write.partitionBy("processing_date").parquet(staged)
+        replace_dates(spark.read.parquet(staged), curated_root, days)
 
     writer = (raw.select(*RAW_FILE_COLUMNS).writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(curate_batch))

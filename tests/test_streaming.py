@@ -111,3 +111,18 @@ def test_alert_stream_restart_neither_repeats_nor_loses(spark, small_dir, workdi
     a, b = spark.read.parquet(os.path.join(workdir, "once_out")), spark.read.parquet(out)
     assert a.count() == a.distinct().count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_stream_curation_equals_daily_runs(spark, small_dir, workdir):
+    from lakerefine.plans.curation import curate_orders_by_day
+    from lakerefine.schemas import CURATED_COLUMNS
+    from lakerefine.sources.curated import scan_curated
+    raw = spark.read.parquet(f"{small_dir}/raw_orders.parquet").select(*RAW_FILE_COLUMNS)
+    src = os.path.join(workdir, "in")
+    # Files cut across landing days, so most days arrive in several batches.
+    land(raw, src, 4)
+    landed, curated, ckpt = (os.path.join(workdir, x) for x in ("landed", "curated", "ckpt"))
+    run(jobs.start_curate_orders(jobs.read_stream(spark, src + "/*", RAW_SCHEMA, 1), landed, curated, ckpt))
+    got = scan_curated(spark, curated).select("processing_date", *CURATED_COLUMNS)
+    expected = curate_orders_by_day(spark, small_dir)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
