@@ -73,7 +73,7 @@ class RunOutcome:
 
 def init_serving_store(serving: DataFrame, layout: Layout) -> None:
     """Load an existing serving table into the store, partitioned by processing date."""
-    (serving.select(*SERVING_COLUMNS).repartition("processing_date")
+    (serving.select(*SERVING_COLUMNS).hint("rebalance", "processing_date")
      .write.mode("overwrite").partitionBy("processing_date").parquet(layout.serving))
 
 
@@ -128,7 +128,7 @@ def publish_days(spark: SparkSession, raw_path: str, layout: Layout, days,
     staged = read_staged_days(spark, layout.staging, days)
     curated, scores = curate_by_day(staged)
     batch = scratch_path(spark, "curated-batch")
-    curated.write.partitionBy("processing_date").parquet(batch)
+    curated.hint("rebalance", "processing_date").write.partitionBy("processing_date").parquet(batch)
     by_day = {r["processing_date"]: r for r in scores.collect()}
     outcomes = {}
     for d in days:

@@ -33,7 +33,7 @@ def write_report(df: DataFrame, reports_root: str, kind: str, stamp: str) -> str
 def write_reports_by_stamp(df: DataFrame, reports_root: str, kind: str, stamp) -> str:
     """Save one report per stamp value in one write; each stamp's folder is replaced."""
     path = f"{reports_root.rstrip('/')}/{kind}"
-    (df.withColumn("stamp", stamp).repartition("stamp").write.mode("overwrite")
+    (df.withColumn("stamp", stamp).hint("rebalance", "stamp").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("stamp").json(path))
     return path
 

@@ -26,7 +26,7 @@ def copy_to_staging(raw_day: DataFrame, staging_root: str, day) -> str:
 
 def copy_days_to_staging(raw_days: DataFrame, staging_root: str) -> None:
     """Write several landing days at once; each day's folder is replaced, others kept."""
-    (raw_days.select(*RAW_FILE_COLUMNS).repartition("landing_date").write.mode("overwrite")
+    (raw_days.select(*RAW_FILE_COLUMNS).hint("rebalance", "landing_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("landing_date")
      .parquet(staging_root))
 

@@ -110,7 +110,7 @@ def start_curate_orders(raw: DataFrame, landed: str, curated_root: str, checkpoi
             return
         curated, _ = curate_by_day(read_landing_days(spark, landed, days))
         staged = scratch_path(spark, "stream-curated")
-        curated.write.partitionBy("processing_date").parquet(staged)
+        curated.hint("rebalance", "processing_date").write.partitionBy("processing_date").parquet(staged)
         replace_dates(spark.read.parquet(staged), curated_root, days)
 
     writer = (raw.select(*RAW_FILE_COLUMNS).writeStream
