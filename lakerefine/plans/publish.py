@@ -237,6 +237,8 @@ def backfill(spark: SparkSession, raw_path: str, layout: Layout, days_per_pass:
 
 
 def _fresh_layout(spark: SparkSession, root: str, purpose: str) -> Layout:
+    """A new deployment under the checkpoint folder whose serving store starts
+    as the ``serving_orders`` table of ``root``."""
     layout = Layout(scratch_path(spark, purpose))
     init_serving_store(spark.read.parquet(table_path(root, "serving_orders")), layout)
     return layout
