@@ -33,10 +33,12 @@ def connected_labels(nodes: DataFrame, memberships: DataFrame, max_rounds: int =
     checkpoint_root(nodes.sparkSession)
     members = memberships.select("node", "key").where(
         F.col("key").isNotNull() & F.col("node").isNotNull()).distinct().checkpoint(eager=True)
-    labels = members.select("node").distinct().withColumn("label", F.col("node")).checkpoint(
-        eager=True)
+    labels = None  # every node starts labelled by itself
     for _ in range(max_rounds):
-        tagged = members.join(labels, "node")
+        if labels is None:
+            tagged = members.withColumn("label", F.col("node"))
+        else:
+            tagged = members.join(labels, "node")
         key_label = tagged.groupBy("key").agg(F.min("label").alias("klabel"))
         step = (tagged.join(key_label, "key")
                 .groupBy("node")
@@ -51,7 +53,9 @@ def connected_labels(nodes: DataFrame, memberships: DataFrame, max_rounds: int =
                           .alias("label"))
                   .checkpoint(eager=True))
         if jumped.where(F.col("moved") == 1).limit(1).count() == 0:
-            return nodes.select("node").distinct().join(labels, "node", "left").select(
+            # The labels entering this round were already final.
+            final = jumped.drop("moved") if labels is None else labels
+            return nodes.select("node").distinct().join(final, "node", "left").select(
                 "node", F.coalesce("label", "node").alias("label"))
         labels = jumped.drop("moved")
     raise RuntimeError(f"labels did not converge in {max_rounds} rounds")
