@@ -96,3 +96,21 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     failed = quarantine(read_raw(spark, _raw_path(root)))
     return (failed.select("landing_date", F.explode("failed_rules").alias("rule"))
             .groupBy("landing_date", "rule").agg(F.count(F.lit(1)).alias("failed_rows")))
+
+
+def latest_order_versions(spark: SparkSession, root: str) -> DataFrame:
+    """One row per order id: the version from its latest landing day.
+
+    Orders are sometimes re-sent on a later day with a corrected amount; the
+    latest landing wins, then the latest upstream processing time, then the
+    largest remaining column values, so the pick is deterministic. Computed
+    as a grouped ``max_by`` (combined map-side), so an id with very many
+    versions never gathers them in one place.
+    """
+    raw = read_raw(spark, _raw_path(root))
+    rank = F.struct("landing_date", "processing_timestamp", "order_amount", "order_date",
+                    "customer_name", "email", "phone", "address", "product_category")
+    latest = raw.groupBy("id").agg(
+        F.max_by(F.struct(*[c for c in raw.columns if c != "id"]), rank).alias("v"),
+        F.count(F.lit(1)).alias("versions"))
+    return latest.select("id", "v.*", "versions")
