@@ -378,3 +378,32 @@ def cost_per_run(costs: DataFrame, runs: DataFrame) -> DataFrame:
                          F.when(F.col("run_count") > 0,
                                 F.col("daily_cost").cast("double") / F.col("run_count"))
                          .alias("cost_per_run"))
+
+
+LOG_TABLES = ["pipeline_runs", "activity_runs", "notebook_runs", "resource_metrics",
+              "storage_logs", "signin_logs"]
+
+
+def ingestion_lag(logs: dict[str, DataFrame], allowed_seconds: int = 600) -> DataFrame:
+    """Per log table: rows, whole-row repeats, rows arriving later than the
+    allowed delay, and exact p50 / p99 / max of ``ingested_at - ts`` in seconds.
+
+    Sizes the watermark of the streaming jobs: ``late_rows`` are the rows a
+    watermark of ``allowed_seconds`` may leave out.
+    """
+    lags, stats = None, None
+    for name, df in logs.items():
+        lag = ((F.unix_micros("ingested_at") - F.unix_micros("ts")) / 1_000_000.0).alias("lag_s")
+        rows = df.select(F.lit(name).alias("table_name"), lag)
+        counts = df.agg(
+            F.count(F.lit(1)).alias("rows"),
+            (F.count(F.lit(1)) - F.count_distinct(F.struct(*df.columns))).alias("repeated_rows"),
+            F.count_if(F.col("ingested_at") > F.col("ts") + F.expr(f"INTERVAL {allowed_seconds} SECONDS"))
+            .alias("late_rows"),
+            F.max(lag).alias("max_lag_s")).select(F.lit(name).alias("table_name"), "*")
+        lags = rows if lags is None else lags.unionByName(rows)
+        stats = counts if stats is None else stats.unionByName(counts)
+    pct = percentile_disc(lags, "lag_s", {"p50_lag_s": 0.5, "p99_lag_s": 0.99},
+                          group_by=["table_name"])
+    return stats.join(pct, "table_name", "left").select(
+        "table_name", "rows", "repeated_rows", "late_rows", "p50_lag_s", "p99_lag_s", "max_lag_s")

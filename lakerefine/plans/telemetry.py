@@ -149,3 +149,7 @@ def alert_storage(spark, root):
 
 def alert_job_failure(spark, root):
     return al.threshold_alerts(_t(spark, root, "resource_metrics"), al.JOB_FAILURE)
+
+
+def log_ingestion_lag(spark, root):
+    return tm.ingestion_lag({name: _t(spark, root, name) for name in tm.LOG_TABLES})
