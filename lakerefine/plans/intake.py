@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakerefine.functions.parse import parse_date
 from lakerefine.operators.rules import filter_rules, quarantine, stage_rows
 from lakerefine.operators.sample import bounded_sample
 from lakerefine.plans.publish import DEFAULT_DAY
@@ -114,3 +115,18 @@ def latest_order_versions(spark: SparkSession, root: str) -> DataFrame:
         F.max_by(F.struct(*[c for c in raw.columns if c != "id"]), rank).alias("v"),
         F.count(F.lit(1)).alias("versions"))
     return latest.select("id", "v.*", "versions")
+
+
+def late_arrivals(spark: SparkSession, root: str, months: int = 1) -> DataFrame:
+    """Per landing day: rows, rows with a valid order date, rows whose order
+    date is more than ``months`` months before the landing day, and the
+    largest lateness in days, to watch upstream lateness."""
+    raw = read_raw(spark, _raw_path(root))
+    parsed = parse_date("order_date")
+    lateness = F.datediff("landing_date", parsed)
+    late = parsed < F.add_months("landing_date", -months)
+    return (raw.groupBy("landing_date")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.count(parsed).alias("dated_rows"),
+                 F.count_if(late).alias("late_rows"),
+                 F.max(lateness).alias("max_lateness_days")))
