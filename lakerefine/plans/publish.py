@@ -22,7 +22,7 @@ from lakerefine.operators.profile import categorical_profile, numeric_profile
 from lakerefine.plans.curation import SCORE_THRESHOLD, curate_by_day, run_time_of
 from lakerefine.plans.quality import SUITE_THRESHOLD
 from lakerefine.schemas import CURATED_COLUMNS, RAW_COLUMNS, RAW_FILE_COLUMNS, SERVING_COLUMNS
-from lakerefine.session import path_exists, scratch_path, table_path
+from lakerefine.session import path_exists, remove_scratch, scratch_path, table_path
 from lakerefine.sources.curated import replace_dates, scan_curated
 from lakerefine.sources.orders import read_landing_days
 from lakerefine.sources.reports import write_reports_by_stamp
@@ -138,9 +138,11 @@ def publish_days(spark: SparkSession, raw_path: str, layout: Layout, days,
         outcomes[d] = RunOutcome(d.isoformat(), score, records, score >= score_threshold * 100)
     passing = [d for d in days if outcomes[d].score_passed]
     if not passing:
+        remove_scratch(spark, batch)
         return [outcomes[d] for d in days]
 
     replace_dates(spark.read.parquet(batch), layout.curated, passing, parallel_writes)
+    remove_scratch(spark, batch)
     for d in passing:
         outcomes[d].written = True
     written = (scan_curated(spark, layout.curated)

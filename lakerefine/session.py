@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -57,10 +58,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+_MADE_HERE: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+    _MADE_HERE.add(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate folder, but only one this process made with
+    ``scratch_path``; any other path is left alone."""
+    if path not in _MADE_HERE:
+        return
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    _MADE_HERE.discard(path)
 
 
 def table_path(root: str, name: str) -> str:

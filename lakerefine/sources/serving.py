@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakerefine.schemas import SERVING_COLUMNS, SERVING_KEYS, SERVING_SCHEMA
-from lakerefine.session import path_exists
+from lakerefine.session import path_exists, remove_scratch
 
 
 class InvalidSourceKeys(ValueError):
@@ -76,6 +76,7 @@ def upsert_partitions(spark: SparkSession, table: str, source: DataFrame, stagin
     staged = spark.read.option("basePath", staging).parquet(staging).select(*SERVING_COLUMNS)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(table))
+    remove_scratch(spark, staging)
 
 
 def read_serving(spark: SparkSession, table: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakerefine.operators import alerts as al
 from lakerefine.operators.rules import stage_rows
 from lakerefine.schemas import RAW_FILE_COLUMNS
-from lakerefine.session import scratch_path
+from lakerefine.session import remove_scratch, scratch_path
 
 
 def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None,
@@ -112,6 +112,7 @@ def start_curate_orders(raw: DataFrame, landed: str, curated_root: str, checkpoi
         staged = scratch_path(spark, "stream-curated")
         curated.hint("rebalance", "processing_date").write.partitionBy("processing_date").parquet(staged)
         replace_dates(spark.read.parquet(staged), curated_root, days)
+        remove_scratch(spark, staged)
 
     writer = (raw.select(*RAW_FILE_COLUMNS).writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(curate_batch))
