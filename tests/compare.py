@@ -36,6 +36,8 @@ def _norm(v):
     if isinstance(v, (int, decimal.Decimal, float)):
         f = float(v)
         return ("n", None if math.isnan(f) else f)
+    if isinstance(v, dict):
+        return ("l", tuple(_norm(x) for x in v.values()))
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
     return ("s", str(v))
