@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakerefine.functions.timeseries import as_utc
+from lakerefine.operators.ordering import join_null_safe
 from lakerefine.schemas import CURATED_COLUMNS
 
 RESULT_SCHEMA = T.StructType([
@@ -175,7 +176,7 @@ def run_suite(df: DataFrame, suite: list[Expectation] = CURATED_SUITE,
             F.sum(F.when((F.col("no") == no) & (F.col("n") > 1), F.col("n"))).alias(f"_u{no}")
             for no, _ in unique_cols])
         if groups:
-            main = main.join(repeated, groups, "left")
+            main = join_null_safe(main, repeated, groups, "left")
         else:
             main = main.crossJoin(repeated)  # both sides are single-row aggregates
         main = main.fillna(0, subset=[f"_u{no}" for no, _ in unique_cols])

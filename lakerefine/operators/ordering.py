@@ -55,7 +55,7 @@ def number_rows(df: DataFrame, order_by, out: str = "row_number",
     if groups:
         # AQE broadcasts the offsets once their measured size is small. Group
         # keys match null-safely, so a null group is numbered like any other.
-        joined = _join_null_safe(tagged, offsets, [_PART, *groups])
+        joined = join_null_safe(tagged, offsets, [_PART, *groups])
     else:
         # One row per partition: bounded by the partition count.
         joined = tagged.join(F.broadcast(offsets), _PART)
@@ -63,15 +63,16 @@ def number_rows(df: DataFrame, order_by, out: str = "row_number",
     return joined.withColumn(out, number).drop(_PART, _MID, "_lr_offset", "_lr_first")
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join on ``keys`` with null equal to null; the right copies of the keys are dropped."""
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str],
+                   how: str = "inner") -> DataFrame:
+    """Join on ``keys`` with null equal to null; the right copies of the keys are dropped."""
     renamed = right.select(*[F.col(c).alias(f"_lr_r_{c}") if c in keys else F.col(c)
                              for c in right.columns])
     cond = None
     for k in keys:
         part = left[k].eqNullSafe(renamed[f"_lr_r_{k}"])
         cond = part if cond is None else cond & part
-    return left.join(renamed, cond).drop(*[f"_lr_r_{k}" for k in keys])
+    return left.join(renamed, cond, how).drop(*[f"_lr_r_{k}" for k in keys])
 
 
 def running_total(df: DataFrame, order_by, weight: str, out: str = "running",
@@ -94,7 +95,7 @@ def running_total(df: DataFrame, order_by, weight: str, out: str = "running",
         Window.unboundedPreceding, -1)
     offsets = totals.select(_PART, *groups,
                             F.coalesce(F.sum("_lr_t").over(before), F.lit(0)).alias("_lr_offset"))
-    return (_join_null_safe(tagged.withColumn("_lr_local", F.sum(weight).over(inside)),
+    return (join_null_safe(tagged.withColumn("_lr_local", F.sum(weight).over(inside)),
                             offsets, [_PART, *groups])
             .withColumn(out, F.col("_lr_offset") + F.col("_lr_local"))
             .drop(_PART, "_lr_offset", "_lr_local"))
@@ -112,7 +113,7 @@ def _histogram_ranks(df: DataFrame, value: str, group_by) -> DataFrame:
     ranked = running_total(hist, [value], "_lr_cnt", out="_lr_cum", group_by=groups)
     sizes = hist.groupBy(*groups).agg(F.sum("_lr_cnt").alias("_lr_size"))
     if groups:
-        return ranked.join(sizes, groups)
+        return join_null_safe(ranked, sizes, groups)
     return ranked.crossJoin(F.broadcast(sizes))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakerefine.operators.ordering import exact_median
+from lakerefine.operators.ordering import exact_median, join_null_safe
 
 
 def _pct(part: Column, whole: Column) -> Column:
@@ -113,7 +113,7 @@ def numeric_profile(df: DataFrame, cols: list[str] | None = None, group_by=()) -
         F.count(F.lit(1)).alias("_rows"))
     medians = exact_median(long, "value", group_by=[*groups, "column_name"])
     order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("column_name"))
-    return (stats.join(medians, [*groups, "column_name"], "left")
+    return (join_null_safe(stats, medians, [*groups, "column_name"], "left")
             .select(*groups, "column_name", "mean", "median", "std", "min", "max", "null_count",
                     _pct(F.col("null_count"), F.col("_rows")).alias("null_percentage"))
             .orderBy(*groups, order))
@@ -137,7 +137,7 @@ def categorical_profile(df: DataFrame, cols: list[str] | None = None, group_by=(
         F.count(F.lit(1)).alias("unique_count"),
         F.min(F.struct((-F.col("_cnt")).alias("neg"), F.col("value").alias("value"))).alias("_m"))
     order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("column_name"))
-    return (totals.join(modes, [*groups, "column_name"], "left")
+    return (join_null_safe(totals, modes, [*groups, "column_name"], "left")
             .select(*groups, "column_name",
                     F.coalesce("unique_count", F.lit(0)).cast("long").alias("unique_count"),
                     F.col("_m.value").alias("most_common"),

@@ -188,3 +188,16 @@ def test_number_rows_numbers_a_null_group(spark):
     df = spark.createDataFrame([(None, 2), (None, 1), ("a", 1)], "g string, i long")
     got = {(r["g"], r["i"]): r["n"] for r in number_rows(df, ["i"], "n", ["g"]).collect()}
     assert got == {(None, 1): 1, (None, 2): 2, ("a", 1): 1}
+
+
+def test_grouped_profiles_and_suite_keep_a_null_group(spark):
+    df = spark.createDataFrame([(None, 1.0, "a"), (None, 3.0, "a"), ("g", 2.0, None)],
+                               "grp string, x double, c string")
+    num = {r["grp"]: r["median"] for r in numeric_profile(df, ["x"], group_by=["grp"]).collect()}
+    assert num == {None: 2.0, "g": 2.0}
+    cat = {r["grp"]: (r["most_common"], r["null_count"])
+           for r in categorical_profile(df, ["c"], group_by=["grp"]).collect()}
+    assert cat == {None: ("a", 0), "g": (None, 1)}
+    suite = ex.run_suite(df, [ex.expect_unique("c")], group_by=["grp"]).collect()
+    got = {r["grp"]: r["unexpected_count"] for r in suite}
+    assert got == {None: 2, "g": 0}
