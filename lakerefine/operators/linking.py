@@ -17,22 +17,38 @@ from pyspark.sql import functions as F
 from lakerefine.session import checkpoint_root
 
 
+def splittable(df: DataFrame) -> DataFrame:
+    """The same rows behind an exchange of their own.
+
+    AQE splits a skewed join key only when both join inputs come straight from
+    a shuffle. An aggregate that already lies partitioned by the join key would
+    be joined inside its own stage, and the hot key on the other side would stay
+    in one task; one more exchange of the (small) aggregated side restores the
+    split.
+    """
+    return df.hint("rebalance")
+
+
 def connected_labels(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Component label (smallest node id) for every node.
 
     ``nodes``: one column ``node``. ``memberships``: ``node, key`` pairs.
-    Labels compare as text by code point. Nodes without keys are their own
-    component and never enter the loop.
+    Labels compare as text by code point, or as numbers. Nodes without keys,
+    and nodes whose keys nobody else holds, are their own component and never
+    enter the loop.
 
     Each round: every key takes the smallest label of its nodes, every node
     the smallest label of its keys, then labels jump to their label's label.
     The labels have converged when every node already carried the label of
     all its keys; that flag comes out of the same aggregate, so a round is
-    two joins, one self-join and two grouped minimums.
+    two joins, one self-join and two grouped minimums. A key or a label held by
+    a large part of all nodes is split across tasks in every one of the joins.
     """
     checkpoint_root(nodes.sparkSession)
     members = memberships.select("node", "key").where(
         F.col("key").isNotNull() & F.col("node").isNotNull()).distinct().checkpoint(eager=True)
+    shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    members = members.join(splittable(shared), "key", "left_semi").checkpoint(eager=True)
     labels = None  # every node starts labelled by itself
     for _ in range(max_rounds):
         if labels is None:
@@ -40,17 +56,15 @@ def connected_labels(nodes: DataFrame, memberships: DataFrame, max_rounds: int =
         else:
             tagged = members.join(labels, "node")
         key_label = tagged.groupBy("key").agg(F.min("label").alias("klabel"))
-        step = (tagged.join(key_label, "key")
+        step = (tagged.join(splittable(key_label), "key")
                 .groupBy("node")
                 .agg(F.min("klabel").alias("label"),
                      F.max((F.col("label") != F.col("klabel")).cast("int")).alias("moved")))
         # Pointer jumping: take the label of your label, halving label chains.
-        jumped = (step.alias("a")
-                  .join(step.select("node", "label").alias("b"),
-                        F.col("a.label") == F.col("b.node"), "left")
-                  .select(F.col("a.node").alias("node"), F.col("a.moved").alias("moved"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                          .alias("label"))
+        target = step.select(F.col("node").alias("_at"), F.col("label").alias("_next"))
+        jumped = (step.join(splittable(target), F.col("label") == F.col("_at"), "left")
+                  .select("node", "moved",
+                          F.least("label", F.coalesce("_next", "label")).alias("label"))
                   .checkpoint(eager=True))
         if jumped.where(F.col("moved") == 1).limit(1).count() == 0:
             # The labels entering this round were already final.
@@ -70,6 +84,6 @@ def resolve_entities(df: DataFrame, id_col: str, key_cols: list[str]) -> DataFra
     memberships = df.select(F.inline(F.array(*pairs))).where(F.col("node").isNotNull())
     labels = connected_labels(nodes, memberships)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (labels.join(sizes, "label")
+    return (labels.join(splittable(sizes), "label")
             .select(F.col("node").alias(id_col), F.col("label").alias("cluster_id"),
                     "cluster_size"))
