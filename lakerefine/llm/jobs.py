@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakerefine.llm import chat, decontaminate, mixing, quality, simhash, tokens, urls
+from lakerefine.llm import chat, decontaminate, embeddings, mixing, pages, quality, simhash, tokens, urls
 from lakerefine.session import checkpoint_root, scratch_path, table_path
 
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
@@ -29,10 +29,21 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     return simhash.simhash_groups(_read(spark, root, "documents"))
 
 
+def linked_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and near-copy group of every embedding."""
+    return embeddings.link_embeddings(_read(spark, root, "embeddings"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page and its length."""
+    found = pages.main_text(_read(spark, root, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def judged_urls(spark: SparkSession, root: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's url."""
-    pages = _read(spark, root, "pages").select("page_id", "url")
-    return urls.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+    addresses = _read(spark, root, "pages").select("page_id", "url")
+    return urls.judge_urls(addresses, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
 
 
 def contamination(spark: SparkSession, root: str) -> DataFrame:
