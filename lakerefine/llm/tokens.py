@@ -10,6 +10,7 @@ totals, never a sort of the ids.
 
 from __future__ import annotations
 
+import os
 import zlib
 
 import numpy as np
@@ -20,34 +21,32 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 END_ID = 1
-_MEMO = 200_000
-
-
-class Pieces(dict):
-    """Ids of text pieces without white space, as bytes, encoded on first sight."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self._tokenizer = tokenizer
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
-        if len(self) >= _MEMO:
-            self.clear()
-        self[piece] = found = np.array(ids, "<i4").tobytes()
-        return found
+_END = np.array([END_ID], "<i4").tobytes()
+_MEMO = 300_000  # pieces
 
 
-def encode_text(text: str | None, pieces: Pieces) -> bytes:
-    """Little-endian 32-bit ids of a text, the end id last.
+class Encoder:
+    """Encodes texts through a memo of their pieces between blanks.
 
     For tokenizers that drop white space and never join across it, a text's ids
-    are those of its pieces between blanks, so each distinct piece is encoded once.
+    are those of its pieces, so each distinct piece is encoded once, and new ones
+    in one call for a whole batch of texts.
     """
-    return b"".join(map(pieces.__getitem__, (text or "").replace("\n", " ").split(" "))) + _END
 
+    def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
+        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._known: dict[str, bytes] = {}
 
-_END = np.array([END_ID], "<i4").tobytes()
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Little-endian 32-bit ids of each text, the end id last."""
+        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        if len(self._known) > _MEMO:
+            self._known.clear()
+        new = list({piece for pieces in split for piece in pieces}.difference(self._known))
+        for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self._known[piece] = np.array(found.ids, "<i4").tobytes()
+        return [b"".join(map(self._known.__getitem__, pieces)) + _END for pieces in split]
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, id_col: str = "doc_id",
@@ -62,12 +61,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, id_col: str =
         tokenizer_json = f.read()
 
     def encode(batches):
-        pieces = Pieces(Tokenizer.from_str(tokenizer_json))
-        part, place = TaskContext.get().partitionId(), 0
+        encoder, part, place = Encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 some = batch.slice(start, 1000)
-                ids = [encode_text(t, pieces) for t in some.column(1).to_pylist()]
+                ids = encoder.encode(some.column(1).to_pylist())
                 sizes = np.array([len(x) // 4 for x in ids], np.int64)
                 ends = np.concatenate([[0], np.cumsum(sizes)])
                 values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
