@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakerefine.llm import chat, decontaminate, embeddings, mixing, pages, quality, simhash, tokens, urls
+from lakerefine.llm import chat, decontaminate, embeddings, mixing, pages, quality, repeats, simhash, tokens, urls
 from lakerefine.session import checkpoint_root, scratch_path, table_path
 
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
@@ -97,3 +97,10 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     return (docs.select("doc_id", held_out.alias("held_out"),
                         quality.quality_score(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def repeat_free_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and runs removed from every document as repeats, and a digest of the rest."""
+    left = repeats.remove_repeats(_read(spark, root, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
