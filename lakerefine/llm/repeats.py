@@ -24,7 +24,7 @@ is first dealt out such that equal passages meet:
 
 from __future__ import annotations
 
-import hashlib
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -167,96 +167,121 @@ def _settle_blocks(batches):
         yield _rows("anchor doc start stop", pa.array(anchor[out], mask=gone), doc[out], start[out], stop[out])
 
 
-def maximal_repeats(pieces: list[bytes], order: np.ndarray, least: int = LEAST):
-    """``piece numbers, offsets, length`` of every maximal repeat of at least ``least`` bytes.
+@dataclass(frozen=True)
+class Repeats:
+    """Suffixes in order, and the maximal repeats as ``first, stop, length`` ranges of them.
 
-    All occurrences are listed, the earliest by ``order`` (one number per piece, then
-    the offset) first. Repeats never run across pieces.
+    A range lists all occurrences of its repeat, ranges within it come earlier, and
+    ``place`` numbers the occurrences in corpus order.
+    """
+
+    piece: np.ndarray
+    offset: np.ndarray
+    place: np.ndarray
+    ranges: list[tuple[int, int, int]]
+
+
+def maximal_repeats(pieces: list[bytes], order: np.ndarray, least: int = LEAST) -> Repeats:
+    """Maximal repeats of at least ``least`` bytes in some pieces of text.
+
+    ``order`` numbers the pieces in corpus order. Repeats never run across pieces.
+    Only suffixes whose first ``least`` bytes occur after different bytes can start
+    a maximal repeat, so only those are sorted in full.
     """
     lengths = np.array([len(p) for p in pieces], np.int64)
-    begin = np.cumsum(lengths + 1) - lengths - 1
-    # A separator below every byte ends each piece.
-    text = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8).astype(np.int64) + 1
-    text[begin + lengths] = 0
-    n = len(text)
-    left = np.repeat(begin + lengths, lengths + 1) - np.arange(n)
-
-    def shifted(values: np.ndarray, by: int) -> np.ndarray:
-        return np.concatenate([values[by:], np.zeros(min(by, n), values.dtype)])[:n]
-
-    key = np.zeros(n, np.int64)
-    for i in range(7):  # seven 9-bit symbols at a time
-        key = key << 9 | shifted(text, i)
-    ranks, size = [(7, np.unique(key, return_inverse=True)[1])], 7
-    while size < left.max():
-        rank = ranks[-1][1]
-        ranks.append((2 * size, np.unique(rank * (n + 1) + shifted(rank, size) + 1, return_inverse=True)[1]))
-        size *= 2
+    begin, whole = np.cumsum(lengths) - lengths, b"".join(pieces)
+    text = np.frombuffer(whole, np.uint8)
+    left = np.repeat(begin + lengths, lengths) - np.arange(len(text))
     starts = np.flatnonzero(left >= least)
-    suffixes = starts[np.argsort(ranks[-1][1][starts], kind="stable")]
-    if len(suffixes) < 2:
-        return
-    # Length shared by neighbours, from the longest equal rank down, within the pieces.
-    a, b = suffixes[:-1].copy(), suffixes[1:].copy()
-    for size, rank in reversed(ranks):
-        equal = (np.maximum(a, b) < n) & (rank[np.minimum(a, n - 1)] == rank[np.minimum(b, n - 1)])
-        a[equal] += size
-        b[equal] += size
-    for _ in range(6):
-        equal = (np.maximum(a, b) < n) & (text[np.minimum(a, n - 1)] == text[np.minimum(b, n - 1)])
-        a[equal] += 1
-        b[equal] += 1
-    shared = np.minimum(a - suffixes[:-1], np.minimum(left[suffixes[:-1]], left[suffixes[1:]]))
+    heads = RunHashes(text).of(starts, starts + least)
+    by_head = np.argsort(heads)
+    starts, heads = starts[by_head], heads[by_head]
+    piece = np.searchsorted(begin, starts, "right") - 1
+    offset = starts - begin[piece]
     # What precedes each suffix; a piece's start differs from everything.
-    piece = np.searchsorted(begin, suffixes, "right") - 1
-    offset = suffixes - begin[piece]
-    preceding = np.where(offset == 0, -1 - np.arange(len(suffixes)), text[suffixes - 1])
-    place = np.empty(len(suffixes), np.int64)
-    place[np.lexsort((offset, order[piece]))] = np.arange(len(suffixes))
-
-    edges = np.flatnonzero(np.concatenate([[True], shared < least, [True]]))
-    low, high = (f.reduceat(preceding, edges[:-1]) for f in (np.minimum, np.maximum))
-    for group in np.flatnonzero((np.diff(edges) > 1) & (low != high)):
-        first, stop = edges[group], edges[group + 1]
-        # Open intervals: start, length, the one preceding byte or None if there are several.
-        stack: list[list] = []
-        for i in range(first, stop):
-            depth = int(shared[i]) if i + 1 < stop else 0
-            start, byte = i, preceding[i]
-            while stack and stack[-1][1] > depth:
-                start, length, own = stack.pop()
-                byte = own if own == byte else None
-                if byte is None:
-                    among = np.arange(start, i + 1)
-                    among = among[np.argsort(place[among])]
-                    yield piece[among], offset[among], length
-            if depth and (not stack or stack[-1][1] < depth):
-                stack.append([start, depth, byte])
-            elif stack and stack[-1][2] != byte:
-                stack[-1][2] = None
+    preceding = np.where(offset == 0, -1 - np.arange(len(starts)), text[starts - 1].astype(np.int64))
+    edges = np.flatnonzero(np.append(True, heads[1:] != heads[:-1])) if len(heads) else np.zeros(0, np.int64)
+    sizes = np.diff(np.append(edges, len(heads)))
+    diverse = (np.minimum.reduceat(preceding, edges) != np.maximum.reduceat(preceding, edges)) if len(edges) else edges
+    kept = np.flatnonzero(np.repeat(diverse & (sizes > 1), sizes))
+    group = np.repeat(np.arange(len(edges)), sizes)[kept]
+    tails = [whole[a:b] for a, b in zip(starts[kept] + least, starts[kept] + left[starts[kept]])]
+    rank = np.array(sorted(range(len(kept)), key=lambda i: (group[i], tails[i])), np.int64)
+    kept, group = kept[rank], group[rank]
+    starts, piece, offset, preceding = starts[kept], piece[kept], offset[kept], preceding[kept]
+
+    # Length shared by neighbours: nothing between groups, else the head and what follows.
+    shared = np.where(np.append(group[1:] == group[:-1], False), least, 0)
+    alive = np.flatnonzero(shared)
+    while len(alive):
+        here, there, depth = starts[alive], starts[alive + 1], shared[alive]
+        alive = alive[np.minimum(left[here], left[there]) > depth]
+        alive = alive[text[starts[alive] + shared[alive]] == text[starts[alive + 1] + shared[alive]]]
+        shared[alive] += 1
+    place = np.empty(len(starts), np.int64)
+    place[np.lexsort((offset, order[piece]))] = np.arange(len(starts))
+
+    ranges = []
+    open_: list[list] = []  # start, length, and the one preceding byte, or None if there are several
+    for i, (depth, byte) in enumerate(zip(shared.tolist(), preceding.tolist())):
+        start = i
+        while open_ and open_[-1][1] > depth:
+            start, length, own = open_.pop()
+            byte = own if own == byte else None
+            if byte is None:
+                ranges.append((start, i + 1, length))
+        if open_ and open_[-1][1] == depth:
+            if open_[-1][2] != byte:
+                open_[-1][2] = None
+        elif depth:
+            open_.append([start, depth, byte])
+    return Repeats(piece, offset, place, ranges)
+
+
+def later_occurrences(repeats: Repeats) -> np.ndarray:
+    """For every suffix the longest maximal repeat that it starts but is not the first to start, else 0."""
+    longest = np.zeros(len(repeats.place), np.int64)
+    for first, stop, length in repeats.ranges:
+        earliest = first + int(repeats.place[first:stop].argmin())
+        own = longest[earliest]
+        np.maximum(longest[first:stop], length, out=longest[first:stop])
+        longest[earliest] = own
+    return longest
+
+
+def _joined(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Spans with those that touch in one document made one."""
+    order = np.lexsort((start, doc))
+    doc, start, stop = doc[order], start[order], stop[order]
+    number = np.cumsum(np.append(False, doc[1:] != doc[:-1]))
+    reach = np.maximum.accumulate(number * (1 << 32) + stop)
+    new = np.flatnonzero(np.append(True, number[1:] * (1 << 32) + start[1:] > reach[:-1]))
+    return doc[new], start[new], np.maximum.reduceat(stop, new)
 
 
 def _compare_blocks(batches):
     """Spans to remove among blocks that share an anchor; rows come sorted by anchor."""
-    anchors, docs, starts, pieces, size = [], [], [], [], 0
+    docs, starts, pieces, size, last = [], [], [], 0, None
 
     def compare():
-        order = np.empty(len(docs), np.int64)
-        order[np.lexsort((starts, docs))] = np.arange(len(docs))
         doc, start = np.array(docs), np.array(starts)
-        found = [(doc[p[1:]], start[p[1:]] + o[1:], np.full(len(p) - 1, n))
-                 for p, o, n in maximal_repeats(pieces, order)]
-        if found:
-            d, s, n = map(np.concatenate, zip(*found))
-            yield _rows("anchor doc start stop", pa.nulls(len(d), pa.int64()), d, s.astype(np.int32),
-                        (s + n).astype(np.int32))
+        order = np.empty(len(docs), np.int64)
+        order[np.lexsort((start, doc))] = np.arange(len(docs))
+        found = maximal_repeats(pieces, order)
+        length = later_occurrences(found)
+        at = np.flatnonzero(length)
+        if len(at):
+            begin = start[found.piece[at]] + found.offset[at]
+            d, a, b = _joined(doc[found.piece[at]], begin, begin + length[at])
+            yield _rows("anchor doc start stop", pa.nulls(len(d), pa.int64()), d, a.astype(np.int32),
+                        b.astype(np.int32))
 
     for batch in batches:
         for anchor, doc, start, piece in zip(*(c.to_pylist() for c in batch.columns)):
-            if size > _ARRAY and anchor != anchors[-1]:
+            if size > _ARRAY and anchor != last:
                 yield from compare()
-                anchors, docs, starts, pieces, size = [], [], [], [], 0
-            anchors.append(anchor)
+                docs, starts, pieces, size = [], [], [], 0
+            last = anchor
             docs.append(doc)
             starts.append(start)
             pieces.append(piece)
