@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from datetime import datetime
 
 from lakerefine.session import build_session
 
@@ -39,16 +40,19 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("name")
     p.add_argument("root")
     p.add_argument("out")
+    for job in ("curate", "publish", "validate", "report"):
+        sub.choices[job].add_argument("--as-of", type=datetime.fromisoformat, help="run time (ISO, UTC unless it has a zone)")
     args = parser.parse_args(argv)
+    timed = {"as_of": args.as_of} if getattr(args, "as_of", None) else {}
 
     spark = build_session(f"lakerefine-{args.job}")
     if args.job == "curate":
         from lakerefine.plans.curation import curate_orders
-        curate_orders(spark, args.root).write.mode("overwrite").parquet(args.out)
+        curate_orders(spark, args.root, **timed).write.mode("overwrite").parquet(args.out)
     elif args.job == "publish":
         from lakerefine.plans.publish import Layout, publish_days
         for o in publish_days(spark, args.raw, Layout(args.base), args.days,
-                              args.score_threshold, args.suite_threshold):
+                              args.score_threshold, args.suite_threshold, **timed):
             print(o)
     elif args.job == "backfill":
         from lakerefine.plans.publish import Layout, backfill
@@ -57,10 +61,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "validate":
         from lakerefine.plans.quality import validate
         from lakerefine.sources.curated import scan_curated
-        validate(scan_curated(spark, args.curated_root).drop("processing_date"), args.reports)
+        validate(scan_curated(spark, args.curated_root).drop("processing_date"), args.reports, **timed)
     elif args.job == "report":
         from lakerefine.plans import telemetry
-        getattr(telemetry, args.name)(spark, args.root).coalesce(1).write.mode("overwrite").json(args.out)
+        getattr(telemetry, args.name)(spark, args.root, **timed).write.mode("overwrite").json(args.out)
     spark.stop()
     return 0
 

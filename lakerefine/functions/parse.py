@@ -10,10 +10,10 @@ from lakerefine.functions.timeseries import utc_date
 from lakerefine.schemas import AMOUNT_TYPE
 
 # Exactly yyyy-MM-dd with ASCII digits.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Optional sign, digits, optional fraction.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def parse_date(c: Column | str, dtype: T.DataType | None = None) -> Column:

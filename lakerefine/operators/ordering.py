@@ -26,12 +26,14 @@ def _as_columns(cols) -> list[Column]:
 
 
 def number_rows(df: DataFrame, order_by, out: str = "row_number",
-                group_by: list[str] | tuple = ()) -> DataFrame:
+                group_by: list[str] | tuple = (), few_groups: bool = False) -> DataFrame:
     """Add a gap-free 1-based ``out`` column following ``order_by`` (within ``group_by``).
 
     Ties are numbered in an arbitrary but fixed order, so give a total order
     when the numbers must be reproducible. Hot groups are no problem: the range
-    partitioner splits any key range across as many tasks as it needs.
+    partitioner splits any key range across as many tasks as it needs. With
+    ``few_groups`` (landing days, say) the offsets are broadcast, so the rows are
+    not shuffled again.
     """
     checkpoint_root(df.sparkSession)
     groups = list(group_by)
@@ -55,7 +57,7 @@ def number_rows(df: DataFrame, order_by, out: str = "row_number",
     if groups:
         # AQE broadcasts the offsets once their measured size is small. Group
         # keys match null-safely, so a null group is numbered like any other.
-        joined = join_null_safe(tagged, offsets, [_PART, *groups])
+        joined = join_null_safe(tagged, F.broadcast(offsets) if few_groups else offsets, [_PART, *groups])
     else:
         # One row per partition: bounded by the partition count.
         joined = tagged.join(F.broadcast(offsets), _PART)

@@ -11,13 +11,16 @@ def bounded_sample(df: DataFrame, cap: int = 10_000, fraction: float = 0.1,
     """All rows when there are at most ``cap``; else a seeded Bernoulli
     ``fraction`` sample trimmed to ``cap`` rows.
 
-    The size test counts at most ``cap + 1`` rows. The trim keeps the ``cap``
-    sampled rows with the smallest seeded hash, a bounded top-k per task, so
-    the same seed and input give the same rows.
+    The size test counts at most ``cap + 1`` rows. Every row is decided by a seeded
+    hash of its values and of its number among its exact copies, so the same seed
+    and rows give the same sample however the input is split into files and tasks.
+    The trim keeps the ``cap`` rows with the smallest hash, a bounded top-k per task.
     """
     if df.limit(cap + 1).count() <= cap:
         return df
     cols = [F.col(c) for c in df.columns]
-    sampled = df.sample(withReplacement=False, fraction=fraction, seed=seed)
-    return (sampled.withColumn("_lr_h", F.xxhash64(F.lit(seed), *cols))
-            .orderBy("_lr_h", *cols).limit(cap).drop("_lr_h"))
+    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).cast("int").alias("_lr_n"))
+    numbered = copies.withColumn("_lr_k", F.explode(F.sequence(F.lit(1), "_lr_n")))
+    hashed = numbered.withColumn("_lr_h", F.xxhash64(F.lit(seed), "_lr_k", *cols))
+    return (hashed.where(F.pmod("_lr_h", F.lit(1_000_000)) < int(fraction * 1_000_000))
+            .orderBy("_lr_h", *cols).limit(cap).select(*df.columns))

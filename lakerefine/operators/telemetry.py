@@ -34,6 +34,7 @@ HOST_COUNTERS = ["% Processor Time", "Available MBytes", "Disk Read Bytes/sec",
 DASHBOARD_METRICS = ["PipelineRunsEnded", "ActivityRunsEnded", "UsedCapacity", "jobRunsTotal"]
 
 ERROR_TYPE_PATTERN = r"([A-Za-z]+Error)"
+REPORTED_NUMBER = r"\A\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
@@ -45,8 +46,7 @@ def contains_ci(c: Column | str, text: str) -> Column:
 def rate_2dp(part: Column, total: Column) -> Column:
     """100 * part / total rounded half up to 2 places, exactly (integer arithmetic)."""
     p, t = part.cast("long"), total.cast("long")
-    hundredths = F.floor(F.try_divide((p * 20000 + t).cast("decimal(38,0)"),
-                                      (t * 2).cast("decimal(38,0)")))
+    hundredths = F.when(t > 0, F.call_function("div", p * 20000 + t, t * 2))
     return (hundredths.cast("double") / 100.0)
 
 
@@ -191,7 +191,7 @@ def failure_feed(acts: DataFrame, as_of, lookback=LAST_DAY) -> DataFrame:
 def _reported(notebooks: DataFrame, name_part: str, field: str) -> DataFrame:
     raw = json_field("output", field)
     return (notebooks.where(contains_ci("notebook_name", name_part) & present(raw))
-            .withColumn(field, raw.try_cast("double")))
+            .withColumn(field, F.when(raw.rlike(REPORTED_NUMBER), raw.try_cast("double"))))
 
 
 def quality_history(notebooks: DataFrame, as_of, lookback=LAST_DAY) -> DataFrame:

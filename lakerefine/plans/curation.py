@@ -76,7 +76,7 @@ def assign_ids(cleansed: DataFrame, batch_by=()) -> DataFrame:
 
     With ``batch_by`` numbering restarts at 1 in every batch.
     """
-    numbered = number_rows(cleansed, customer_id_order(), out="_lr_n", group_by=list(batch_by))
+    numbered = number_rows(cleansed, customer_id_order(), out="_lr_n", group_by=list(batch_by), few_groups=True)
     return numbered.withColumn("customer_id", customer_id(F.col("_lr_n"))).drop("_lr_n")
 
 
@@ -109,17 +109,19 @@ def curate(raw: DataFrame, as_of=DEFAULT_AS_OF, mask_formatted: bool = False) ->
     return CurationResult(curated, score, int(row["total_records"]))
 
 
-def run_time_of(day_col) -> Column:
-    """02:00 UTC on the day after ``day_col`` (the default run time of a landing day)."""
+def run_time_of(day_col, as_of=None) -> Column:
+    """``as_of``, or else 02:00 UTC on the day after ``day_col``, a landing day's default run time."""
+    if as_of is not None:
+        return F.lit(as_utc(as_of))
     day = F.col(day_col) if isinstance(day_col, str) else day_col
     return F.timestamp_seconds((F.unix_date(day) + 1).cast("long") * 86400 + 7200)
 
 
-def curate_by_day(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def curate_by_day(raw: DataFrame, as_of=None) -> tuple[DataFrame, DataFrame]:
     """Curate every landing day of ``raw`` as its own daily run, in one pass.
 
     Returns ``(curated, scores)``: the curated rows with ``processing_date``
-    (the landing day) and the run time of their day, and one row per day with
+    (the landing day) and the run time, ``as_of`` or else their day's own, and one row per day with
     ``processing_date, records, score``. Numbering restarts each day and each
     day is scored on its own; the work is one set of distributed stages for
     all days instead of one job chain per day.
@@ -133,10 +135,10 @@ def curate_by_day(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
                      for i in range(len(SCORED_COLUMNS))), F.lit(0.0)) / len(SCORED_COLUMNS)
     scores = per_day.select(F.col("landing_date").alias("processing_date"), "records",
                             F.greatest(F.lit(0.0), F.lit(100.0) - mean_null).alias("score"))
-    # One row per day: AQE broadcasts it once its measured size is small.
-    stamped = numbered.join(scores.withColumnRenamed("processing_date", "landing_date"),
+    # One row per day, so the curated rows need no shuffle for it.
+    stamped = numbered.join(F.broadcast(scores.withColumnRenamed("processing_date", "landing_date")),
                             "landing_date")
-    audited = stamp_audit(stamped, F.col("score"), run_time_of("landing_date"))
+    audited = stamp_audit(stamped, F.col("score"), run_time_of("landing_date", as_of))
     curated = project_curated(audited.withColumn("processing_date", F.col("landing_date")),
                               keep=["processing_date"])
     return curated, scores

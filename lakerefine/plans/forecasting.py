@@ -12,31 +12,32 @@ from lakerefine.session import table_path
 def forecast_next_month(costs: DataFrame) -> DataFrame:
     """Per resource group (case-folded): next month's spend from daily totals.
 
-    Exact repeated lines are counted once. Daily totals are fitted with an
-    ordinary least-squares line over the day number (``regr_slope`` /
-    ``regr_intercept``, both single-pass aggregates); the trend forecast sums
-    that line over the days of the next month, floored at zero. The run-rate
-    forecast is the mean daily spend times the days of the next month.
+    The history runs from the first to the last day of the whole table, for every
+    group; days without cost lines count as zero, and repeated lines count as in
+    the other cost reports. The trend forecast sums an ordinary least-squares
+    line over the days of the next month, floored at zero. The run-rate forecast
+    is the mean daily spend times the days of that month.
     """
-    lines = costs.dropDuplicates()
-    daily = (lines.groupBy(F.lower("resource_group").alias("resource_group"),
-                           utc_date("ts").alias("day"))
-             .agg(F.sum("cost").cast("double").alias("spend"))
-             .withColumn("t", F.unix_date("day").cast("double")))
-    fit = daily.groupBy("resource_group").agg(
-        F.count(F.lit(1)).alias("history_days"),
-        F.max("day").alias("last_day"),
-        F.avg("spend").alias("mean_daily"),
-        F.regr_slope("spend", "t").alias("slope"),
-        F.regr_intercept("spend", "t").alias("intercept"))
+    day = F.unix_date(utc_date("ts"))
+    span = costs.agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    spend = F.col("cost").cast("double")
+    sums = costs.groupBy(F.lower("resource_group").alias("resource_group")).agg(
+        F.sum(spend).alias("total"), F.sum(spend * day).alias("moment"))
+    # With a value for every day, the line's other sums depend on the days alone.
+    n = (F.col("last") - F.col("first") + 1).cast("double")
+    middle = (F.col("first") + F.col("last")) / 2.0
+    fit = sums.crossJoin(F.broadcast(span)).select(
+        "resource_group", n.cast("long").alias("history_days"),
+        F.date_from_unix_date("last").alias("last_day"), (F.col("total") / n).alias("mean_daily"),
+        F.when(n > 1, (F.col("moment") - middle * F.col("total")) / (n * (n * n - 1) / 12.0))
+        .otherwise(0.0).alias("slope"), middle.alias("middle"))
     start = F.add_months(F.trunc("last_day", "month"), 1)
     end = F.add_months(start, 1)
     days = F.datediff(end, start)
     t0 = F.unix_date(start).cast("double")
-    # Sum of intercept + slope * t over t = t0 .. t0 + days - 1.
-    line_sum = (F.col("intercept") * days
-                + F.col("slope") * (days * t0 + days * (days - 1) / 2.0))
-    trend = F.greatest(F.lit(0.0), F.coalesce(line_sum, F.col("mean_daily") * days))
+    # The line at the middle of next month, times its days.
+    line = F.col("mean_daily") + F.col("slope") * (t0 + (days - 1) / 2.0 - F.col("middle"))
+    trend = F.greatest(F.lit(0.0), line * days)
     return fit.select(
         "resource_group", "history_days",
         start.alias("forecast_month"),

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakerefine.functions.timeseries import as_date
+from lakerefine.functions.timeseries import as_date, as_utc
 from lakerefine.operators import expect as ex
 from lakerefine.operators.profile import categorical_profile, numeric_profile
 from lakerefine.plans.curation import SCORE_THRESHOLD, curate_by_day, run_time_of
@@ -55,9 +55,6 @@ class Layout:
     @property
     def journal(self): return self.path("journal")
 
-    @property
-    def scratch(self): return self.path("scratch")
-
 
 @dataclass
 class RunOutcome:
@@ -77,12 +74,14 @@ def init_serving_store(serving: DataFrame, layout: Layout) -> None:
      .write.mode("overwrite").partitionBy("processing_date").parquet(layout.serving))
 
 
-def _stamp_of_run(day_col: str = "processing_date") -> Column:
-    """Folder stamp of a day's default run time (02:00 UTC the next day)."""
+def _stamp_of_run(as_of=None, day_col: str = "processing_date") -> Column:
+    """Folder stamp of a run: ``as_of``, or else the day's default run time (02:00 UTC the next day)."""
+    if as_of is not None:
+        return F.lit(as_utc(as_of).strftime("%Y%m%dT%H%M%SZ"))
     return F.concat(F.date_format(F.date_add(F.col(day_col), 1), "yyyyMMdd"), F.lit("T020000Z"))
 
 
-def _summaries(staged: DataFrame, scores: DataFrame) -> DataFrame:
+def _summaries(staged: DataFrame, scores: DataFrame, as_of=None) -> DataFrame:
     """Run summary rows, one per landing day, from one aggregate over the staged rows."""
     cols = RAW_COLUMNS
     agg = staged.groupBy(F.col("landing_date").alias("processing_date")).agg(
@@ -104,18 +103,18 @@ def _summaries(staged: DataFrame, scores: DataFrame) -> DataFrame:
         (final - initial).alias("quality_improvement"),
         (F.col("initial_records") - F.col("_d")).alias("duplicates_removed"),
         F.lit(True).alias("pii_masked"),
-        run_time_of("processing_date").alias("processing_timestamp"))
+        run_time_of("processing_date", as_of).alias("processing_timestamp"))
 
 
 def publish_days(spark: SparkSession, raw_path: str, layout: Layout, days,
                  score_threshold: float = SCORE_THRESHOLD,
                  suite_threshold: float = SUITE_THRESHOLD,
-                 parallel_writes: int = 8) -> list[RunOutcome]:
+                 parallel_writes: int = 8, as_of=None) -> list[RunOutcome]:
     """Run the daily publish for several landing days in one pass.
 
     Each day is its own run with its own numbering, score, gates and
-    reports, exactly as if published alone at its default run time (02:00
-    UTC the next day); days never affect each other because a day's rows
+    reports, exactly as if published alone at ``as_of``, or else at its default
+    run time (02:00 UTC the next day); days never affect each other because a day's rows
     only ever land in its own processing-date partition. The heavy steps
     (staging copy, curation, validation, profiles, upsert) run once for all
     days; only the replacement of each day's curated folder is per day.
@@ -126,7 +125,7 @@ def publish_days(spark: SparkSession, raw_path: str, layout: Layout, days,
     raw = read_landing_days(spark, raw_path, days)
     copy_days_to_staging(raw, layout.staging)
     staged = read_staged_days(spark, layout.staging, days)
-    curated, scores = curate_by_day(staged)
+    curated, scores = curate_by_day(staged, as_of)
     batch = scratch_path(spark, "curated-batch")
     curated.hint("rebalance", "processing_date").write.partitionBy("processing_date").parquet(batch)
     by_day = {r["processing_date"]: r for r in scores.collect()}
@@ -155,14 +154,14 @@ def publish_days(spark: SparkSession, raw_path: str, layout: Layout, days,
 
     staged_passing = staged.where(F.col("landing_date").isin(passing))
     results = ex.run_suite(written, group_by=["processing_date"]).cache()
-    report = ex.quality_report(results, len(CURATED_COLUMNS), run_time_of("processing_date"),
+    report = ex.quality_report(results, len(CURATED_COLUMNS), run_time_of("processing_date", as_of),
                                suite_threshold, group_by=["processing_date"])
     reports = [
-        (_summaries(staged_passing, scores), "run_summary", F.col("processing_date").cast("string")),
-        (report, "quality_report", _stamp_of_run()),
-        (numeric_profile(written, group_by=["processing_date"]), "numeric_profile", _stamp_of_run()),
+        (_summaries(staged_passing, scores, as_of), "run_summary", F.col("processing_date").cast("string")),
+        (report, "quality_report", _stamp_of_run(as_of)),
+        (numeric_profile(written, group_by=["processing_date"]), "numeric_profile", _stamp_of_run(as_of)),
         (categorical_profile(written, group_by=["processing_date"]), "categorical_profile",
-         _stamp_of_run()),
+         _stamp_of_run(as_of)),
     ]
     # The four report kinds are independent jobs; they are saved side by side,
     # all before any load happens.
@@ -189,9 +188,9 @@ def publish_days(spark: SparkSession, raw_path: str, layout: Layout, days,
 
 def publish_day(spark: SparkSession, raw_path: str, layout: Layout, day,
                 score_threshold: float = SCORE_THRESHOLD,
-                suite_threshold: float = SUITE_THRESHOLD) -> RunOutcome:
+                suite_threshold: float = SUITE_THRESHOLD, as_of=None) -> RunOutcome:
     """Run the daily publish for landing day ``day``; see the module docstring."""
-    return publish_days(spark, raw_path, layout, [day], score_threshold, suite_threshold)[0]
+    return publish_days(spark, raw_path, layout, [day], score_threshold, suite_threshold, as_of=as_of)[0]
 
 
 def _finished_days(spark: SparkSession, layout: Layout) -> set[str]:
@@ -248,10 +247,10 @@ def _fresh_layout(spark: SparkSession, root: str, purpose: str) -> Layout:
 
 def publish_orders(spark: SparkSession, root: str, day=DEFAULT_DAY,
                    score_threshold: float = SCORE_THRESHOLD,
-                   suite_threshold: float = SUITE_THRESHOLD) -> DataFrame:
-    """Serving table after the daily publish of landing day ``day``."""
+                   suite_threshold: float = SUITE_THRESHOLD, as_of=None) -> DataFrame:
+    """Serving table after the daily publish of landing day ``day``, run at ``as_of``."""
     layout = _fresh_layout(spark, root, "publish")
-    publish_day(spark, table_path(root, "raw_orders"), layout, day, score_threshold, suite_threshold)
+    publish_day(spark, table_path(root, "raw_orders"), layout, day, score_threshold, suite_threshold, as_of)
     return read_serving(spark, layout.serving)
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakerefine.functions.parse import cast_amount, parse_date
 from lakerefine.functions.timeseries import as_date
@@ -12,6 +15,7 @@ from lakerefine.schemas import RAW_COLUMNS, RAW_FILE_COLUMNS, RAW_SCHEMA
 
 # ISO-8601 with microseconds and a zone offset (Z for UTC).
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_BAD_LINE = "_bad_line"
 
 
 class MissingColumnError(ValueError):
@@ -60,10 +64,16 @@ def read_day_folder(spark: SparkSession, base: str, day) -> DataFrame:
     """Raw files of one ``{year}/{month}/{day}`` landing folder, read recursively.
 
     Only that folder is listed. ``landing_date`` is set from the folder when
-    the files do not carry it.
+    the files do not carry it. Spark takes one file's columns for all, so each
+    file of the day is asked for its own: one that lacks a declared column is an
+    error and never a column of nulls.
     """
     df = (spark.read.option("recursiveFileLookup", "true")
           .option("pathGlobFilter", "*.parquet").parquet(day_folder(base, day)))
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        for file, columns in pool.map(lambda f: (f, spark.read.parquet(f).columns), df.inputFiles()):
+            if missing := [c for c in RAW_COLUMNS if c not in columns]:
+                raise MissingColumnError(f"{file} lacks declared columns: {missing}")
     if "landing_date" not in df.columns:
         df = df.withColumn("landing_date", F.lit(as_date(day)))
     return enforce_columns(df, RAW_FILE_COLUMNS)
@@ -78,18 +88,22 @@ def conform_schema(df: DataFrame) -> DataFrame:
     })
 
 
-def read_csv(spark: SparkSession, path: str, schema=RAW_SCHEMA) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema=RAW_SCHEMA, multi_line: bool = True) -> DataFrame:
     """Raw orders from CSV files with a header row.
 
     Quoted fields may hold newlines (``multiLine``); a line that cannot be
-    parsed becomes a row of nulls (``PERMISSIVE``); timestamps are ISO text.
+    parsed, or has too few or too many fields, becomes a row of nulls; timestamps
+    are ISO text. A file with ``multi_line`` is read by one task; turn it off for
+    feeds without newlines in fields, and large files are split.
     """
-    return (spark.read.schema(schema)
-            .option("header", "true").option("multiLine", "true")
+    rows = (spark.read.schema(T.StructType([*schema.fields, T.StructField(_BAD_LINE, T.StringType())]))
+            .option("header", "true").option("multiLine", str(multi_line).lower())
+            .option("columnNameOfCorruptRecord", _BAD_LINE)
             .option("escape", '"').option("mode", "PERMISSIVE")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("timestampFormat", ISO_MICROS)
             .csv(path))
+    return rows.select(*[F.when(F.col(_BAD_LINE).isNull(), F.col(c)).alias(c) for c in schema.names])
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -15,6 +15,9 @@ from lakerefine.schemas import SERVING_COLUMNS, SERVING_KEYS, SERVING_SCHEMA
 from lakerefine.session import path_exists, remove_scratch
 
 
+PARTITION = "processing_date"
+
+
 class InvalidSourceKeys(ValueError):
     """The upsert source holds a null or repeated key."""
 
@@ -45,15 +48,28 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: list[str] = SERVING_K
 
 def upsert(target: DataFrame, source: DataFrame, out_path: str,
            keys: list[str] = SERVING_KEYS) -> str:
-    """Validate the source keys, then write the merged table to ``out_path``."""
+    """Validate the source keys, then write the merged table to ``out_path``.
+
+    Only target rows of the source's processing dates can have a match, so all
+    others are copied without a join.
+    """
     check_source_keys(source, keys)
-    merge_rows(target, source, keys).write.mode("errorifexists").parquet(out_path)
+    rows = target
+    if PARTITION in keys:
+        # One load holds a handful of dates.
+        dates = [r[0] for r in source.select(PARTITION).distinct().collect()]
+        touched = F.coalesce(F.col(PARTITION).isin(dates), F.lit(False))
+        rows = target.where(touched)
+    merged = merge_rows(rows, source, keys)
+    if PARTITION in keys:
+        merged = merged.unionByName(target.where(~touched))
+    merged.write.mode("errorifexists").parquet(out_path)
     return out_path
 
 
 def upsert_partitions(spark: SparkSession, table: str, source: DataFrame, staging: str,
                       keys: list[str] = SERVING_KEYS,
-                      partition: str = "processing_date") -> None:
+                      partition: str = PARTITION) -> None:
     """Upsert into a table stored partitioned by ``partition``.
 
     Only partitions named by the source are rewritten: their merged rows are
@@ -92,7 +108,8 @@ def load_jdbc(df: DataFrame, url: str, table: str, keys: list[str] = SERVING_KEY
 
     Rows already present under the same key are not added again: the load
     anti-joins the batch against the keys in the table, then appends in
-    batches of ``batch_size`` from ``partitions`` parallel writers.
+    batches of ``batch_size`` from ``partitions`` parallel writers. A batch with
+    null or repeated keys is rejected before any connection is opened.
     """
     spark = df.sparkSession
     props = dict(properties or {})
@@ -101,7 +118,8 @@ def load_jdbc(df: DataFrame, url: str, table: str, keys: list[str] = SERVING_KEY
              "address_normalized VARCHAR(4000), order_date DATE, order_amount_usd DECIMAL(10,2), "
              "product_category_standardized VARCHAR(256), processing_timestamp TIMESTAMP, "
              "data_quality_score DOUBLE, pii_masked BOOLEAN")
-    batch = df.select(*SERVING_COLUMNS).dropDuplicates(keys)
+    check_source_keys(df, keys)
+    batch = df.select(*SERVING_COLUMNS)
     if _jdbc_table_exists(spark, url, table, props):
         existing = spark.read.jdbc(url, table, properties=props).select(*keys)
         batch = batch.join(existing, keys, "left_anti")
@@ -112,9 +130,14 @@ def load_jdbc(df: DataFrame, url: str, table: str, keys: list[str] = SERVING_KEY
 
 
 def _jdbc_table_exists(spark: SparkSession, url: str, table: str, props: dict[str, str]) -> bool:
-    """Whether ``table`` can be read (resolving its schema runs one metadata query)."""
+    """Whether ``table`` can be read (resolving its schema runs one metadata query).
+
+    A query without a table comes first, so that an unreachable database or a
+    refused login raises instead of looking like an absent table.
+    """
     from pyspark.errors import PySparkException
     from py4j.protocol import Py4JJavaError
+    spark.read.format("jdbc").options(**props, url=url, query="SELECT 1 AS one").load().first()
     try:
         spark.read.jdbc(url, table, properties=props).schema
         return True

@@ -90,7 +90,8 @@ def start_curate_orders(raw: DataFrame, landed: str, curated_root: str, checkpoi
     """Keep the curated table current as raw files land, instead of once a day.
 
     Each micro-batch is first kept as it arrived under ``landed/epoch=N``
-    (replaced if the batch is replayed). Every landing day the batch touches
+    (replaced if the batch is replayed), in a folder per landing day, so later
+    batches read only the days they touch. Every landing day the batch touches
     is then curated again from all of its landed rows, exactly as the daily
     run would (numbering and score per day, run time 02:00 UTC the next day),
     and its curated folder is replaced. When a day's last file has landed its
@@ -103,7 +104,7 @@ def start_curate_orders(raw: DataFrame, landed: str, curated_root: str, checkpoi
 
     def curate_batch(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{landed.rstrip('/')}/epoch={epoch}")
+        batch.write.mode("overwrite").partitionBy("landing_date").parquet(f"{landed.rstrip('/')}/epoch={epoch}")
         days = [r[0] for r in batch.select("landing_date").distinct().collect()
                 if r[0] is not None]
         if not days:

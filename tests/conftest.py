@@ -6,6 +6,8 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
+os.environ["PYTHONPATH"] = sys.path[0]  # for the Python workers
+
 from lakerefine.session import build_session  # imported after the path is set
 
 
