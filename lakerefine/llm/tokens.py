@@ -63,8 +63,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, id_col: str =
     def encode(batches):
         encoder, part, place = Encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                some = batch.slice(start, 1000)
+            for start in range(0, batch.num_rows, 250):
+                some = batch.slice(start, 250)
                 ids = encoder.encode(some.column(1).to_pylist())
                 sizes = np.array([len(x) // 4 for x in ids], np.int64)
                 ends = np.concatenate([[0], np.cumsum(sizes)])
