@@ -23,29 +23,55 @@ from tokenizers import Tokenizer
 END_ID = 1
 _END = np.array([END_ID], "<i4").tobytes()
 _MEMO = 300_000  # pieces
+_ENDING = "!#$%&*,.:;?"
 
 
 class Encoder:
     """Encodes texts through a memo of their pieces between blanks.
 
-    For tokenizers that drop white space and never join across it, a text's ids
-    are those of its pieces, so each distinct piece is encoded once, and new ones
-    in one call for a whole batch of texts.
+    For tokenizers that drop white space, never join across it, and part a word
+    from punctuation after it. A text's ids are then those of its pieces, and
+    each distinct word is encoded once. New words go to the tokenizer as one long
+    text, with a special token between them by which the ids are cut apart again.
     """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._mark_id, mark = max(self._tokenizer.get_added_tokens_decoder().items())
+        self._mark = mark.content
         self._known: dict[str, bytes] = {}
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        found = self._tokenizer.encode_batch_fast([self._mark.join(words)], add_special_tokens=False)[0]
+        ids = np.array(found.ids, "<i4")
+        marks = np.flatnonzero(ids == self._mark_id)
+        if len(marks) != len(words) - 1:  # a text holds the mark itself
+            return [np.array(found.ids, "<i4").tobytes()
+                    for found in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        data = ids.tobytes()
+        starts, stops = [0, *(4 * marks + 4).tolist()], [*(4 * marks).tolist(), len(data)]
+        return [data[a:b] for a, b in zip(starts, stops)]
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Add pieces to the memo, each as a word and the punctuation that ends it."""
+        words = [piece.rstrip(_ENDING) for piece in pieces]
+        # Other letters may turn into marks that join the punctuation.
+        words = [word if (last := word[-1:]).isascii() and last.isalnum() else piece
+                 for word, piece in zip(words, pieces)]
+        ends = [piece[len(word):] for word, piece in zip(words, pieces)]
+        new = list({*words, *ends}.difference(self._known))
+        if new:
+            self._known.update(zip(new, self._encode_words(new)))
+        self._known.update((piece, self._known[word] + self._known[end])
+                           for piece, word, end in zip(pieces, words, ends) if end)
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each text, the end id last."""
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self._known) > _MEMO:
             self._known.clear()
-        new = list({piece for pieces in split for piece in pieces}.difference(self._known))
-        for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[piece] = np.array(found.ids, "<i4").tobytes()
+        self._learn(list(set().union(*split).difference(self._known)))
         return [b"".join(map(self._known.__getitem__, pieces)) + _END for pieces in split]
 
 
