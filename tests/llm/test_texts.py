@@ -123,6 +123,19 @@ def test_mix_meets_targets_and_repeats(docs):
     assert whole.agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == sum(r["taken"] for r in mixed)
 
 
+def test_texts_encode_as_the_tokenizer_does():
+    from tokenizers import Tokenizer
+    # Made-up texts: marks inside texts, letters that become marks, punctuation in and after words.
+    texts = ["x <|endoftext|> y<|endoftext|>.", "it's. 'S' don't!! a\u2026. \u0130. 12.5, --", "", " \t a b.", None,
+             "e\u0301. \u226e. \u0958. ok' 's'. <|endoftext|", "a\r\n\x85.x !?", "plain words, plain. words"]
+    with open(jobs.default_tokenizer(), encoding="utf-8") as f:
+        tokenizer_json = f.read()
+    tokenizer, encoder = Tokenizer.from_str(tokenizer_json), tokens.Encoder(tokenizer_json)
+    whole = [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [1], "<i4").tobytes() for t in texts]
+    assert encoder.encode(texts) == whole
+    assert [encoder.encode([t])[0] for t in reversed(texts)] == whole[::-1]
+
+
 def test_token_files_round_trip(spark, docs, rows, workdir):
     from tokenizers import Tokenizer
     tokens.write_tokens(docs, workdir + "/ids", jobs.default_tokenizer())
