@@ -111,9 +111,8 @@ def value_histogram(df: DataFrame, value: str, group_by=()) -> DataFrame:
 
 def _histogram_ranks(df: DataFrame, value: str, group_by) -> DataFrame:
     groups = list(group_by)
-    hist = value_histogram(df, value, groups)
-    ranked = running_total(hist, [value], "_lr_cnt", out="_lr_cum", group_by=groups)
-    sizes = hist.groupBy(*groups).agg(F.sum("_lr_cnt").alias("_lr_size"))
+    ranked = running_total(value_histogram(df, value, groups), [value], "_lr_cnt", out="_lr_cum", group_by=groups)
+    sizes = ranked.groupBy(*groups).agg(F.sum("_lr_cnt").alias("_lr_size"))
     if groups:
         return join_null_safe(ranked, sizes, groups)
     return ranked.crossJoin(F.broadcast(sizes))
