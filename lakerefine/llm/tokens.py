@@ -11,7 +11,9 @@ totals, never a sort of the ids.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +26,32 @@ END_ID = 1
 _END = np.array([END_ID], "<i4").tobytes()
 _MEMO = 300_000  # pieces
 _ENDING = "!#$%&*,.:;?"
+# Byte-level vocabularies write most bytes above 127 as the character of that number, but not these.
+_SHIFTED = {**{byte: byte + 162 for byte in range(128, 161)}, 173: 323}
+
+
+def _vocabulary_form(word: str) -> str | None:
+    """Lower-cased word in the letters of a byte-level vocabulary; None unless it is all plain letters."""
+    lowered = word.lower()
+    if not lowered.isalpha():
+        return None
+    if lowered.isascii():
+        return lowered
+    # Python lower-cases a last sigma in its own way.
+    if "\u03c2" in lowered or not is_normalized("NFC", word):
+        return None
+    return lowered.encode().decode("latin-1").translate(_SHIFTED)
 
 
 class Encoder:
     """Encodes texts through a memo of their pieces between blanks.
 
-    For tokenizers that drop white space, never join across it, and part a word
-    from punctuation after it. A text's ids are then those of its pieces, and
-    each distinct word is encoded once. New words go to the tokenizer as one long
-    text, with a special token between them by which the ids are cut apart again.
+    For byte-level tokenizers that lower-case, drop white space, never join across
+    it, and part a word from punctuation after it. A text's ids are then those of
+    its pieces, and each distinct word is encoded once. New words of letters alone
+    go straight to the tokenizer's model. All others go through the whole tokenizer
+    as one long text, with a special token between them by which the ids are cut
+    apart again.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -40,7 +59,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._mark_id, mark = max(self._tokenizer.get_added_tokens_decoder().items())
         self._mark = mark.content
+        self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
+        self._forms: dict[str, bytes] = {}
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast([self._mark.join(words)], add_special_tokens=False)[0]
@@ -53,25 +74,47 @@ class Encoder:
         starts, stops = [0, *(4 * marks + 4).tolist()], [*(4 * marks).tolist(), len(data)]
         return [data[a:b] for a, b in zip(starts, stops)]
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Add pieces to the memo, each as a word and the punctuation that ends it."""
-        words = [piece.rstrip(_ENDING) for piece in pieces]
-        # Other letters may turn into marks that join the punctuation.
-        words = [word if (last := word[-1:]).isascii() and last.isalnum() else piece
-                 for word, piece in zip(words, pieces)]
-        ends = [piece[len(word):] for word, piece in zip(words, pieces)]
-        new = list({*words, *ends}.difference(self._known))
+    def _learn_word(self, word: str) -> bool:
+        """Have the model alone encode a word of plain letters; False for any other word."""
+        form = _vocabulary_form(word)
+        if form is None:
+            return False
+        ids = self._forms.get(form)
+        if ids is None:
+            found = [token.id for token in self._model.tokenize(form)]
+            ids = self._forms[form] = struct.pack(f"<{len(found)}i", *found)
+        self._known[word] = ids
+        return True
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Add pieces to the memo, those that end in punctuation as a word and its ending."""
+        known, parted, rest = self._known, [], set()
+        for piece in pieces:
+            if self._learn_word(piece):
+                continue
+            word = piece.rstrip(_ENDING)
+            # Other letters may turn into marks that join the punctuation.
+            if len(word) < len(piece) and word[-1:].isascii() and word[-1:].isalnum():
+                end = piece[len(word):]
+                parted.append((piece, word, end))
+                rest.add(end)
+                if word not in known and not self._learn_word(word):
+                    rest.add(word)
+            else:
+                rest.add(piece)
+        new = list(rest.difference(known))
         if new:
-            self._known.update(zip(new, self._encode_words(new)))
-        self._known.update((piece, self._known[word] + self._known[end])
-                           for piece, word, end in zip(pieces, words, ends) if end)
+            known.update(zip(new, self._encode_words(new)))
+        for piece, word, end in parted:
+            known[piece] = known[word] + known[end]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each text, the end id last."""
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self._known) > _MEMO:
             self._known.clear()
-        self._learn(list(set().union(*split).difference(self._known)))
+            self._forms.clear()
+        self._learn(set().union(*split).difference(self._known))
         return [b"".join(map(self._known.__getitem__, pieces)) + _END for pieces in split]
 
 
