@@ -309,7 +309,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     path = scratch_path(spark, "repeats")
     (docs.select("doc", "text")
      .mapInArrow(_list_blocks, "anchor long, block long, doc long, start int, stop int")
-     .repartition("anchor").sortWithinPartitions("anchor", F.asc_nulls_last("block"), "doc", "start")
+     # Rows without a block hash are settled already; dealt by document, they spread a common passage.
+     .repartition("anchor", F.when(F.col("block").isNull(), F.col("doc")))
+     .sortWithinPartitions("anchor", F.asc_nulls_last("block"), "doc", "start")
      .mapInArrow(_settle_blocks, _SPAN).write.parquet(path))
     settled = spark.read.parquet(path)
     unsettled = settled.where("anchor is not null")
