@@ -125,6 +125,30 @@ def error_patterns(runs: DataFrame, as_of, lookback=LAST_WEEK) -> DataFrame:
     return typed.groupBy("day", "error_type").agg(F.count(F.lit(1)).alias("error_count"))
 
 
+def trace_runs(runs: DataFrame, activities: DataFrame) -> DataFrame:
+    """One row per run from all of its log rows: how and when it ended, and which activity failed first.
+
+    Repeated and late rows change nothing. Activity rows are reduced per activity and
+    then per run before they meet the runs.
+    """
+    final = F.col("status").isin("Succeeded", "Failed", "Cancelled")
+    last = F.min(F.when(final, F.struct((-F.unix_micros("ts")).alias("order"), "status")))
+    ended = runs.groupBy("run_id").agg(
+        F.min("pipeline_name").alias("pipeline_name"), F.coalesce(last["status"], F.lit("Unfinished")).alias("outcome"),
+        F.min("ts").alias("started_at"), F.max(F.when(final, F.col("ts"))).alias("ended_at"))
+    failure = F.when(_status("Failed"), F.struct("ts", "activity_name", error_message("error").alias("message")))
+    steps = (activities.groupBy("run_id", "activity_run_id").agg(F.min(failure).alias("failure"))
+             .groupBy("run_id").agg(
+                 F.count("activity_run_id").alias("activities"),
+                 F.count_if(F.col("failure").isNotNull() & F.col("activity_run_id").isNotNull()).alias("failed"),
+                 F.min("failure").alias("failure")))
+    return ended.join(steps, "run_id", "left").select(
+        "run_id", "pipeline_name", "outcome", "started_at", "ended_at",
+        F.coalesce("activities", F.lit(0)).cast("long").alias("activity_count"),
+        F.coalesce("failed", F.lit(0)).cast("long").alias("failed_activity_count"),
+        F.col("failure.activity_name").alias("failed_activity"), F.col("failure.message").alias("error_message"))
+
+
 # ---------------------------------------------------------------- activity runs
 
 

@@ -1,8 +1,8 @@
-"""Next-month spend projection per resource group from daily cost history."""
+"""Daily cost history per resource group: next month's spend, and days that cost more than expected."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakerefine.functions.timeseries import utc_date
@@ -47,3 +47,31 @@ def forecast_next_month(costs: DataFrame) -> DataFrame:
 
 def forecast_monthly_cost(spark: SparkSession, root: str) -> DataFrame:
     return forecast_next_month(spark.read.parquet(table_path(root, "cost_records")))
+
+
+def unexpected_costs(costs: DataFrame, days: int = 28, deviations: float = 3.0) -> DataFrame:
+    """Days on which a resource group (case-folded) costs far more than on the ``days`` before.
+
+    The limit is the mean of those days plus ``deviations`` sample standard
+    deviations; a day is reported from a cent above it. Days without lines cost 0,
+    and days with a shorter history are not judged.
+    """
+    lines = costs.select(F.lower("resource_group").alias("resource_group"), utc_date("ts").alias("usage_date"), "cost")
+    daily = lines.groupBy("resource_group", "usage_date").agg(F.sum("cost").cast("decimal(22,2)").alias("cost"))
+    span = lines.agg(F.min("usage_date").alias("first"), F.max("usage_date").alias("last"))
+    calendar = (lines.select("resource_group").distinct().crossJoin(F.broadcast(span))
+                .select("resource_group", F.explode(F.sequence("first", "last")).alias("usage_date"),
+                        F.lit(0).cast("decimal(22,2)").alias("cost")))
+    filled = (daily.unionByName(calendar).groupBy("resource_group", "usage_date")
+              .agg(F.sum("cost").cast("decimal(22,2)").alias("daily_cost")))
+    history = Window.partitionBy("resource_group").orderBy("usage_date").rowsBetween(-days, -1)
+    spent = F.col("daily_cost").cast("double")
+    return (filled.select("*", F.count(F.lit(1)).over(history).alias("known"), F.avg(spent).over(history).alias("expected_cost"),
+                          F.stddev_samp(spent).over(history).alias("spread"))
+            .withColumn("limit_cost", F.col("expected_cost") + deviations * F.col("spread"))
+            .where((F.col("known") == days) & (spent >= F.col("limit_cost") + 0.01))
+            .select("resource_group", "usage_date", "daily_cost", "expected_cost", "limit_cost"))
+
+
+def alert_unexpected_cost(spark: SparkSession, root: str) -> DataFrame:
+    return unexpected_costs(spark.read.parquet(table_path(root, "cost_records")))

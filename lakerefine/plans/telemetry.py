@@ -34,6 +34,10 @@ def failed_runs(spark, root, as_of=DEFAULT_AS_OF):
     return tm.failed_runs(_t(spark, root, "pipeline_runs"), as_of)
 
 
+def trace_runs(spark, root):
+    return tm.trace_runs(_t(spark, root, "pipeline_runs"), _t(spark, root, "activity_runs"))
+
+
 def activity_summary(spark, root, as_of=DEFAULT_AS_OF):
     return tm.activity_summary(_t(spark, root, "activity_runs"), as_of)
 

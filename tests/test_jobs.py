@@ -1,6 +1,9 @@
 """End-to-end jobs on the small tables: curation, publish, backfill, linking, sampling."""
 
+import datetime as dt
+import hashlib
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from lakerefine.operators.sample import bounded_sample
 from lakerefine.plans import curation, linking, publish
 from lakerefine.plans.quality import curated_view
 from lakerefine.operators import expect as ex
+from lakerefine.schemas import RAW_SCHEMA
 from lakerefine.session import table_path
 from lakerefine.sources.serving import read_serving
 
@@ -125,6 +129,32 @@ def test_resolve_customers_on_small_tables(spark, small_dir):
     assert got == expected
 
 
+def test_customer_master_takes_the_newest_contacts_of_all_orders(spark):
+    # Names, addresses and phones are made up for this test.
+    def row(id_, name, email, phone, address, date, amount, day):
+        return (id_, name, email, phone, address, date, amount, "Toys", dt.datetime(2024, 1, day, 9), dt.date(2024, 1, day))
+
+    rows = [row("a", "ann lee", "Ann@x.com", "5551234567", "1 Main Street", "2024-01-01", "10.00", 2),
+            row("a", "ann lee", "Ann@x.com", "5551234567", "1 Main Street", "2024-01-01", "12.50", 3),
+            row("b", "A", " ann@X.com", None, "", "bad", "7", 5),
+            row("c", "Bo Kim", None, None, None, "2024-01-04", "-1", 4)]
+    raw = spark.createDataFrame(rows + rows[:1], RAW_SCHEMA)
+    clusters = spark.createDataFrame([("a", "a"), ("b", "a"), ("c", "c")], "id string, cluster_id string")
+    got = {r["cluster_id"]: tuple(r)[1:] for r in linking.customer_master(raw, clusters).collect()}
+    pseudonym = f"user_{hashlib.sha256(b'ann@x.com').hexdigest()[:8]}@masked.com"
+    first, fourth = dt.date(2024, 1, 1), dt.date(2024, 1, 4)
+    assert got == {
+        "a": ("ANN LEE", pseudonym, "555***4567", "1 MAIN ST", 2, first, first, Decimal("12.50")),
+        "c": ("BO KIM", None, None, None, 1, fourth, fourth, Decimal("0.00"))}
+
+
+def test_customer_master_counts_every_order_once(spark, small_dir):
+    out = linking.build_customer_master(spark, small_dir).agg(F.sum("order_count"), F.count("*")).first()
+    raw = curation.raw_orders(spark, small_dir)
+    clusters = linking.resolve_customers(spark, small_dir).select("cluster_id").distinct().count()
+    assert tuple(out) == (raw.select("id").distinct().count(), clusters)
+
+
 def test_bounded_sample(spark, small_dir):
     raw = curation.raw_orders(spark, small_dir)
     n = raw.count()
