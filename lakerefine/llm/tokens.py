@@ -43,79 +43,51 @@ def _vocabulary_form(word: str) -> str | None:
     return lowered.encode().decode("latin-1").translate(_SHIFTED)
 
 
+class _PieceIds(dict):
+    """Ids of pieces of text as bytes, found when a piece is first looked up."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+
+    def __missing__(self, piece: str) -> bytes:
+        form = _vocabulary_form(piece)
+        if form is None:
+            word = piece.rstrip(_ENDING)
+            # Other letters may turn into marks that join the punctuation.
+            if len(word) < len(piece) and word[-1:].isascii() and word[-1:].isalnum():
+                found = self[word] + self[piece[len(word):]]
+            else:
+                ids = self._tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids
+                found = struct.pack(f"<{len(ids)}i", *ids)
+        elif form != piece and form.isascii():
+            found = self[form]
+        else:
+            ids = [token.id for token in self._model.tokenize(form)]
+            found = struct.pack(f"<{len(ids)}i", *ids)
+        self[piece] = found
+        return found
+
+
 class Encoder:
     """Encodes texts through a memo of their pieces between blanks.
 
     For byte-level tokenizers that lower-case, drop white space, never join across
     it, and part a word from punctuation after it. A text's ids are then those of
-    its pieces, and each distinct word is encoded once. New words of letters alone
-    go straight to the tokenizer's model. All others go through the whole tokenizer
-    as one long text, with a special token between them by which the ids are cut
-    apart again.
+    its pieces, and each distinct word is encoded once: words of letters alone by
+    the tokenizer's model, all others by the whole tokenizer.
     """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._mark_id, mark = max(self._tokenizer.get_added_tokens_decoder().items())
-        self._mark = mark.content
-        self._model = self._tokenizer.model
-        self._known: dict[str, bytes] = {}
-        self._forms: dict[str, bytes] = {}
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast([self._mark.join(words)], add_special_tokens=False)[0]
-        ids = np.array(found.ids, "<i4")
-        marks = np.flatnonzero(ids == self._mark_id)
-        if len(marks) != len(words) - 1:  # a text holds the mark itself
-            return [np.array(found.ids, "<i4").tobytes()
-                    for found in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        data = ids.tobytes()
-        starts, stops = [0, *(4 * marks + 4).tolist()], [*(4 * marks).tolist(), len(data)]
-        return [data[a:b] for a, b in zip(starts, stops)]
-
-    def _learn_word(self, word: str) -> bool:
-        """Have the model alone encode a word of plain letters; False for any other word."""
-        form = _vocabulary_form(word)
-        if form is None:
-            return False
-        ids = self._forms.get(form)
-        if ids is None:
-            found = [token.id for token in self._model.tokenize(form)]
-            ids = self._forms[form] = struct.pack(f"<{len(found)}i", *found)
-        self._known[word] = ids
-        return True
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Add pieces to the memo, those that end in punctuation as a word and its ending."""
-        known, parted, rest = self._known, [], set()
-        for piece in pieces:
-            if self._learn_word(piece):
-                continue
-            word = piece.rstrip(_ENDING)
-            # Other letters may turn into marks that join the punctuation.
-            if len(word) < len(piece) and word[-1:].isascii() and word[-1:].isalnum():
-                end = piece[len(word):]
-                parted.append((piece, word, end))
-                rest.add(end)
-                if word not in known and not self._learn_word(word):
-                    rest.add(word)
-            else:
-                rest.add(piece)
-        new = list(rest.difference(known))
-        if new:
-            known.update(zip(new, self._encode_words(new)))
-        for piece, word, end in parted:
-            known[piece] = known[word] + known[end]
+        self._known = _PieceIds(Tokenizer.from_str(tokenizer_json))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each text, the end id last."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self._known) > _MEMO:
             self._known.clear()
-            self._forms.clear()
-        self._learn(set().union(*split).difference(self._known))
-        return [b"".join(map(self._known.__getitem__, pieces)) + _END for pieces in split]
+        return [b"".join(map(self._known.__getitem__, (text or "").replace("\n", " ").split(" "))) + _END
+                for text in texts]
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, id_col: str = "doc_id",
