@@ -291,16 +291,14 @@ def _compare_blocks(batches):
 
 
 def _numbered(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id, doc, text``: ``doc`` orders the documents; it is the id where that is a unique number."""
+    """``id, text, doc``: ``doc`` orders the rows, each with its own; it is the id where that is a unique number."""
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     unclear = rows.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 or id is null")
     if dict(rows.dtypes)["id"] in ("bigint", "int") and unclear.isEmpty():
         return rows.withColumn("doc", F.col("id").cast("long"))
-    rows = rows.withColumn("digest", F.sha2("text", 256))
-    numbers = number_rows(rows.select("id", "digest").distinct(), ["id", "digest"], out="doc")
-    numbers = numbers.select(F.col("id").alias("_id"), F.col("digest").alias("_digest"), "doc")
-    return rows.join(numbers, F.col("id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest"))).select(
-        "id", "text", "doc")
+    # Equal rows are places of their own; their place in the input lets them spread over tasks.
+    rows = rows.withColumn("digest", F.sha2("text", 256)).withColumn("at", F.monotonically_increasing_id())
+    return number_rows(rows, ["id", "digest", "at"], out="doc").select("id", "text", "doc")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -356,7 +354,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     smaller id or further up in the same document; repeats are judged on the
     input. ``spans`` are the removed runs, apart from each other. Null and empty
     texts have no bytes. Among rows with one id the text's digest decides which
-    comes first; rows equal in both are the same document and get the same result.
+    comes first; of rows equal in both, one keeps the text and the others repeat it.
     """
     checkpoint_root(docs.sparkSession)
     numbered = _numbered(docs, id_col, text_col)

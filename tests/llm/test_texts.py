@@ -1,5 +1,6 @@
 """Operators on document texts against plain Python versions. All texts are made up for the tests."""
 
+import hashlib
 import random
 import re
 import zlib
@@ -167,24 +168,36 @@ def test_quality_is_learned_and_odd_labels_are_harmless(spark):
     assert quality.fit_on_labels(docs, labels.limit(0)).score(np.zeros((1, len(quality.FEATURES))))[0] == 0.5
 
 
-@pytest.mark.parametrize("crowd", [10_000, 1])
-def test_only_first_passages_stay(spark, rows, monkeypatch, crowd):
-    monkeypatch.setattr(repeats, "CROWD", crowd)
-    unique = [r for r in {r[0]: r for r in rows if r[0] is not None}.values()]
-    unique += [(1000 + i, f"{i} lead {rows[3][1][i:]} tail {i}", "web", "", 0) for i in range(6)]
-    got = {r["doc_id"]: r for r in repeats.remove_repeats(spark.createDataFrame(unique, DOCS)).collect()}
-    seen = set()
-    for doc_id, text, *_ in sorted(unique, key=lambda r: r[0]):
+def kept_by_hand(rows):
+    seen, kept = set(), []
+    for doc_id, text, *_ in rows:
         data, gone = (text or "").encode(), set()
         for i in range(len(data) - 99):
             gone |= set(range(i, i + 100)) if data[i:i + 100] in seen else set()
             seen.add(data[i:i + 100])
-        assert got[doc_id]["kept"] == bytes(b for i, b in enumerate(data) if i not in gone)
-        assert got[doc_id]["n_bytes"] == len(data)
+        kept.append((doc_id, bytes(b for i, b in enumerate(data) if i not in gone)))
+    return kept
 
 
-def test_repeats_with_odd_ids(docs):
-    assert repeats.remove_repeats(docs).count() == docs.count()
+@pytest.mark.parametrize("crowd", [10_000, 1])
+def test_only_first_passages_stay(spark, rows, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
+    unique = [r for r in {r[0]: r for r in rows if r[0] is not None}.values()]
+    unique += [(1000 + i, f"{i} lead {rows[3][1][i:]} tail {i}", "web", "", 0) for i in range(6)]
+    got = {r["doc_id"]: r for r in repeats.remove_repeats(spark.createDataFrame(unique, DOCS)).collect()}
+    for doc_id, kept in kept_by_hand(sorted(unique, key=lambda r: r[0])):
+        assert got[doc_id]["kept"] == kept
+    assert all(got[r[0]]["n_bytes"] == len((r[1] or "").encode()) for r in unique)
+
+
+def test_equal_rows_leave_one_text(spark, docs, rows):
+    got = repeats.remove_repeats(docs).collect()
+    want = kept_by_hand(sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0,
+                                                    hashlib.sha256((r[1] or "").encode()).hexdigest())))
+    assert sorted((str(r["doc_id"]), r["kept"]) for r in got) == sorted((str(i), kept) for i, kept in want)
+    text = rows[3][1]
+    twice = repeats.remove_repeats(spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string"))
+    assert sorted(bytes(r["kept"]) for r in twice.collect()) == [b"", text.encode()]
 
 
 def test_maximal_repeats_are_complete():
