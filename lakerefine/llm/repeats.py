@@ -24,6 +24,7 @@ is first dealt out such that equal passages meet:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -65,8 +66,8 @@ class RunHashes:
         return _mixed((self._sums[stop] - self._sums[start]) * self._inverse[start])
 
 
-def find_blocks(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """``text number, start, stop, anchor hash, block hash`` of the blocks of some texts."""
+def find_blocks(texts: Sequence[bytes]) -> tuple[np.ndarray, ...]:
+    """``text number, start, stop, anchor hash, block hash`` of the blocks of some texts, together under 16 MiB."""
     lengths = np.array([len(t) for t in texts], np.int64)
     data = np.frombuffer(b"".join(texts), np.uint8)
     empty = np.zeros(0, np.int64)
@@ -102,18 +103,31 @@ def _rows(schema_names: str, *columns) -> pa.RecordBatch:
                                       names=schema_names.split())
 
 
+def _chunks(batch: pa.RecordBatch):
+    """``documents, offsets, pieces`` of about ``_CHUNK`` bytes of text.
+
+    Longer texts come in pieces. These overlap by ``LEAST - 1`` bytes, so every window lies in one of them.
+    """
+    held, size = [], 0
+    for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
+        for at in range(0, max(1, len(text) - LEAST + 1), _CHUNK):
+            piece = text[at:at + _CHUNK + LEAST - 1]
+            held.append((doc, at, piece))
+            size += len(piece)
+            if size >= _CHUNK:
+                yield zip(*held)
+                held, size = [], 0
+    if held:
+        yield zip(*held)
+
+
 def _list_blocks(batches):
     """Blocks of documents; those that repeat an earlier one of the same chunk come without a block hash."""
     for batch in batches:
-        docs, texts = batch.column(0).to_numpy(), batch.column(1)
-        sizes = np.cumsum([0] + [len(t) for t in texts.cast(pa.binary()).to_pylist()])
-        cuts = np.searchsorted(sizes, np.arange(0, sizes[-1] + _CHUNK, _CHUNK))
-        for a, b in zip(cuts, cuts[1:]):
-            if a == b:
-                continue
-            chunk = texts.slice(a, b - a).cast(pa.binary()).to_pylist()
-            owner, start, stop, anchor, block = find_blocks(chunk)
-            doc = docs[a:b][owner]
+        for docs, offsets, pieces in _chunks(batch):
+            owner, start, stop, anchor, block = find_blocks(pieces)
+            doc, offset = np.array(docs, np.int64)[owner], np.array(offsets, np.int64)[owner]
+            start, stop = start + offset, stop + offset
             order = np.lexsort((start, doc, block, anchor))
             repeat = np.zeros(len(order), bool)
             repeat[order[1:]] = ((anchor[order[1:]] == anchor[order[:-1]]) & (block[order[1:]] == block[order[:-1]]))

@@ -200,6 +200,13 @@ def test_equal_rows_leave_one_text(spark, docs, rows):
     assert sorted(bytes(r["kept"]) for r in twice.collect()) == [b"", text.encode()]
 
 
+def test_repeats_far_into_a_long_text(spark):
+    passage = " ".join(f"word{i * i}" for i in range(60))
+    lead = " ".join(map(str, range(1_000_000, 3_200_000)))  # over 16 MiB without a repeat
+    got = repeats.remove_repeats(spark.createDataFrame([(1, passage), (2, f"{lead}|{passage}|")], "doc_id long, text string"))
+    assert {r["doc_id"]: bytes(r["kept"]) for r in got.collect()} == {1: passage.encode(), 2: f"{lead}||".encode()}
+
+
 def test_maximal_repeats_are_complete():
     for seed in range(60):
         rng = random.Random(seed)
