@@ -34,10 +34,23 @@ _NOT_TEXT_MARKS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer header masthead menu nav navbar navigation newsletter notice notices popup promo related replies share "
     "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+_ABSENT = frozenset("has have hide no not show with without".split())
+_HOLDS_ARTICLE = frozenset("html body main article".split())
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
               "tr": {"tr", "td", "th"}, "option": {"option"}}
 
 
+def _names_surroundings(mark: str) -> bool:
+    """Whether a class, id or role names a menu, notice or the like, not a layout with or without one."""
+    for name in mark.lower().split():
+        for word in re.split(r"[^a-z]+", name):
+            if word in _ABSENT:
+                break
+            if word in _NOT_TEXT_MARKS:
+                return True
+    return False
+
+
 def text_blocks(html: str | None) -> list[tuple[str, str, int]]:
     """``path, text, link characters`` of every text block outside menus, notices and the like.
 
@@ -97,9 +110,9 @@ def text_blocks(html: str | None) -> list[tuple[str, str, int]]:
                 if stack[depth][0] not in _INLINE:
                     break
         marks = [a or b or c for a, b, c in _MARKS.findall(token[4])] if token[4] else []
-        words = {w for mark in marks for w in re.split(r"[^a-z]+", mark.lower())}
         name = tag + "".join("." + re.sub(r"\d+", "#", m.split()[0]) for m in marks[:1] if m.strip())
-        counts = stack[-1][2] and tag not in _NOT_TEXT and not words & _NOT_TEXT_MARKS
+        counts = stack[-1][2] and tag not in _NOT_TEXT and (
+            tag in _HOLDS_ARTICLE or not any(map(_names_surroundings, marks)))
         stack.append((tag, f"{stack[-1][1]}/{name}", counts))
     take(html[at:])
     close_block()

@@ -39,6 +39,16 @@ def test_article_without_its_surroundings(spark):
     assert texts[4] == "Short." and texts[5] == texts[6] == ""
 
 
+@pytest.mark.parametrize("wrapper, kept", [
+    ("body class='has-sidebar'", True), ("body class='sidebar'", True), ("main id='content-with-nav'", True),
+    ("article class='post comments'", True), ("html class='cookie'", True), ("div class='content no-comments'", True),
+    ("div class='without-ads'", True), ("div id='has-nav'", True), ("div class='comments-no-avatars'", False),
+    ("div class='no-ads sidebar'", False), ("div role='navigation'", False)])
+def test_wrappers_that_mention_surroundings(wrapper, kept):
+    blocks = pages.text_blocks(f"<{wrapper}><p>Some text</p></{wrapper.split()[0]}>")
+    assert [text for _, text, _ in blocks] == ["Some text"] * kept
+
+
 def test_embedding_links(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((30, 16))
