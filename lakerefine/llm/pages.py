@@ -2,8 +2,9 @@
 
 Pages of one host share a template, but a single page can mislead: a long advert
 or a short article. So each page only votes. Its containers are scored by the text
-they hold directly, less the text of links; the best one's path of tags and
-classes, digits generalised, is a vote for its host. The votes are counted in
+they hold directly, less the text of links. From the best one the vote climbs to
+the container of the whole article, whose path of tags and classes, digits
+generalised, is a vote for its host. The votes are counted in
 Spark, and every page is then extracted again from its host's winning path.
 """
 
@@ -26,6 +27,7 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|iframe|title)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?a-z][^>]*(?:>|\Z)", re.S | re.I)
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_HEADING = re.compile(r"/h[1-6]\b")
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
                     "small span strike strong sub sup time tt u var wbr br".split())
@@ -120,20 +122,52 @@ def text_blocks(html: str | None) -> list[tuple[str, str, int]]:
 
 
 def best_path(blocks: list[tuple[str, str, int]]) -> str | None:
-    """The container holding most text: its own blocks count in full, those of inner ones half a level."""
+    """The container of the article that holds the densest text.
+
+    A container's own blocks count in full, those of inner ones less with every level.
+    """
     scores: dict[str, float] = {}
     for path, text, linked in blocks:
         worth = float(len(text) - 2 * linked)
         while path:
             scores[path] = scores.get(path, 0.0) + worth
             path, worth = path.rpartition("/")[0], worth * 0.7
-    return max(scores, key=lambda p: (scores[p], p), default=None)
+    densest = max(scores, key=lambda p: (scores[p], p), default=None)
+    return None if densest is None else _article_around(densest, blocks)
+
+
+def _article_around(path: str, blocks: list[tuple[str, str, int]]) -> str:
+    """The container of the whole article, of which ``path`` may be just a list, a section or the body.
+
+    An ``article`` or else ``main`` around it is taken as the page's own word.
+    From there each further container is taken while what it adds is mostly
+    text without links, up to ``main``. The page as a whole also holds what
+    belongs to no article, so it is taken only if it adds a heading or text of its own.
+    """
+    above = [path]
+    while above[-1]:
+        above.append(above[-1].rpartition("/")[0])
+    tags = [p.rpartition("/")[2].partition(".")[0] for p in above]
+    at = next((tags.index(tag) for tag in ("article", "main") if tag in tags), 0)
+    best = above[at]
+    top = tags.index("main") if "main" in tags else len(above) - 1
+    for outer, tag in zip(above[at + 1:top + 1], tags[at + 1:top + 1]):
+        added = [(p, len(text), linked) for p, text, linked in blocks
+                 if (p + "/").startswith(outer + "/") and not (p + "/").startswith(best + "/")]
+        if not added:
+            continue
+        if 2 * sum(linked for *_, linked in added) > sum(size for _, size, _ in added):
+            break
+        if tag in ("", "html", "body") and not any(p == outer or _HEADING.search(p) for p, *_ in added):
+            break
+        best = outer
+    return best
 
 
 def text_under(blocks: list[tuple[str, str, int]], path: str | None) -> str:
     """The blocks in the container, one a line; a page without it uses its own best container."""
     for root in (path, best_path(blocks)):
-        inside = [text for at, text, _ in blocks if root and (at + "/").startswith(root + "/")]
+        inside = [text for at, text, _ in blocks if root is not None and (at + "/").startswith(root + "/")]
         if inside:
             return "\n".join(inside)
     return ""

@@ -49,6 +49,21 @@ def test_wrappers_that_mention_surroundings(wrapper, kept):
     assert [text for _, text, _ in blocks] == ["Some text"] * kept
 
 
+@pytest.mark.parametrize("page", [
+    "<body><article><h1>Head</h1><p>{lead}</p><ul><li>{long}</li></ul></article><div>Imprint</div>",
+    "<body><div class='post'><h1>Head</h1><p>{lead}</p><ul><li>{long}</li></ul></div><div>Imprint</div>",
+    "<body><h1>Head</h1><p>{lead}</p><div class='body'><p>{long}</p></div>",
+    "<h1>Head</h1><p>{lead}</p><div class='body'><p>{long}</p></div>",
+    "<body><main><h1>Head</h1><article><p>{lead}</p><section><div><p>{long}</p></div></section></article></main><div>Imprint</div>",
+    "<body><div class='page'><div><h1>Head</h1><p>{lead}</p></div><div class='body'><p>{long}</p></div></div><div>Imprint</div>",
+    "<body><div><div class='post'><h1>Head</h1><p>{lead}</p><section><p>{long}</p></section></div>"
+    "<div><a href='/'>{long}</a></div></div>"])
+def test_article_beyond_its_densest_part(page):
+    lead, long = "lead " * 50, "long " * 200
+    blocks = pages.text_blocks(page.format(lead=lead, long=long))
+    assert pages.text_under(blocks, pages.best_path(blocks)) == f"Head\n{lead.strip()}\n{long.strip()}"
+
+
 def test_embedding_links(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((30, 16))
