@@ -11,9 +11,10 @@ such aligned run, one seventh of all positions, finds every document that may
 hold a window. Only those documents are then compared window by window, on the
 words themselves.
 
-A benchmark is small next to a corpus, but that is checked: above
-``MAX_WINDOWS`` distinct windows the job stops before it broadcasts anything;
-decontaminate against such a collection in several runs.
+A benchmark is small next to a corpus. One with more than ``MAX_WINDOWS`` windows
+is dealt into parts of about that size at most. The documents are scanned against one
+part after the other, so tasks hold one part at a time, and the passages found are
+put together before they are counted.
 """
 
 from __future__ import annotations
@@ -24,9 +25,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakerefine.llm.lookup import constant_table, evaluated_once, held_at
+from lakerefine.session import remove_scratch, scratch_path
 
 WINDOW_WORDS = 13
 MAX_WINDOWS = 200_000
+_SECTION = 1000  # windows of a long item that stay together when a benchmark is dealt into parts
 _BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # all ASCII but digits and lower-case letters
 
 
@@ -52,20 +55,21 @@ def _run(words: Column, start: Column, length: int) -> list[Column]:
     return [F.get(words, start + k) for k in range(length)]
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
-                  item_id_col: str = "item_id", item_text_col: str = "text",
-                  window_words: int = WINDOW_WORDS) -> DataFrame:
-    """``docs`` plus a struct column ``found``.
+def _parts(items: DataFrame, window_words: int) -> list[DataFrame]:
+    """The items, in parts of about ``MAX_WINDOWS`` windows at most; every window lies in one of them."""
+    last = F.greatest(F.size("words") - window_words, F.lit(0))
+    count = items.agg(F.sum(last + 1)).first()[0] or 0
+    if count <= MAX_WINDOWS:
+        return [items]
+    sections = items.select("item", F.explode(F.transform(
+        F.sequence(F.lit(0), last, F.lit(_SECTION)),
+        lambda i: F.slice("words", i + 1, F.lit(_SECTION + window_words - 1)))).alias("words"))
+    n = 1 + count * 5 // (MAX_WINDOWS * 4)  # hashes fill parts unevenly
+    return [sections.where(F.pmod(F.xxhash64("words"), F.lit(n)) == k) for k in range(n)]
 
-    Its fields: ``n_words``, ``n_hit`` (words inside any occurrence of a
-    benchmark window, each counted once) and ``items`` (ids, as sorted text, of
-    the benchmark items with an occurring window). Every input row gives one
-    output row with its columns unchanged, repeated and null ids included. Null
-    and wordless texts have no words and no hits; items without words have no
-    window; an item without an id marks words but is not listed.
-    """
-    items = benchmark.select(F.col(item_id_col).cast("string").alias("item"),
-                             _exact_words(F.col(item_text_col)).alias("words")).where("size(words) > 0")
+
+def _locate(docs: DataFrame, items: DataFrame, text_col: str, window_words: int) -> DataFrame:
+    """``docs`` plus ``_n``, the number of words, and ``_hits``, the places of the items' windows in order."""
     lengths = [r["n"] for r in items.select(
         F.least(F.size("words"), F.lit(window_words)).alias("n")).distinct().collect()]
     windows = grams = None
@@ -82,8 +86,6 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     if windows is None:  # nothing to look for
         windows, grams = items.select("item", F.lit("").alias("window")), items.select(F.lit(0).cast("long").alias("h"))
     windows = windows.groupBy("window").agg(F.collect_set("item").alias("items"))
-    if (count := windows.count()) > MAX_WINDOWS:
-        raise ValueError(f"the benchmark has {count} windows; at most {MAX_WINDOWS} can be broadcast")
     known_runs = constant_table(grams.distinct(), "h", "h")
     known_windows = constant_table(
         windows.select("window", F.struct(F.col("window").alias("words"), "items").alias("entry")),
@@ -118,10 +120,36 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
 
         return F.array_sort(F.concat(nothing, *[of_length(n) for n in lengths]))
 
-    located = scanned.select(
+    return scanned.select(
         *docs.columns, F.col("_scan.n_words").alias("_n"),
         F.when(F.col("_scan.suspect"), evaluated_once(_exact_words(F.col(text_col)), occurrences))
         .otherwise(nothing).alias("_hits"))
+
+
+def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
+                  item_id_col: str = "item_id", item_text_col: str = "text",
+                  window_words: int = WINDOW_WORDS) -> DataFrame:
+    """``docs`` plus a struct column ``found``.
+
+    Its fields: ``n_words``, ``n_hit`` (words inside any occurrence of a
+    benchmark window, each counted once) and ``items`` (ids, as sorted text, of
+    the benchmark items with an occurring window). Every input row gives one
+    output row with its columns unchanged, repeated and null ids included. Null
+    and wordless texts have no words and no hits; items without words have no
+    window; an item without an id marks words but is not listed.
+    """
+    items = benchmark.select(F.col(item_id_col).cast("string").alias("item"),
+                             _exact_words(F.col(item_text_col)).alias("words")).where("size(words) > 0")
+    spark, parts, path = docs.sparkSession, _parts(items, window_words), None
+    located = _locate(docs, parts[0], text_col, window_words)
+    for part in parts[1:]:
+        before, path = path, scratch_path(spark, "passages")
+        located.write.parquet(path)
+        if before:
+            remove_scratch(spark, before)
+        earlier = spark.read.parquet(path).drop("_n").withColumnRenamed("_hits", "_earlier")
+        located = _locate(earlier, part, text_col, window_words).select(
+            *docs.columns, "_n", F.array_sort(F.concat("_earlier", "_hits")).alias("_hits"))
     covered = F.aggregate(
         "_hits", F.struct(F.lit(0).alias("upto"), F.lit(0).alias("words")),
         lambda a, o: F.struct(F.greatest(a["upto"], o["end"]).alias("upto"),

@@ -80,7 +80,10 @@ def test_near_copies_leave_one_row(docs):
     assert kept.count() == groups.select("component_id").distinct().count() + 1
 
 
-def test_passages_match_a_word_by_word_search(spark, docs, rows):
+@pytest.mark.parametrize("most, section", [(200_000, 1000), (20, 7)])
+def test_passages_match_a_word_by_word_search(spark, docs, rows, monkeypatch, most, section):
+    monkeypatch.setattr(decontaminate, "MAX_WINDOWS", most)
+    monkeypatch.setattr(decontaminate, "_SECTION", section)
     bench = [(1, " ".join(low(rows[4][1]).split()[20:60]), "?"), (2, "One", "?"), (2, rows[1][1], "?"), (3, None, "?"),
              (None, "été x1", "?"), (5, "not there at all", "?")]
     found = decontaminate.find_passages(docs, spark.createDataFrame(bench, "item_id long, text string, doc_id string"))
