@@ -37,6 +37,11 @@ def _words(lowered: Column) -> Column:
     return F.filter(F.split(F.coalesce(lowered, F.lit("")), _BREAKS), lambda w: w != "")
 
 
+def _merged_case(text: Column) -> Column:
+    """Lower case, the same for a word alone and within a text: a sigma's form depends on what follows."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def _exact_words(text: Column) -> Column:
     """Words after lower-casing A-Z and nothing else."""
     return _words(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
@@ -79,7 +84,7 @@ def _locate(docs: DataFrame, items: DataFrame, text_col: str, window_words: int)
         texts = of_length.select("item", F.explode(F.transform(
             _starts(F.col("words"), n), lambda i: F.concat_ws(" ", *_run(F.col("words"), i, n)))).alias("window"))
         run = (n + 1) // 2
-        hashes = of_length.select(F.transform("words", F.lower).alias("words")).select(F.explode(F.transform(
+        hashes = of_length.select(F.transform("words", _merged_case).alias("words")).select(F.explode(F.transform(
             _starts(F.col("words"), run), lambda i: F.xxhash64(*_run(F.col("words"), i, run)))).alias("h"))
         windows = texts if windows is None else windows.union(texts)
         grams = hashes if grams is None else grams.union(hashes)
@@ -104,7 +109,7 @@ def _locate(docs: DataFrame, items: DataFrame, text_col: str, window_words: int)
 
     # Full lower-casing is fast and only ever merges words, so it misses nothing.
     scanned = docs.select(*docs.columns, evaluated_once(
-        _words(F.lower(F.col(text_col))),
+        _words(_merged_case(F.col(text_col))),
         lambda w: F.struct(F.size(w).alias("n_words"), may_hold(w).alias("suspect"))).alias("_scan"))
 
     nothing = F.array().cast("array<struct<start:int,end:int,items:array<string>>>")

@@ -110,6 +110,12 @@ def test_passages_match_a_word_by_word_search(spark, docs, rows, monkeypatch, mo
         "found.n_hit > 0").count() == 0
 
 
+def test_passages_in_greek_capitals(spark):
+    docs = spark.createDataFrame([(1, "ΟΔΟΣ.ΑΒ")], "doc_id long, text string")
+    found = decontaminate.find_passages(docs, spark.createDataFrame([(1, "ΟΔΟΣ")], "item_id long, text string"))
+    assert found.first()["found"]["n_hit"] == 1
+
+
 def test_mix_meets_targets_and_repeats(docs):
     sized = docs.withColumn("size", mixing.word_count(F.col("text"))).cache()
     mixed = mixing.mix_sources(sized, "size").collect()
