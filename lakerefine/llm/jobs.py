@@ -13,7 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakerefine.llm import chat, decontaminate, embeddings, mixing, pages, quality, repeats, simhash, tokens, urls
+from lakerefine.llm import (
+    chat, decontaminate, embeddings, mixing, pages, periodic, quality, repeats, simhash, tokens, urls,
+)
 from lakerefine.session import checkpoint_root, scratch_path, table_path
 
 URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
@@ -104,3 +106,19 @@ def repeat_free_texts(spark: SparkSession, root: str) -> DataFrame:
     left = repeats.remove_repeats(_read(spark, root, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every text, its strongest one, and digests of all runs and of the collapsed text."""
+    found = periodic.mark_runs(docs.select("doc_id", "text")).select("doc_id", "periodic.*")
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    strongest = F.reduce(
+        "runs", F.lit(None).cast("struct<start:long,length:long,period:long>"),
+        lambda best, r: F.when(best.isNull() | (r["length"] * best["period"] > best["length"] * r["period"]), r)
+        .otherwise(best))
+    return (found.withColumn("best", strongest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                    F.floor(F.col("best.length") * 1000 / F.col("best.period")).alias("exponent_milli"),
+                    F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256)
+                    .alias("runs_sha256"),
+                    F.sha2("collapsed", 256).alias("collapsed_sha256")))
