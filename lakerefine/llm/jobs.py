@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakerefine.llm import (
-    chat, decontaminate, embeddings, mixing, pages, periodic, quality, repeats, simhash, tokens, urls,
+    chat, decontaminate, embeddings, mixing, neighbours, pages, periodic, quality, repeats, simhash, tokens, urls,
 )
 from lakerefine.session import checkpoint_root, scratch_path, table_path
 
@@ -122,3 +122,8 @@ def run_digests(docs: DataFrame) -> DataFrame:
                     F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256)
                     .alias("runs_sha256"),
                     F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest rows found for every hundredth embedding."""
+    return neighbours.nearest_neighbours(_read(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
