@@ -186,4 +186,5 @@ def mark_runs(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 for runs, rest in found]
         return pd.DataFrame(rows, columns=["runs", "collapsed"])
 
-    return docs.withColumn("periodic", search(F.col(text_col)))
+    # Called nondeterministic, so that the planner never repeats the search for each field that is used.
+    return docs.withColumn("periodic", search.asNondeterministic()(F.col(text_col)))
