@@ -1,12 +1,13 @@
 """Linking records into entities by shared contact keys, transitively.
 
 Records and keys form a bipartite graph (record id -- key). Connected
-components are found by min-label propagation over that graph: each key takes
-the smallest label of its records, each record the smallest label of its
-keys, and labels then jump to their own label's label. Only one row per
-(record, key) pair is ever materialised, never the pairs of records sharing
-a key, so a key shared by millions of records costs one group, not a square.
-Each round is checkpointed to cut lineage.
+components are found by contracting it: every record joins the one with the
+smallest hash among those that it shares a key with, the joined records become one,
+and what is left of the graph goes into the next round. Because hashes are random, a
+round removes a constant share of the records whatever their order, and finished groups
+leave at once. Only one row per (record, key) pair is ever materialised, never the
+pairs of records sharing a key, so a key shared by millions of records costs one
+group, not a square. Each round is checkpointed to cut lineage.
 """
 
 from __future__ import annotations
@@ -29,6 +30,13 @@ def splittable(df: DataFrame) -> DataFrame:
     return df.hint("rebalance")
 
 
+def _followed(joined: DataFrame, later: DataFrame) -> DataFrame:
+    """``node, root``, where the root is the one that the node's root has in ``later``, if any."""
+    step = later.select(F.col("node").alias("_at"), F.col("root").alias("_next"))
+    return (joined.join(splittable(step), F.col("root") == F.col("_at"), "left")
+            .select("node", F.coalesce("_next", "root").alias("root")))
+
+
 def connected_labels(nodes: DataFrame, memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Component label (smallest node id) for every node.
 
@@ -37,42 +45,37 @@ def connected_labels(nodes: DataFrame, memberships: DataFrame, max_rounds: int =
     and nodes whose keys nobody else holds, are their own component and never
     enter the loop.
 
-    Each round: every key takes the smallest label of its nodes, every node
-    the smallest label of its keys, then labels jump to their label's label.
-    The labels have converged when every node already carried the label of
-    all its keys; that flag comes out of the same aggregate, so a round is
-    two joins, one self-join and two grouped minimums. A key or a label held by
-    a large part of all nodes is split across tasks in every one of the joins.
+    A round works on a graph that shrinks, and follows two steps at once: a node joins
+    the one that its first choice has joined. A key or a node with a large part of
+    all pairs is split across tasks in every one of the joins. The rounds only note
+    which node joined which; these notes are followed backwards at the end.
     """
     checkpoint_root(nodes.sparkSession)
-    members = memberships.select("node", "key").where(
-        F.col("key").isNotNull() & F.col("node").isNotNull()).distinct().checkpoint(eager=True)
-    shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    members = members.join(splittable(shared), "key", "left_semi").checkpoint(eager=True)
-    labels = None  # every node starts labelled by itself
-    for _ in range(max_rounds):
-        if labels is None:
-            tagged = members.withColumn("label", F.col("node"))
-        else:
-            tagged = members.join(labels, "node")
-        key_label = tagged.groupBy("key").agg(F.min("label").alias("klabel"))
-        step = (tagged.join(splittable(key_label), "key")
-                .groupBy("node")
-                .agg(F.min("klabel").alias("label"),
-                     F.max((F.col("label") != F.col("klabel")).cast("int")).alias("moved")))
-        # Pointer jumping: take the label of your label, halving label chains.
-        target = step.select(F.col("node").alias("_at"), F.col("label").alias("_next"))
-        jumped = (step.join(splittable(target), F.col("label") == F.col("_at"), "left")
-                  .select("node", "moved",
-                          F.least("label", F.coalesce("_next", "label")).alias("label"))
-                  .checkpoint(eager=True))
-        if jumped.where(F.col("moved") == 1).limit(1).count() == 0:
-            # The labels entering this round were already final.
-            final = jumped.drop("moved") if labels is None else labels
-            return nodes.select("node").distinct().join(final, "node", "left").select(
-                "node", F.coalesce("label", "node").alias("label"))
-        labels = jumped.drop("moved")
-    raise RuntimeError(f"labels did not converge in {max_rounds} rounds")
+    members = memberships.select("node", "key").where(F.col("key").isNotNull() & F.col("node").isNotNull()).distinct()
+    rounds: list[DataFrame] = []
+    while True:
+        first = (members.groupBy("key")
+                 .agg(F.min(F.struct(F.xxhash64("node").alias("hash"), "node")).alias("first"),
+                      F.count(F.lit(1)).alias("n"))
+                 .where("n > 1").select("key", "first"))
+        shared = members.join(splittable(first), "key").select("node", "key", "first").checkpoint(eager=True)
+        if shared.isEmpty():
+            break
+        if len(rounds) == max_rounds:
+            raise RuntimeError(f"groups still not joined after {max_rounds} rounds")
+        chosen = shared.groupBy("node").agg(F.min("first")["node"].alias("root"))
+        joined = _followed(chosen, chosen).checkpoint(eager=True)
+        rounds.append(joined)
+        members = shared.join(splittable(joined), "node").select(F.col("root").alias("node"), "key").distinct()
+    if not rounds:
+        return nodes.select("node").distinct().withColumn("label", F.col("node"))
+    roots = rounds.pop()
+    while rounds:
+        roots = _followed(rounds.pop(), roots)
+    labels = roots.groupBy("root").agg(F.min("node").alias("label"))
+    labelled = roots.join(splittable(labels), "root").select("node", "label")
+    return nodes.select("node").distinct().join(labelled, "node", "left").select(
+        "node", F.coalesce("label", "node").alias("label"))
 
 
 def resolve_entities(df: DataFrame, id_col: str, key_cols: list[str]) -> DataFrame:
