@@ -24,6 +24,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakerefine.llm.columns import neutral_names
 from lakerefine.llm.lookup import constant_table, evaluated_once, held_at
 from lakerefine.session import remove_scratch, scratch_path
 
@@ -134,7 +135,7 @@ def _locate(docs: DataFrame, items: DataFrame, text_col: str, window_words: int)
 def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
                   item_id_col: str = "item_id", item_text_col: str = "text",
                   window_words: int = WINDOW_WORDS) -> DataFrame:
-    """``docs`` plus a struct column ``found``.
+    """``docs`` plus a struct column ``found``; a column of that name is replaced.
 
     Its fields: ``n_words``, ``n_hit`` (words inside any occurrence of a
     benchmark window, each counted once) and ``items`` (ids, as sorted text, of
@@ -143,6 +144,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     and wordless texts have no words and no hits; items without words have no
     window; an item without an id marks words but is not listed.
     """
+    plain, names = neutral_names(docs)
+    found = _found(plain, names[text_col], benchmark, item_id_col, item_text_col, window_words)
+    return found.select(*[F.col(new).alias(old) for old, new in names.items() if old != "found"], "found")
+
+
+def _found(docs: DataFrame, text_col: str, benchmark: DataFrame, item_id_col: str = "item_id",
+           item_text_col: str = "text", window_words: int = WINDOW_WORDS) -> DataFrame:
     items = benchmark.select(F.col(item_id_col).cast("string").alias("item"),
                              _exact_words(F.col(item_text_col)).alias("words")).where("size(words) > 0")
     spark, parts, path = docs.sparkSession, _parts(items, window_words), None
@@ -173,5 +181,6 @@ def is_contaminated(found: Column, share: int = 20) -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents that are not contaminated, columns unchanged."""
-    return (find_passages(docs, benchmark, text_col)
-            .where(~is_contaminated(F.col("found"))).drop("found"))
+    plain, names = neutral_names(docs)
+    return (_found(plain, names[text_col], benchmark).where(~is_contaminated(F.col("found"))).drop("found")
+            .toDF(*docs.columns))

@@ -6,10 +6,11 @@ the source is cut where the running sum reaches its budget. A budget above the
 source's size goes through the source again (an epoch), at most
 ``MAX_EPOCHS`` times; what the cap frees goes to the other sources by weight.
 
-The running sums are distributed. The key space is split into equal ranges;
-hash keys are uniform, so a source that holds most documents is spread over all
-of its ranges. One small table holds each range's total, which gives every
-range its offset, and rows are then summed within their range only.
+The running sums are distributed. The key space is split into ranges of which
+one small table holds the totals; hash keys are uniform, so a source that holds most
+documents is spread over all of its ranges. Only the range in which a budget ends is
+sorted and summed row by row. That gives every source the key at which its budget ends, and
+each document is then judged where it lies: no text is ever sorted or shuffled.
 """
 
 from __future__ import annotations
@@ -17,13 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakerefine.llm.columns import neutral_names
 from lakerefine.operators.ordering import join_null_safe
 from lakerefine.session import checkpoint_root
 
 WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5
 MAX_EPOCHS = 2
-_RANGE_BITS = 10
+_RANGE_BITS = 16
+_MAX_BROADCAST_BYTES = 64 << 20
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -61,48 +64,82 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, total_share: float = TOTAL
                     F.least("cap", F.coalesce(F.col("level"), F.lit(float("inf"))) * F.col("weight")).alias("target")))
 
 
-def mix_sources(docs: DataFrame, size_col: str, id_col: str = "doc_id", source_col: str = "source",
-                seed: int = 17, **shares) -> DataFrame:
-    """``docs`` plus ``source_size``, ``target`` and ``taken``.
+def _cuts(sizes: DataFrame, **shares) -> DataFrame:
+    """One row per source: ``source, source_size, target, epochs, last, within, part``.
 
-    ``taken`` is what the mix takes of a document, repeats counted: whole epochs,
-    and in the last one the words up to the budget, so a source's taken words
-    equal its target rounded down. Every row keeps its columns; rows with equal
-    or null ids are told apart by size and otherwise interchangeable. Documents
-    of size 0 are taken 0 times. An empty table gives an empty result.
+    A source is taken whole ``epochs`` times, and once more up to the key ``last``. Of the
+    documents with that key the budget covers ``part`` of their size ``within``.
+    ``sizes``: one row per document with ``source``, ``key`` and ``size``.
     """
-    checkpoint_root(docs.sparkSession)
-    key = F.xxhash64(F.lit(seed), F.col(id_col))
-    keyed = docs.withColumn("_key", key).withColumn("_range", F.shiftrightunsigned("_key", 64 - _RANGE_BITS))
-    ranges = (keyed.groupBy(F.col(source_col).alias("source"), "_range")
-              .agg(F.sum(size_col).alias("in_range")).checkpoint(eager=True))
-    targets = source_targets(ranges.groupBy("source").agg(F.sum("in_range").alias("source_size")), **shares)
-    earlier = Window.partitionBy("source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = join_null_safe(
-        ranges.withColumn("_offset", F.coalesce(F.sum("in_range").over(earlier), F.lit(0))).drop("in_range"),
-        targets, ["source"]).withColumnRenamed("source", source_col).checkpoint(eager=True)
-    inside = (Window.partitionBy(source_col, "_range").orderBy("_key", id_col, size_col)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    laid_out = join_null_safe(keyed.withColumn("_before", F.coalesce(F.sum(size_col).over(inside), F.lit(0))),
-                              offsets, [source_col, "_range"])
+    at = F.shiftright("key", 63 - _RANGE_BITS).alias("range")
+    ranges = sizes.groupBy("source", at).agg(F.sum("size").alias("size")).checkpoint(eager=True)
+    targets = source_targets(ranges.groupBy("source").agg(F.sum("size").alias("source_size")), **shares)
     budget = F.floor("target")
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
-    rest = budget - epochs * F.col("source_size") - F.col("_offset") - F.col("_before")
-    taken = epochs * F.col(size_col) + F.least(F.col(size_col), F.greatest(rest, F.lit(0)))
-    return laid_out.withColumn("taken", taken.cast("long")).drop("_key", "_range", "_offset", "_before")
+    budgets = (targets.withColumn("epochs", epochs)
+               .withColumn("rest", budget - F.col("epochs") * F.col("source_size")).checkpoint(eager=True))
+
+    def before(order: str) -> Column:
+        earlier = Window.partitionBy("source").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("size").over(earlier), F.lit(0))
+
+    cut = (join_null_safe(ranges.withColumn("before", before("range")), budgets, ["source"])
+           .where(F.col("before") <= F.col("rest")).groupBy("source")
+           .agg(F.max(F.struct("range", "before", "rest")).alias("cut")))
+    inside = join_null_safe(sizes.withColumn("range", at), cut, ["source"]).where("range = cut.range")
+    last = (inside.groupBy("source", "key").agg(F.sum("size").alias("size"), F.first("cut").alias("cut"))
+            .withColumn("part", F.col("cut.rest") - F.col("cut.before") - before("key")).where("part >= 0")
+            .groupBy("source").agg(F.max(F.struct("key", "size", "part")).alias("end")))
+    return join_null_safe(budgets.drop("rest"), last, ["source"], "left").select(
+        "source", "source_size", "target", "epochs", F.col("end.key").alias("last"),
+        F.col("end.size").alias("within"), F.least("end.part", "end.size").alias("part")).checkpoint(eager=True)
+
+
+def _with_cuts(docs: DataFrame, size: str, id_col: str, source_col: str, seed: int, **shares) -> DataFrame:
+    """``docs`` plus ``key`` and the columns of its source's row in ``_cuts``."""
+    checkpoint_root(docs.sparkSession)
+    keyed = docs.withColumn("key", F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), F.col(size)), 1))
+    cuts = _cuts(keyed.select(F.col(source_col).alias("source"), "key", F.col(size).alias("size")), **shares)
+    weight = cuts.agg(F.sum(F.coalesce(F.octet_length(F.col("source").cast("string")), F.lit(0)) + 100)).first()[0]
+    cuts = cuts.withColumnRenamed("source", source_col)
+    return join_null_safe(keyed, F.broadcast(cuts) if (weight or 0) <= _MAX_BROADCAST_BYTES else cuts, [source_col])
 
 
-def mixed_documents(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
-    """The mix itself: each document as often as it is taken, columns unchanged.
+def mix_sources(docs: DataFrame, size_col: str, id_col: str = "doc_id", source_col: str = "source",
+                seed: int = 17, **shares) -> DataFrame:
+    """``docs`` plus ``source_size``, ``target`` and ``taken``; columns with these names are replaced.
 
-    The one document in which a source's budget ends keeps only the words up to
-    it, single-spaced.
+    ``taken`` is what the mix takes of a document, repeats counted: whole epochs,
+    and in the last one the words up to the budget, so a source's taken words
+    equal its target rounded down. Every row keeps its columns; rows that repeat both id
+    and size are taken alike. Documents of size 0 are taken 0 times. An empty table
+    gives an empty result.
+    """
+    plain, names = neutral_names(docs)
+    size = F.col(names[size_col])
+    again = (F.when(F.col("key") < F.col("last"), size)
+             .when((F.col("key") == F.col("last")) & (size > 0), F.floor(F.col("part") * size / F.col("within")))
+             .otherwise(0))
+    added = {"source_size": F.col("source_size"), "target": F.col("target"),
+             "taken": (F.col("epochs") * size + again).cast("long")}
+    return _with_cuts(plain, names[size_col], names[id_col], names[source_col], seed, **shares).select(
+        *[F.col(new).alias(old) for old, new in names.items() if old not in added],
+        *[value.alias(name) for name, value in added.items()])
+
+
+def mixed_documents(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", source_col: str = "source",
+                    seed: int = 17, **shares) -> DataFrame:
+    """The mix itself: each document, whole, as often as it is taken; columns unchanged.
+
+    The document in which a source's budget ends is taken once more if at least half of it fits, so
+    a source misses its target by half a document at most. Texts without words are not taken.
     """
-    mixed = mix_sources(docs.withColumn("_size", word_count(F.col(text_col))), "_size", **options)
-    copies = F.ceil(F.col("taken") / F.col("_size")).cast("int")
-    rows = (mixed.where("taken > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-            .withColumn("_words", F.least(F.col("_size"), F.col("taken") - (F.col("_copy") - 1) * F.col("_size"))))
-    text = F.when(F.col("_words") == F.col("_size"), F.col(text_col)).otherwise(F.array_join(F.slice(
-        F.filter(F.split(text_col, _SPACE), lambda w: w != ""), F.lit(1), F.col("_words").cast("int")), " "))
-    return rows.select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns])
+    plain, names = neutral_names(docs)
+    sized = plain.withColumn("size", word_count(F.col(names[text_col])))
+    again = (F.col("key") < F.col("last")) | (
+        (F.col("key") == F.col("last")) & (F.col("part") > 0) & (2 * F.col("part") >= F.col("within")))
+    copies = F.when(F.col("size") > 0, F.col("epochs") + again.cast("int")).otherwise(0).cast("int")
+    return (_with_cuts(sized, "size", names[id_col], names[source_col], seed, **shares)
+            .withColumn("copies", copies).where("copies > 0")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select(*[F.col(new).alias(old) for old, new in names.items()]))

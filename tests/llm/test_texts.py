@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -128,9 +129,33 @@ def test_mix_meets_targets_and_repeats(docs):
     assert abs(sum(target for _, target, _ in taken.values()) - 1.5 * total) < 1e-6
     again = mixing.mix_sources(sized.repartition(7), "size").collect()
     assert sorted(map(str, again)) == sorted(map(str, mixed))
+
+
+def test_mixed_documents_are_whole(docs, rows):
     whole = mixing.mixed_documents(docs)
     assert whole.columns == docs.columns
-    assert whole.agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == sum(r["taken"] for r in mixed)
+    got, given = Counter(map(tuple, whole.collect())), Counter(rows)
+    assert set(got) <= set(given) and all(n <= 2 * given[row] for row, n in got.items())
+    size = {row: len(re.findall(r"[^\x20\x09-\x0D]+", row[1] or "")) for row in given}
+    for r in mixing.mix_sources(docs.withColumn("size", mixing.word_count(F.col("text"))), "size").select(
+            "source", "target").distinct().collect():
+        of_source = [row for row in given if row[2] == r["source"]]
+        taken = sum(size[row] * got[row] for row in of_source)
+        assert abs(taken - r["target"]) <= max(size[row] * given[row] for row in of_source) / 2 + 1
+
+
+def test_weights_go_by_source_name(spark):
+    """Six equal sources: weights 3, 1, 2 in turn, null last; none above twice its size."""
+    sources = ["a", "B", "\u00e9", "b", None, "c"]
+    docs = spark.createDataFrame([(i, sources[i % 6], 10, 0.0, 1, "") for i in range(600)],
+                                 "doc_id long, source string, size long, target double, key int, source_size string")
+    got = {r["source"]: r["target"] for r in mixing.mix_sources(docs, "size").select("source", "target").distinct()
+           .collect()}
+    weights = {"B": 3, "a": 1, "b": 2, "c": 3, "\u00e9": 1, None: 2}
+    # 9000 to share; both sources of weight 3 are capped at 2000, the rest gets 5000 by weight 1, 2, 1, 2
+    assert got == {s: pytest.approx(2000 if w == 3 else 5000 * w / 6) for s, w in weights.items()}
+    mixed = mixing.mix_sources(docs, "size").groupBy("source").agg(F.sum("taken").alias("n"))
+    assert {r["source"]: r["n"] for r in mixed.collect()} == {s: int(t) for s, t in got.items()}
 
 
 def test_texts_encode_as_the_tokenizer_does():
