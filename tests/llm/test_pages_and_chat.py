@@ -1,6 +1,7 @@
 """Urls, pages, embeddings and conversations. All rows are made up for the tests."""
 
 import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -64,6 +65,26 @@ def test_article_beyond_its_densest_part(page):
     assert pages.text_under(blocks, pages.best_path(blocks)) == f"Head\n{lead.strip()}\n{long.strip()}"
 
 
+@pytest.mark.parametrize("part", [
+    "<h2 class='section-header'>Kept</h2>", "<div class='entry-header'><h1>Kept</h1></div>",
+    "<header><h1>Kept</h1><p>by A. Writer</p></header>", "<table><tr><th class='header'>Kept</th></tr></table>",
+    "<pre><code><span class='hljs-comment'>Kept</span></code></pre>", "<p><em class='notice'>Kept</em></p>"])
+@pytest.mark.parametrize("page", ["<article>{}<p>{}</p></article>", "<div class='post'>{}<p>{}</p></div>"])
+def test_classes_that_describe_looks_drop_nothing(page, part):
+    if part.startswith("<header>") and "article" not in page:
+        return  # outside an article it is the site's header
+    blocks = pages.text_blocks("<nav>Menu</nav><header><h1>Site</h1></header>" + page.format(part, "text " * 50))
+    assert pages.text_under(blocks, pages.best_path(blocks)) == "Kept\n" + ("text " * 50).strip()
+
+
+@pytest.mark.parametrize("piece", ["<div>a", "<b>a", "<b>a<p>", "<div>a</i>", "<li><b>", "<a", "<a b='", "<p class=x>a"])
+def test_nested_and_broken_pages_take_little_time(piece):
+    started = time.process_time()
+    blocks = pages.text_blocks(piece * 20_000)
+    pages.text_under(blocks, pages.best_path(blocks))
+    assert time.process_time() - started < 1
+
+
 def test_embedding_links(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((30, 16))
