@@ -37,7 +37,7 @@ def customer_master(raw: DataFrame, clusters: DataFrame) -> DataFrame:
     contacts = {
         "customer_name": newest(fx.standardize("customer_name"), 2),
         "email_hash": newest(fx.mask_email(fx.clean_email("email"))),
-        "phone_masked": newest(fx.mask_phone("phone")),
+        "phone_masked": newest(fx.mask_phone(fx.phone_digits("phone"))),
         "address_normalized": newest(fx.normalize_address("address")),
     }
     orders = raw.groupBy("id").agg(

@@ -137,15 +137,19 @@ def test_customer_master_takes_the_newest_contacts_of_all_orders(spark):
     rows = [row("a", "ann lee", "Ann@x.com", "5551234567", "1 Main Street", "2024-01-01", "10.00", 2),
             row("a", "ann lee", "Ann@x.com", "5551234567", "1 Main Street", "2024-01-01", "12.50", 3),
             row("b", "A", " ann@X.com", None, "", "bad", "7", 5),
-            row("c", "Bo Kim", None, None, None, "2024-01-04", "-1", 4)]
+            row("c", "Bo Kim", None, None, None, "2024-01-04", "-1", 4),
+            row("d", "Cy Orr", None, "+1 (648) 555-0138", None, "2024-01-04", "1", 4),
+            row("d2", "Cy Orr", None, "555-0138", None, "2024-01-04", "1", 6)]  # newer, but no valid number
     raw = spark.createDataFrame(rows + rows[:1], RAW_SCHEMA)
-    clusters = spark.createDataFrame([("a", "a"), ("b", "a"), ("c", "c")], "id string, cluster_id string")
+    clusters = spark.createDataFrame([("a", "a"), ("b", "a"), ("c", "c"), ("d", "d"), ("d2", "d")],
+                                     "id string, cluster_id string")
     got = {r["cluster_id"]: tuple(r)[1:] for r in linking.customer_master(raw, clusters).collect()}
     pseudonym = f"user_{hashlib.sha256(b'ann@x.com').hexdigest()[:8]}@masked.com"
     first, fourth = dt.date(2024, 1, 1), dt.date(2024, 1, 4)
     assert got == {
         "a": ("ANN LEE", pseudonym, "555***4567", "1 MAIN ST", 2, first, first, Decimal("12.50")),
-        "c": ("BO KIM", None, None, None, 1, fourth, fourth, Decimal("0.00"))}
+        "c": ("BO KIM", None, None, None, 1, fourth, fourth, Decimal("0.00")),
+        "d": ("CY ORR", None, "648***0138", None, 2, fourth, fourth, Decimal("2.00"))}
 
 
 def test_customer_master_counts_every_order_once(spark, small_dir):
