@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from lakerefine.operators import alerts as al
+from lakerefine.operators import incidents, usage
 from lakerefine.operators import telemetry as tm
 from lakerefine.session import table_path
 
@@ -38,6 +39,18 @@ def trace_runs(spark, root):
     return tm.trace_runs(_t(spark, root, "pipeline_runs"), _t(spark, root, "activity_runs"))
 
 
+def run_resource_use(spark, root):
+    return usage.run_resource_use(_t(spark, root, "pipeline_runs"), _t(spark, root, "host_counters"))
+
+
+def cost_by_pipeline(spark, root):
+    return usage.cost_by_pipeline(_t(spark, root, "cost_records"), _t(spark, root, "pipeline_runs"))
+
+
+def failure_incidents(spark, root, gap_seconds=incidents.GAP_SECONDS):
+    return incidents.failure_incidents(_t(spark, root, "pipeline_runs"), _t(spark, root, "activity_runs"), gap_seconds)
+
+
 def activity_summary(spark, root, as_of=DEFAULT_AS_OF):
     return tm.activity_summary(_t(spark, root, "activity_runs"), as_of)
 
