@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from lakerefine.functions import cleanse as fx
 from lakerefine.functions.jsontext import present
 from lakerefine.functions.parse import parse_date
+from lakerefine.operators import similar
 from lakerefine.operators.linking import resolve_entities
 from lakerefine.plans.tracking import accepted_version
-from lakerefine.session import table_path
+from lakerefine.session import checkpoint_root, table_path
 from lakerefine.sources.orders import read_raw
 
 
@@ -57,3 +58,10 @@ def customer_master(raw: DataFrame, clusters: DataFrame) -> DataFrame:
 def build_customer_master(spark: SparkSession, root: str) -> DataFrame:
     """One record per customer: best known contact values, order history and total spend."""
     return customer_master(read_raw(spark, table_path(root, "raw_orders")), resolve_customers(spark, root))
+
+
+def match_similar_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers that e-mail and phone leave apart, grouped where name and address agree up to typing errors."""
+    checkpoint_root(spark)
+    clusters = resolve_customers(spark, root).checkpoint(eager=True)
+    return similar.match_similar_customers(read_raw(spark, table_path(root, "raw_orders")), clusters)

@@ -12,10 +12,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakerefine.operators import dependencies, periods
 from lakerefine.operators import expect as ex
 from lakerefine.operators.profile import categorical_profile, numeric_profile
 from lakerefine.schemas import CURATED_COLUMNS
-from lakerefine.session import table_path
+from lakerefine.session import scratch_path, table_path
+from lakerefine.sources.orders import read_raw
 
 DEFAULT_AS_OF = datetime(2024, 4, 1, tzinfo=timezone.utc)
 SUITE_THRESHOLD = 0.95
@@ -151,3 +153,15 @@ def validate(curated: DataFrame, reports_root: str | None, as_of=DEFAULT_AS_OF,
         raise GateFailed(f"suite pass rate {verdict['success_rate']:.2f}% is below "
                          f"{threshold * 100:.2f}%")
     return results
+
+
+def column_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Which columns of the raw feed determine others, to find keys and rules that the data keeps."""
+    return dependencies.column_dependencies(read_raw(spark, table_path(root, "raw_orders")))
+
+
+def period_profiles(spark: SparkSession, root: str, periods_wanted=None, store: str | None = None) -> DataFrame:
+    """Summarise every processing date of the serving table into ``store``, and answer from there."""
+    store = store or scratch_path(spark, "summaries")
+    periods.store_summaries(periods.daily_summaries(spark.read.parquet(table_path(root, "serving_orders"))), store)
+    return periods.profile_periods(spark.read.parquet(store), periods_wanted)

@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from lakerefine.operators import alerts as al
-from lakerefine.operators import incidents, usage
+from lakerefine.operators import incidents, templates, usage
 from lakerefine.operators import telemetry as tm
 from lakerefine.session import table_path
 
@@ -51,6 +51,10 @@ def failure_incidents(spark, root, gap_seconds=incidents.GAP_SECONDS):
     return incidents.failure_incidents(_t(spark, root, "pipeline_runs"), _t(spark, root, "activity_runs"), gap_seconds)
 
 
+def error_templates(spark, root):
+    return templates.error_templates(_t(spark, root, "pipeline_runs"), _t(spark, root, "activity_runs"))
+
+
 def activity_summary(spark, root, as_of=DEFAULT_AS_OF):
     return tm.activity_summary(_t(spark, root, "activity_runs"), as_of)
 

@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakerefine.functions.parse import cast_amount
+from lakerefine.operators import drift, history
+from lakerefine.operators.dedup import dedup_rows
+from lakerefine.operators.repair import repair_formats
 from lakerefine.operators.rules import passes_rules, quarantine, rule_columns
 from lakerefine.session import checkpoint_root, scratch_path, table_path
 from lakerefine.sources.orders import read_raw
@@ -109,6 +112,26 @@ def dead_letter_queue(spark: SparkSession, root: str, review_path: str | None =
     return queue
 
 
+def retry_rejected_orders(spark: SparkSession, root: str, delivery_path: str | None = None,
+                          review_path: str | None = None) -> DataFrame:
+    """Repair the open orders' last rejected rows where only a known format is at fault.
+
+    The repaired rows go to ``delivery_path`` as a delivery that curation reads like any other, the rest, as delivered,
+    to ``review_path``; both are new folders. Returns the repaired rows with the names of the changed columns.
+    """
+    raw = read_raw(spark, table_path(root, "raw_orders"))
+    last = rejected_orders(raw).where("status = 'open'").select("id", F.col("last_rejected").alias("landing_date"))
+    rejected = dedup_rows(quarantine(raw).drop("failed_rules").join(last, ["id", "landing_date"], "left_semi"))
+    delivered = F.struct(*[F.col(c).alias(c) for c in raw.columns])
+    path = scratch_path(spark, "repairs")
+    repair_formats(rejected.select(*raw.columns, delivered.alias("delivered"))).write.parquet(path)
+    repairs = spark.read.parquet(path)
+    done = F.col("accepted") & (F.size("repaired_columns") > 0)
+    repairs.where(done).select(*raw.columns).write.parquet(delivery_path or scratch_path(spark, "redelivery"))
+    repairs.where(~done).select("delivered.*").write.parquet(review_path or scratch_path(spark, "review"))
+    return repairs.where(done).select(*raw.columns, "repaired_columns")
+
+
 def rule_failure_trend(spark: SparkSession, root: str) -> DataFrame:
     """Weekly share of landed rows that each business rule rejects, and its change from the week
     before in percentage points, to notice when a feed's format drifts."""
@@ -125,3 +148,17 @@ def rule_failure_trend(spark: SparkSession, root: str) -> DataFrame:
     return rates.join(before, ["week_start", "rule"], "left").select(
         "week_start", "rule", "total_rows", "failed_rows", "failed_percentage",
         (F.col("failed_percentage") - F.col("before")).alias("change"))
+
+
+def orders_as_of(spark: SparkSession, root: str, day=None, history_path: str | None = None) -> DataFrame:
+    """Write every order's history to ``history_path``, a new folder, and return it as read back, or
+    only the versions known on ``day``."""
+    history_path = history_path or scratch_path(spark, "order-history")
+    history.write_history(history.order_history(read_raw(spark, table_path(root, "raw_orders"))), history_path)
+    written = spark.read.parquet(history_path)
+    return written if day is None else history.known_on(written, day)
+
+
+def distribution_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of the raw feed whose values shift from one week to the next."""
+    return drift.distribution_drift(read_raw(spark, table_path(root, "raw_orders")))
