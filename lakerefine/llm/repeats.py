@@ -136,49 +136,18 @@ def _list_blocks(batches):
 
 
 def _settle_blocks(batches):
-    """From rows sorted by anchor, block and place: spans to remove, with no anchor, and blocks to compare.
-
-    A block to compare is the first of its kind at an anchor that has other kinds.
-    """
-    held = None  # the last first-of-its-kind row while its anchor has shown no other kind
-    before = (None, None)
+    """From rows sorted by anchor, block and place: spans to remove, with no anchor, and the first block of each kind."""
+    before = None
     for batch in batches:
+        if not batch.num_rows:
+            continue
         anchor, doc, start, stop = (batch.column(i).to_numpy() for i in (0, 2, 3, 4))
-        known = batch.column(1).is_valid().to_numpy(zero_copy_only=False)
+        repeat = batch.column(1).is_null().to_numpy(zero_copy_only=False)  # settled when they were listed
         block = batch.column(1).fill_null(0).to_numpy()
-        n = len(anchor)
-        if not n:
-            continue
-        same_anchor, same_block = np.zeros(n, bool), np.zeros(n, bool)
-        same_anchor[1:], same_block[1:] = anchor[1:] == anchor[:-1], block[1:] == block[:-1]
-        pair = known.copy()
-        pair[1:] &= known[:-1]
-        if before[0] is not None and known[0]:
-            same_anchor[0], same_block[0] = anchor[0] == before[0], block[0] == before[1]
-        else:
-            pair[0] = False
-        repeat = ~known | (pair & same_anchor & same_block)
-        kinds = np.flatnonzero(~repeat)
-        # Neighbouring kinds with one anchor both need comparing.
-        joined = np.zeros(len(kinds), bool)
-        if len(kinds):
-            k = anchor[kinds]
-            joined[1:] |= k[1:] == k[:-1]
-            joined[:-1] |= k[1:] == k[:-1]
-            if held is not None and held[0] == k[0]:
-                joined[0] = True
-                if not held[4]:
-                    yield _rows("anchor doc start stop", *[np.array([v], t) for v, t in zip(
-                        held[:4], (np.int64, np.int64, np.int32, np.int32))])
-            last = kinds[-1]
-            held = (anchor[last], doc[last], start[last], stop[last], bool(joined[-1]))
-        if known.any():
-            end = np.flatnonzero(known)[-1]
-            before = (anchor[end], block[end])
-        compare = kinds[joined]
-        out = np.concatenate([np.flatnonzero(repeat), compare])
-        gone = np.arange(len(out)) < repeat.sum()
-        yield _rows("anchor doc start stop", pa.array(anchor[out], mask=gone), doc[out], start[out], stop[out])
+        later = np.append(before == (anchor[0], block[0]),
+                          (anchor[1:] == anchor[:-1]) & (block[1:] == block[:-1]) & ~repeat[:-1])
+        before = None if repeat[-1] else (anchor[-1], block[-1])
+        yield _rows("anchor doc start stop", pa.array(anchor, mask=repeat | later), doc, start, stop)
 
 
 @dataclass(frozen=True)
@@ -321,15 +290,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     path = scratch_path(spark, "repeats")
     (docs.select("doc", "text")
      .mapInArrow(_list_blocks, "anchor long, block long, doc long, start int, stop int")
-     # Rows without a block hash are settled already; dealt by document, they spread a common passage.
-     .repartition("anchor", F.when(F.col("block").isNull(), F.col("doc")))
+     # Rows without a block hash are settled already and may lie anywhere. No task gets all blocks of an anchor.
+     .repartition("anchor", F.coalesce("block", "doc"))
      .sortWithinPartitions("anchor", F.asc_nulls_last("block"), "doc", "start")
      .mapInArrow(_settle_blocks, _SPAN).write.parquet(path))
     settled = spark.read.parquet(path)
-    unsettled = settled.where("anchor is not null")
-    crowded = (unsettled.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD)
-               .select("anchor", F.lit(True).alias("crowded")))
-    wanted = (unsettled.join(splittable(crowded), "anchor", "left").groupBy("doc")
+    kinds = settled.where("anchor is not null")
+    several = (kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+               .select("anchor", (F.col("n") > CROWD).alias("crowded")))
+    wanted = (kinds.join(splittable(several), "anchor").groupBy("doc")
               .agg(F.collect_list(F.struct("anchor", "start", "stop", "crowded")).alias("blocks")))
 
     def cut(batches):
@@ -347,7 +316,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     (docs.join(wanted, "doc").select("doc", "text", "blocks")
      .mapInArrow(cut, "anchor long, doc long, start int, piece binary, crowded boolean").write.parquet(pieces_path))
     pieces = spark.read.parquet(pieces_path)
-    compared = (pieces.where("crowded is null").select("anchor", "doc", "start", "piece")
+    compared = (pieces.where("not crowded").select("anchor", "doc", "start", "piece")
                 .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare_blocks, _SPAN))
 
     windows = (pieces.where("crowded").select("doc", "start", "piece", F.explode(

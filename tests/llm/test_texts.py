@@ -218,6 +218,8 @@ def test_only_first_passages_stay(spark, rows, monkeypatch, crowd):
     monkeypatch.setattr(repeats, "CROWD", crowd)
     unique = [r for r in {r[0]: r for r in rows if r[0] is not None}.values()]
     unique += [(1000 + i, f"{i} lead {rows[3][1][i:]} tail {i}", "web", "", 0) for i in range(6)]
+    line = " This line is common to many texts that share nothing else. "  # too short to repeat on its own
+    unique += [(2000 + i, f"{i * i:060d}{line}{i % 9:060d}", "web", "", 0) for i in range(60)]
     got = {r["doc_id"]: r for r in repeats.remove_repeats(spark.createDataFrame(unique, DOCS)).collect()}
     for doc_id, kept in kept_by_hand(sorted(unique, key=lambda r: r[0])):
         assert got[doc_id]["kept"] == kept
