@@ -8,14 +8,19 @@ pairs that reach a count calibrated for ``RECALL`` are verified by their exact
 cosine. For any one pair the two projections are jointly normal with the cosine
 as correlation, so the calibration holds whatever the data look like.
 
+Strangers that meet at an end cost time too, and their pairs grow with the square of
+a label. So beyond ``USUAL`` vectors with one label the ends get thinner and the
+directions more, both with about the root of the label's size. All of the work but that
+on true links then grows with a power of about 1.5.
+
 Equal vectors collapse to one before they are projected and count with their
-number. The work still grows with the square of the vectors that share a label;
-labels are what keeps it bounded.
+number.
 """
 
 from __future__ import annotations
 
-from math import comb, sqrt
+from dataclasses import dataclass
+from math import ceil, comb, sqrt
 from statistics import NormalDist
 
 import numpy as np
@@ -28,21 +33,42 @@ from lakerefine.session import checkpoint_root
 
 DIRECTIONS = 1024
 FAR_END = 2.5  # standard deviations from the middle
+USUAL = 1_000_000  # vectors with one label
 RECALL = 0.99
 
 
-def least_collisions(min_cosine: float, recall: float = RECALL) -> int:
-    """The highest count that a pair at ``min_cosine`` reaches with probability ``recall``."""
+@dataclass(frozen=True)
+class Directions:
+    """How many directions there are, and where their ends begin, in standard deviations."""
+    number: int = DIRECTIONS
+    far_end: float = FAR_END
+
+
+def directions_for(min_cosine: float, vectors: int) -> Directions:
+    """Directions for labels of up to that many different vectors; similar ones collide as often whatever the number."""
+    thinner = sqrt(max(1.0, vectors / USUAL))
+    far_end = -NormalDist().inv_cdf(NormalDist().cdf(-FAR_END) / thinner)
+    return Directions(ceil(DIRECTIONS * _together(min_cosine, FAR_END) / _together(min_cosine, far_end)), far_end)
+
+
+def _together(min_cosine: float, far_end: float) -> float:
+    """Chance that two vectors at that cosine lie beyond the same end of one direction, and inside the window."""
     normal, step = NormalDist(), 0.002
     spread, width = sqrt(1 - min_cosine ** 2), window_width(min_cosine)
-    together = 0.0  # both beyond the same end and inside the window
-    for x in np.arange(FAR_END, FAR_END + 5, step) + step / 2:
-        low, high = max(FAR_END, x - width), x + width
-        together += 2 * step * normal.pdf(x) * (normal.cdf((high - min_cosine * x) / spread)
-                                                - normal.cdf((low - min_cosine * x) / spread))
+    chance = 0.0
+    for x in np.arange(far_end, far_end + 5, step) + step / 2:
+        low, high = max(far_end, x - width), x + width
+        chance += 2 * step * normal.pdf(x) * (normal.cdf((high - min_cosine * x) / spread)
+                                              - normal.cdf((low - min_cosine * x) / spread))
+    return chance
+
+
+def least_collisions(min_cosine: float, lines: Directions = Directions(), recall: float = RECALL) -> int:
+    """The highest count that a pair at ``min_cosine`` reaches with probability ``recall``."""
+    together = _together(min_cosine, lines.far_end)
     count, fewer = 0, 0.0
     while True:
-        fewer += comb(DIRECTIONS, count) * together ** count * (1 - together) ** (DIRECTIONS - count)
+        fewer += comb(lines.number, count) * together ** count * (1 - together) ** (lines.number - count)
         if 1 - fewer < recall:
             return max(count, 1)
         count += 1
@@ -53,19 +79,19 @@ def window_width(min_cosine: float) -> float:
     return 3 * sqrt(2 - 2 * min_cosine)
 
 
-def _ends(vector: Column, seed: int) -> Column:
+def _ends(vector: Column, lines: Directions, seed: int) -> Column:
     """``direction, value`` where a unit vector lies at an end; the low end has a negative direction."""
     @F.pandas_udf("array<struct<direction:int,value:float>>")
     def project(vectors: pd.Series) -> pd.Series:
         out = [[]] * len(vectors)
         lengths = vectors.map(len).to_numpy()
         for length in np.unique(lengths):
-            lines = np.random.default_rng(seed).standard_normal((length, DIRECTIONS))
+            directions = np.random.default_rng(seed).standard_normal((length, lines.number))
             at = np.flatnonzero(lengths == length)
-            for some in np.array_split(at, len(at) // 2000 + 1):
-                values = np.stack(vectors.iloc[some].to_list()) @ lines
+            for some in np.array_split(at, len(at) * lines.number // 2_000_000 + 1):
+                values = np.stack(vectors.iloc[some].to_list()) @ directions
                 for row, i in zip(values, some):
-                    far = np.flatnonzero(np.abs(row) >= FAR_END)
+                    far = np.flatnonzero(np.abs(row) >= lines.far_end)
                     out[i] = [{"direction": int((d + 1) * np.sign(row[d])), "value": abs(row[d])} for d in far]
         return pd.Series(out)
 
@@ -101,15 +127,17 @@ def link_embeddings(vectors: DataFrame, min_cosine: float = 0.93, id_col: str =
              .agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.first("label").alias("label"),
                   F.first("exact").alias("exact"), F.first("norm").alias("norm")).checkpoint(eager=True))
 
+    largest = first.groupBy("label").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    lines = directions_for(min_cosine, largest or 0)
     unit = F.transform("exact", lambda x: x / F.col("norm"))
-    ends = (first.select("rep", "label", F.size("exact").alias("length"), F.explode(_ends(unit, seed)).alias("end"))
+    ends = (first.select("rep", "label", F.size("exact").alias("length"), F.explode(_ends(unit, lines, seed)).alias("end"))
             .select("rep", "label", "length", "end.direction", "end.value").checkpoint(eager=True))
     other = ends.select("label", "length", "direction", F.col("rep").alias("low"), F.col("value").alias("low_value"))
     candidates = (ends.join(other, ["label", "length", "direction"])
                   .where((F.col("low") < F.col("rep"))
                          & (F.abs(F.col("value") - F.col("low_value")) <= window_width(min_cosine)))
                   .groupBy("rep", "low").agg(F.count(F.lit(1)).alias("collisions"))
-                  .where(F.col("collisions") >= least_collisions(min_cosine)))
+                  .where(F.col("collisions") >= least_collisions(min_cosine, lines)))
     facts = first.select("rep", "exact", "norm", "copies")
     low = facts.select(*[F.col(c).alias("low" if c == "rep" else f"low_{c}") for c in facts.columns])
     links = (candidates.join(facts, "rep").join(low, "low")

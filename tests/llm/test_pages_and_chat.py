@@ -85,7 +85,9 @@ def test_nested_and_broken_pages_take_little_time(piece):
     assert time.process_time() - started < 1
 
 
-def test_embedding_links(spark):
+@pytest.mark.parametrize("usual", [embeddings.USUAL, 1])
+def test_embedding_links(spark, monkeypatch, usual):
+    monkeypatch.setattr(embeddings, "USUAL", usual)  # thinner ends of more directions must find the same links
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((30, 16))
     vectors = np.repeat(centres, 5, axis=0) + 0.05 * rng.standard_normal((150, 16))
