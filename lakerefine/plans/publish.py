@@ -10,6 +10,7 @@ the same serving table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -109,7 +110,8 @@ def _summaries(staged: DataFrame, scores: DataFrame, as_of=None) -> DataFrame:
 def publish_days(spark: SparkSession, raw_path: str, layout: Layout, days,
                  score_threshold: float = SCORE_THRESHOLD,
                  suite_threshold: float = SUITE_THRESHOLD,
-                 parallel_writes: int = 8, as_of=None) -> list[RunOutcome]:
+                 parallel_writes: int = 8, as_of=None,
+                 on_finished: Callable[[list[RunOutcome]], None] | None = None) -> list[RunOutcome]:
     """Run the daily publish for several landing days in one pass.
 
     Each day is its own run with its own numbering, score, gates and
@@ -118,7 +120,14 @@ def publish_days(spark: SparkSession, raw_path: str, layout: Layout, days,
     only ever land in its own processing-date partition. The heavy steps
     (staging copy, curation, validation, profiles, upsert) run once for all
     days; only the replacement of each day's curated folder is per day.
+
+    ``on_finished`` hears of days as soon as a gate has blocked them or their rows
+    are in the serving store.
     """
+    def finished(some: list) -> None:
+        if some and on_finished:
+            on_finished([outcomes[d] for d in some])
+
     days = sorted({as_date(d) for d in days})
     if not days:
         return []
@@ -136,6 +145,7 @@ def publish_days(spark: SparkSession, raw_path: str, layout: Layout, days,
         records = int(row["records"]) if row else 0
         outcomes[d] = RunOutcome(d.isoformat(), score, records, score >= score_threshold * 100)
     passing = [d for d in days if outcomes[d].score_passed]
+    finished([d for d in days if not outcomes[d].score_passed])
     if not passing:
         remove_scratch(spark, batch)
         return [outcomes[d] for d in days]
@@ -178,11 +188,13 @@ def publish_days(spark: SparkSession, raw_path: str, layout: Layout, days,
             o.loaded = True
             if o.records:
                 loaded.append(d)
+    finished([d for d in passing if d not in loaded])
     if loaded:
         upsert_partitions(spark, layout.serving,
                           written.where(F.col("processing_date").isin(loaded))
                           .select(*SERVING_COLUMNS),
                           scratch_path(spark, "serving-merge"))
+        finished(loaded)
     return [outcomes[d] for d in days]
 
 
@@ -212,10 +224,10 @@ def backfill(spark: SparkSession, raw_path: str, layout: Layout, days_per_pass:
              suite_threshold: float = SUITE_THRESHOLD) -> list[RunOutcome]:
     """Publish every landing day in ascending order, resuming after a stop.
 
-    Pending days are published ``days_per_pass`` at a time; after each pass
-    the finished days are recorded in the journal, and on restart recorded
-    days are skipped, so nothing is redone or duplicated. A pass cut short is
-    simply run again: every step of a day replaces rather than appends.
+    Pending days are published ``days_per_pass`` at a time. Each is recorded in the
+    journal as soon as it is loaded or blocked, and on restart recorded days are
+    skipped. The other days of a pass cut short are run again; nothing is
+    duplicated, as every step of a day replaces rather than appends.
     ``stop_after`` ends the run after that many days (to exercise restarts).
     """
     days = [r["landing_date"] for r in
@@ -228,9 +240,8 @@ def backfill(spark: SparkSession, raw_path: str, layout: Layout, days_per_pass:
     outcomes = []
     for i in range(0, len(pending), days_per_pass):
         chunk = pending[i:i + days_per_pass]
-        result = publish_days(spark, raw_path, layout, chunk, score_threshold, suite_threshold)
-        _record_days(spark, layout, result)
-        outcomes.extend(result)
+        outcomes.extend(publish_days(spark, raw_path, layout, chunk, score_threshold, suite_threshold,
+                                     on_finished=lambda done: _record_days(spark, layout, done)))
     return outcomes
 
 

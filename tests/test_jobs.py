@@ -83,6 +83,27 @@ def test_backfill_restart_equals_uninterrupted(spark, small_dir):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_backfill_stopped_in_mid_pass_redoes_unfinished_days_only(spark, small_dir, monkeypatch):
+    raw = table_path(small_dir, "raw_orders")
+    whole, cut = (publish._fresh_layout(spark, small_dir, name) for name in ("bf-whole", "bf-stopped"))
+    outcomes = publish.backfill(spark, raw, whole, stop_after=12, score_threshold=0.93)
+    blocked = {o.day for o in outcomes if not o.loaded}
+    assert 0 < len(blocked) < 12
+
+    def stop(*args):
+        raise InterruptedError("stopped before the load")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(publish, "upsert_partitions", stop)
+        with pytest.raises(InterruptedError):
+            publish.backfill(spark, raw, cut, stop_after=12, score_threshold=0.93)
+    assert publish._finished_days(spark, cut) == blocked
+    redone = publish.backfill(spark, raw, cut, stop_after=12 - len(blocked), score_threshold=0.93)
+    assert [o for o in outcomes if o.loaded] == redone
+    a, b = read_serving(spark, whole.serving), read_serving(spark, cut.serving)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 def brute_force_components(rows):
     parent = {}
 
