@@ -37,11 +37,17 @@ def _words(address: Column) -> Column:
     return F.array_distinct(F.concat(F.array(F.lit("")), F.split(address, _BREAKS)))
 
 
+def _pattern(host: str, path: str) -> str:
+    """Regular expression of a rule for a host followed by its path; no host stands for any."""
+    text = re.sub(r"([^\w/])", r"\\\1", host + path)
+    return (r"\A(?:[^/]*\.)?" if host else r"\A[^/]*") + text + (r"(?:/|\z)" if host and not path else "")
+
+
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], url_col: str = "url",
                default: str = "allow") -> DataFrame:
     """``pages`` plus ``host``, ``path``, ``rule`` and ``verdict``.
 
-    ``rules`` are ``(verdict, host, path)``. ``rule`` is the host and path of the
+    ``rules`` are ``(verdict, host, path)``; an empty host or path fits all. ``rule`` is the host and path of the
     longest rule that fits, else null, and the verdict is then ``default``. Equally
     long rules are decided by text order. Urls that are null or hold no ``://``
     have an empty host and path, which no rule with a host fits. Rows are judged
@@ -51,8 +57,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], url_col: str
         raise ValueError(f"at most {MAX_RULES} rules can be sent out with the tasks")
     spark = pages.sparkSession
     listed = spark.createDataFrame(
-        [(host + path, r"\A(?:[^/]*\.)?" + re.sub(r"([^\w/])", r"\\\1", host + path), verdict)
-         for verdict, host, path in rules], "rule string, pattern string, verdict string")
+        [(host + path, _pattern(host, path), verdict) for verdict, host, path in rules],
+        "rule string, pattern string, verdict string")
     # The last word of a rule may be cut short, so only words with an end can index it.
     whole = F.regexp_replace("rule", r"[\p{L}\p{N}]+\z", "")
     by_word = listed.withColumn("word", F.explode(_words(whole)))

@@ -1,6 +1,7 @@
 """Urls, pages, embeddings and conversations. All rows are made up for the tests."""
 
 import hashlib
+import random
 import time
 
 import numpy as np
@@ -25,6 +26,26 @@ def test_longest_rule_decides(spark):
     assert anything.where("verdict != 'block'").count() == 0
 
 
+def test_rules_match_a_plain_loop(spark):
+    rng = random.Random(5)
+
+    def address(least):
+        return (".".join(rng.choices(["a", "b", "ab", "b-a"], k=rng.randint(least, 3))),
+                "".join(f"/{w}" for w in rng.choices(["a", "ab", "B", "", "a+b"], k=rng.randint(0, 3))))
+
+    rules = {host + path: (rng.choice(["allow", "block"]), host, path) for host, path in (address(0) for _ in range(60))}
+    addresses = [address(1) for _ in range(400)]
+    rows = spark.createDataFrame([(f"http://{host}{path}{rng.choice(['', '?a/b', '#a'])}",) for host, path in addresses], "url string")
+    got = urls.judge_urls(rows, list(rules.values()), default="none").select("host", "path", "rule", "verdict").collect()
+    want = []
+    for host, path in addresses:
+        fitting = [(len(rule), rule) for rule, (_, h, p) in rules.items()
+                   if (not h or f".{host}".endswith(f".{h}")) and path.startswith(p)]
+        rule = max(fitting)[1] if fitting else None
+        want.append((host, path, rule, rules[rule][0] if fitting else "none"))
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))
+
+
 def test_article_without_its_surroundings(spark):
     page = ("<html><head><title>T</title><style>p{}</style></head><body><nav><a href='/'>Home</a></nav>"
             "<div class='cookie-notice'>We use cookies</div><div class='post post-%d'><h1>Head &amp; line</h1><p>First\n  part"
