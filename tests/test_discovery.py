@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakerefine.operators import periods
-from lakerefine.operators.dependencies import column_dependencies
+from lakerefine.operators.dependencies import _sharing, column_dependencies
 from lakerefine.operators.drift import distribution_drift
 from lakerefine.operators.history import known_on, order_history
 from lakerefine.operators.repair import repair_formats
@@ -75,6 +75,14 @@ def test_column_dependencies(spark, some_rows):
     assert column_dependencies(table.limit(0)).count() == len(names)  # nothing speaks against any column
 
 
+def test_only_rows_that_share_a_rare_value_are_compared(spark):
+    rows = spark.range(1000).selectExpr("id % 990 as c0", "id % 5 as c1", "if(id = 995, 7, id % 990) as c2")
+    shared = _sharing(rows.union(rows), "c0")  # copies of a row disprove nothing
+    assert sorted(map(tuple, shared.distinct().collect())) == [(5, 0, 5), (5, 0, 7)]
+    found = {(*r[0], r[1]) for r in column_dependencies(rows, some_rows=50).collect()}
+    assert ("c0", "c2") not in found and ("c0", "c1") in found
+
+
 def exact_profile(rows, name):
     values = sorted(v for v in (r[name] for r in rows) if v is not None and v == v)
     return len(rows), len(rows) - len(values), len(set(values)), values
