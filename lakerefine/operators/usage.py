@@ -1,14 +1,16 @@
 """What runs used: host load while they ran, and their share of the platform's cost.
 
 Runs and samples meet where they overlap in time. Time is cut into equal slices: a run is listed in
-every slice it touches, a sample lies in one, so they meet once at most. Slices that lie inside a run
-take their samples as totals, and only the first and the last one compare single times. A run
-of a week therefore costs its number of slices, not its number of samples.
+every slice it touches, a sample lies in one, so they meet once at most. A task holds one slice with
+its samples in order of time, where a run's samples are a range. It passes on one row per run and
+counter, never the pairs of runs and samples, whose number grows with the square of the log.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakerefine.functions.timeseries import DAY, utc_date
@@ -39,38 +41,71 @@ def _in_slices(times: DataFrame, seconds: int) -> DataFrame:
         "inside", (F.col("slice") > first) & (F.col("slice") < last))
 
 
+def _each_range(values: np.ndarray, first: np.ndarray, end: np.ndarray) -> dict[str, np.ndarray]:
+    """Sum, minimum and maximum of ``values[first:end]``, for ranges that hold something."""
+    # What lies between two ranges is reduced too and skipped; one more value lets a range end with the last.
+    bounds, padded = np.stack([first, end], 1).ravel(), np.append(values, 0.0)
+    return {name: reduce.reduceat(padded, bounds)[::2] for name, reduce in
+            (("total", np.add), ("least", np.fmin), ("most", np.maximum))}
+
+
+def _load_in_slice(counters: tuple[str, ...]):
+    def load(times: pd.DataFrame, samples: pd.DataFrame) -> pd.DataFrame:
+        """One row per run and counter with what the slice adds to it."""
+        times, parts = times.sort_values("started", ignore_index=True), []
+        start, end = times["started"].to_numpy(), times["ended"].to_numpy()
+        for counter in counters:
+            of_counter = samples[samples["counter_name"] == counter].sort_values("at")
+            at, value = of_counter["at"].to_numpy(), of_counter["value"].to_numpy()
+            low, high = np.searchsorted(at, start), np.searchsorted(at, end, side="right")
+            part = times[["run_id", "pipeline_name", "started", "ended"]].assign(
+                counter_name=counter, n=high - low, hosts=0, total=np.nan, least=np.nan, most=np.nan)
+            some = np.flatnonzero(high > low)
+            if len(some):
+                for name, values in _each_range(value, low[some], high[some]).items():
+                    part.loc[some, name] = values
+                hosts = np.zeros(len(times), dtype="int64")
+                for _, of_host in of_counter.groupby("computer", sort=False):
+                    # A host counts where the run meets it first: what it sent before that is older than the run.
+                    sent = of_host["at"].to_numpy()
+                    next_one = np.searchsorted(sent, start)
+                    older = (next_one > 0) | (of_host["before"].iloc[0] < start)
+                    hosts += older & (np.append(sent, np.iinfo("int64").max)[next_one] <= end)
+                part["hosts"] = hosts
+            parts.append(part)
+        return pd.concat(parts)
+
+    return load
+
+
 def run_resource_use(runs: DataFrame, samples: DataFrame, counters=tuple(HOST_COUNTERS),
-                     slice_seconds: int = 600) -> DataFrame:
+                     slice_seconds: int = DAY) -> DataFrame:
     """Number, mean and range of host counter samples in the time of each run, one row per run and counter.
 
     Both ends of a run are included. Samples without a value are left out; repeated ones count each time,
     repeated run rows change nothing. Counters without samples in a run have counts of 0 and null values.
     """
-    wanted = (samples.where(F.col("counter_name").isin(*counters) & F.col("counter_value").isNotNull())
-              .select("ts", "counter_name", "computer", F.col("counter_value").alias("value"),
-                      _slice("ts", slice_seconds).alias("slice")))
-    times = run_times(runs)
-    slices = _in_slices(times.select("run_id", "started_at", "ended_at"), slice_seconds)
-
-    def totals(rows: DataFrame, *by: str) -> DataFrame:
-        return rows.groupBy(*by, "counter_name", "computer").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"), F.min("value").alias("least"),
-            F.max("value").alias("most"))
-
-    at_ends = slices.where("not inside").join(wanted, "slice").where("ts between started_at and ended_at")
-    within = slices.where("inside").select("run_id", "slice").join(totals(wanted, "slice"), "slice").drop("slice")
-    used = (totals(at_ends, "run_id").unionByName(within).groupBy("run_id", "counter_name", "computer")
-            .agg(F.sum("n").alias("n"), F.sum("total").alias("total"), F.min("least").alias("least"),
-                 F.max("most").alias("most"))
-            .groupBy("run_id", "counter_name")
-            .agg(F.count("computer").alias("host_count"), F.sum("n").alias("sample_count"),
-                 (F.sum("total") / F.sum("n")).alias("avg_value"), F.min("least").alias("min_value"),
-                 F.max("most").alias("max_value")))
-    every = times.withColumn("counter_name", F.explode(F.array(*map(F.lit, counters))))
-    return every.join(used, ["run_id", "counter_name"], "left").select(
-        "run_id", "pipeline_name", "started_at", "ended_at", "counter_name",
-        F.coalesce("host_count", F.lit(0)).alias("host_count"),
-        F.coalesce("sample_count", F.lit(0)).alias("sample_count"), "avg_value", "min_value", "max_value")
+    wanted = (samples.where(F.col("counter_name").isin(*counters) & F.col("counter_value").isNotNull() & F.col("ts").isNotNull())
+              .select("counter_name", "computer", F.col("counter_value").cast("double").alias("value"),
+                      F.unix_micros("ts").alias("at"), _slice("ts", slice_seconds).alias("slice")))
+    host = ["counter_name", "computer"]
+    # When each host sent its last sample before the slice.
+    before = wanted.groupBy(*host, "slice").agg(F.max("at").alias("last")).select(
+        *host, "slice", F.lag("last").over(Window.partitionBy(*host).orderBy("slice")).alias("before"))
+    sent = wanted.join(before, [*host, "slice"], "left").withColumn("before", F.coalesce("before", F.lit(-2 ** 63)))
+    times = _in_slices(run_times(runs), slice_seconds).select(
+        "run_id", "pipeline_name", F.unix_micros("started_at").alias("started"), F.unix_micros("ended_at").alias("ended"), "slice")
+    run = "run_id string, pipeline_name string, started long, ended long, counter_name string"
+    load = times.groupBy("slice").cogroup(sent.groupBy("slice")).applyInPandas(
+        _load_in_slice(tuple(counters)), f"{run}, n long, hosts long, total double, least double, most double")
+    # pandas has one sign for nothing and for what is not a number.
+    total, least, most = (F.when(F.col("n") > 0, F.coalesce(c, F.lit(float("nan")))) for c in ("total", "least", "most"))
+    return load.groupBy("run_id", "pipeline_name", "started", "ended", "counter_name").agg(
+        F.sum("hosts").alias("host_count"), F.sum("n").alias("sample_count"), F.sum(total).alias("total"),
+        F.min(least).alias("min_value"), F.max(most).alias("max_value")).select(
+        "run_id", "pipeline_name", F.timestamp_micros("started").alias("started_at"), F.timestamp_micros("ended").alias("ended_at"),
+        "counter_name", "host_count", "sample_count", (F.col("total") / F.nullif("sample_count", F.lit(0))).alias("avg_value"),
+        "min_value", "max_value")
 
 
 def cost_by_pipeline(costs: DataFrame, runs: DataFrame, group_part: str = "etl") -> DataFrame:

@@ -3,11 +3,13 @@
 import datetime as dt
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from lakerefine.operators.incidents import failure_incidents, incident_stream
-from lakerefine.operators.usage import FINAL, run_resource_use
+from lakerefine.operators.usage import FINAL, _load_in_slice, run_resource_use
 from lakerefine.streaming.jobs import read_stream
 from lakerefine.streaming.runs import start_stalled_runs
 
@@ -142,3 +144,19 @@ def test_samples_count_once_in_long_runs(spark, slice_seconds):
             if mine:
                 assert r["avg_value"] == pytest.approx(sum(s[3] for s in mine) / len(mine))
                 assert (r["min_value"], r["max_value"]) == (min(s[3] for s in mine), max(s[3] for s in mine))
+
+
+def test_a_slice_passes_on_no_pairs_of_runs_and_samples():
+    rng = np.random.default_rng(2)
+    start, at_ = rng.integers(0, 1000, 200), np.sort(rng.integers(0, 1000, 500))
+    times = pd.DataFrame({"run_id": [f"r{i}" for i in range(200)], "pipeline_name": "p", "started": start,
+                          "ended": start + rng.integers(0, 400, 200), "slice": 0})
+    samples = pd.DataFrame({"counter_name": "c", "computer": rng.choice(["a", "b", "c"], 500), "value": rng.random(500),
+                            "at": at_, "slice": 0, "before": -5})
+    load = _load_in_slice(("c", "d"))(times, samples)
+    assert len(load) == 400 and load[load["counter_name"] == "d"]["n"].sum() == 0
+    for r in load[load["counter_name"] == "c"].itertuples():
+        mine = samples[samples["at"].between(r.started, r.ended)]
+        assert (r.n, r.hosts) == (len(mine), mine["computer"].nunique())
+        if len(mine):
+            assert (r.least, r.most) == (mine["value"].min(), mine["value"].max()) and r.total == pytest.approx(mine["value"].sum())
