@@ -124,6 +124,13 @@ def test_incidents_of_tables_and_streams_agree(spark, workdir, failed):
     assert listed(spark.read.parquet(workdir + "/out")) == listed(whole)
 
 
+def test_stalled_runs_are_judged_many_at_once(spark, workdir):
+    rows = made_runs()
+    start_stalled_runs(land(spark, rows, RUNS, workdir + "/log", 4), workdir + "/out", workdir + "/state", groups=2).awaitTermination()
+    got = alerts(spark, workdir + "/out")
+    assert len(got) == len(set(got)) and set(got) == stalled_by_hand(rows)
+
+
 @pytest.mark.parametrize("slice_seconds", [60, 3600, 10**7])
 def test_samples_count_once_in_long_runs(spark, slice_seconds):
     rng = random.Random(1)
