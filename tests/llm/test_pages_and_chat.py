@@ -1,6 +1,7 @@
 """Urls, pages, embeddings and conversations. All rows are made up for the tests."""
 
 import hashlib
+import os
 import random
 import time
 
@@ -127,6 +128,23 @@ def test_embedding_links(spark, monkeypatch, usual):
     assert got[151]["component_id"] == got[150]["component_id"] == 0 and got[None]["n_links"] == 0
 
 
+def test_links_of_a_large_group_are_counted_and_not_stored(spark):
+    """Made-up vectors that all link with each other: what is written grows with them, not with their pairs."""
+    def stored() -> dict[str, int]:
+        root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+        return {path: os.path.getsize(path) for at, _, files in os.walk(root) for path in (os.path.join(at, f) for f in files)}
+
+    grown = []
+    for size in (500, 2000):
+        near = 1 + 0.02 * np.random.default_rng(7).standard_normal((size, 16))
+        rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(near)],
+                                     "vec_id long, embedding array<double>, label int")
+        before = stored()
+        assert {tuple(r[1:]) for r in embeddings.link_embeddings(rows).collect()} == {(size - 1, 0, True), (size - 1, 0, False)}
+        grown.append(sum(n for path, n in stored().items() if path not in before))
+    assert grown[1] < 6 * grown[0]
+
+
 def test_conversations_read_back(spark):
     odd = "\\### Assistant: </turn> <|end|> <|part|>|> \\"
     rows = [(1, 2, "assistant", odd), (1, 1, "user", odd), (1, 3, "assistant", "<"), (1, 4, "assistant", None),
