@@ -134,10 +134,14 @@ def publish_days(spark: SparkSession, raw_path: str, layout: Layout, days,
     raw = read_landing_days(spark, raw_path, days)
     copy_days_to_staging(raw, layout.staging)
     staged = read_staged_days(spark, layout.staging, days)
-    curated, scores = curate_by_day(staged, as_of)
+    curated, _ = curate_by_day(staged, as_of)
     batch = scratch_path(spark, "curated-batch")
     curated.hint("rebalance", "processing_date").write.partitionBy("processing_date").parquet(batch)
-    by_day = {r["processing_date"]: r for r in scores.collect()}
+    # Every written row carries its day's score, so the curation does not run again for them.
+    scored = spark.read.parquet(batch).groupBy("processing_date").agg(
+        F.count(F.lit(1)).alias("records"), F.first("data_quality_score").alias("score")).collect()
+    scores = spark.createDataFrame(scored, "processing_date date, records long, score double")
+    by_day = {r["processing_date"]: r for r in scored}
     outcomes = {}
     for d in days:
         row = by_day.get(d)
@@ -154,47 +158,50 @@ def publish_days(spark: SparkSession, raw_path: str, layout: Layout, days,
     remove_scratch(spark, batch)
     for d in passing:
         outcomes[d].written = True
-    written = (scan_curated(spark, layout.curated)
-               .where(F.col("processing_date").isin(passing)))
-    for r in written.groupBy("processing_date").agg(F.count(F.lit(1)).alias("saved")).collect():
-        outcomes[r["processing_date"]].counts_match = r["saved"] == outcomes[r["processing_date"]].records
-    for d in passing:
-        if outcomes[d].counts_match is None:
-            outcomes[d].counts_match = outcomes[d].records == 0
-
-    staged_passing = staged.where(F.col("landing_date").isin(passing))
-    results = ex.run_suite(written, group_by=["processing_date"]).cache()
-    report = ex.quality_report(results, len(CURATED_COLUMNS), run_time_of("processing_date", as_of),
-                               suite_threshold, group_by=["processing_date"])
-    reports = [
-        (_summaries(staged_passing, scores, as_of), "run_summary", F.col("processing_date").cast("string")),
-        (report, "quality_report", _stamp_of_run(as_of)),
-        (numeric_profile(written, group_by=["processing_date"]), "numeric_profile", _stamp_of_run(as_of)),
-        (categorical_profile(written, group_by=["processing_date"]), "categorical_profile",
-         _stamp_of_run(as_of)),
-    ]
-    # The four report kinds are independent jobs; they are saved side by side,
-    # all before any load happens.
-    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
-        list(pool.map(lambda r: write_reports_by_stamp(r[0], layout.reports, r[1], r[2]), reports))
-    verdicts = {r["processing_date"]: r["passed"]
-                for r in report.select("processing_date", "passed").collect()}
-    results.unpersist()
-    loaded = []
-    for d in passing:
-        o = outcomes[d]
-        o.suite_passed = bool(verdicts.get(d, o.records == 0))
-        if o.suite_passed and o.counts_match:
-            o.loaded = True
-            if o.records:
-                loaded.append(d)
-    finished([d for d in passing if d not in loaded])
-    if loaded:
-        upsert_partitions(spark, layout.serving,
-                          written.where(F.col("processing_date").isin(loaded))
-                          .select(*SERVING_COLUMNS),
-                          scratch_path(spark, "serving-merge"))
-        finished(loaded)
+    # Every check, profile and the load below read these rows.
+    written = scan_curated(spark, layout.curated).where(F.col("processing_date").isin(passing)).cache()
+    try:
+        for r in written.groupBy("processing_date").agg(F.count(F.lit(1)).alias("saved")).collect():
+            outcomes[r["processing_date"]].counts_match = r["saved"] == outcomes[r["processing_date"]].records
+        for d in passing:
+            if outcomes[d].counts_match is None:
+                outcomes[d].counts_match = outcomes[d].records == 0
+
+        staged_passing = staged.where(F.col("landing_date").isin(passing))
+        results = ex.run_suite(written, group_by=["processing_date"]).cache()
+        report = ex.quality_report(results, len(CURATED_COLUMNS), run_time_of("processing_date", as_of),
+                                   suite_threshold, group_by=["processing_date"])
+        reports = [
+            (_summaries(staged_passing, scores, as_of), "run_summary", F.col("processing_date").cast("string")),
+            (report, "quality_report", _stamp_of_run(as_of)),
+            (numeric_profile(written, group_by=["processing_date"]), "numeric_profile", _stamp_of_run(as_of)),
+            (categorical_profile(written, group_by=["processing_date"]), "categorical_profile",
+             _stamp_of_run(as_of)),
+        ]
+        # The four report kinds are independent jobs; they are saved side by side,
+        # all before any load happens.
+        with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+            list(pool.map(lambda r: write_reports_by_stamp(r[0], layout.reports, r[1], r[2]), reports))
+        verdicts = {r["processing_date"]: r["passed"]
+                    for r in report.select("processing_date", "passed").collect()}
+        results.unpersist()
+        loaded = []
+        for d in passing:
+            o = outcomes[d]
+            o.suite_passed = bool(verdicts.get(d, o.records == 0))
+            if o.suite_passed and o.counts_match:
+                o.loaded = True
+                if o.records:
+                    loaded.append(d)
+        finished([d for d in passing if d not in loaded])
+        if loaded:
+            upsert_partitions(spark, layout.serving,
+                              written.where(F.col("processing_date").isin(loaded))
+                              .select(*SERVING_COLUMNS),
+                              scratch_path(spark, "serving-merge"))
+            finished(loaded)
+    finally:
+        written.unpersist()
     return [outcomes[d] for d in days]
 
 

@@ -14,7 +14,8 @@ from lakerefine.plans import curation, linking, publish
 from lakerefine.plans.quality import curated_view
 from lakerefine.operators import expect as ex
 from lakerefine.schemas import RAW_SCHEMA
-from lakerefine.session import table_path
+from lakerefine.session import scratch_path, table_path
+from lakerefine.sources.orders import read_landing_day
 from lakerefine.sources.serving import read_serving
 
 
@@ -59,6 +60,20 @@ def test_publish_is_idempotent(spark, small_dir):
     assert after.count() >= serving.count()
 
 
+def test_publish_takes_the_scores_from_the_written_rows(spark, small_dir, monkeypatch):
+    """The curation is not run a second time for the scores."""
+    def curate_once(raw, as_of=None):
+        curated, scores = curation.curate_by_day(raw, as_of)
+        return curated, scores.withColumn("score", F.raise_error(F.lit("curated again")).cast("double"))
+
+    monkeypatch.setattr(publish, "curate_by_day", curate_once)
+    layout = publish.Layout(scratch_path(spark, "once"))
+    raw = table_path(small_dir, "raw_orders")
+    outcome = publish.publish_day(spark, raw, layout, "2024-03-31")
+    day = curation.curate(read_landing_day(spark, raw, "2024-03-31"))
+    assert (outcome.records, outcome.score) == (day.records, pytest.approx(day.score)) and outcome.counts_match
+
+
 def test_failed_score_gate_blocks_the_load(spark, small_dir):
     layout = publish._fresh_layout(spark, small_dir, "publish-gate")
     raw = table_path(small_dir, "raw_orders")
