@@ -6,6 +6,10 @@ hold such rows are rewritten: the rows to erase are counted, the others are writ
 to the journal folder, and these replace the partitions. Every step leaves a complete
 folder or none, so a run that was stopped anywhere, even while partitions were being replaced,
 is finished by the next one without losing or recounting a row.
+
+Rows are first held against a small table of hash bits that every task has. Most of them
+surely do not belong to the request and are copied where they are read; only the
+others are shuffled and compared with the request itself.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakerefine.functions import cleanse as fx
@@ -23,6 +27,7 @@ from lakerefine.operators.ordering import join_null_safe
 from lakerefine.session import path_exists
 
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_WORDS = 1 << 17  # of 64 hash bits each: the most that a task holds of a request, whatever its size
 
 
 @dataclass(frozen=True)
@@ -50,6 +55,21 @@ def _save_once(path: str, rows: Callable[[], DataFrame], spark: SparkSession) ->
     return spark.read.parquet(path)
 
 
+def _place(value: Column) -> tuple[Column, Column]:
+    """The word and the bit in it that stand for a value."""
+    place = F.pmod(F.xxhash64(value), F.lit(_WORDS * 64))
+    return F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
+
+
+def _suspected(rows: DataFrame, column: str, wanted: DataFrame, out: str) -> DataFrame:
+    """``rows`` plus ``out``: false only if the value of ``column`` is surely not in ``wanted``'s one column."""
+    word, bit = _place(F.col(wanted.columns[0]))
+    bits = wanted.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    word, bit = _place(F.col(column))
+    return (rows.join(F.broadcast(bits), word == F.col("_word"), "left")
+            .withColumn(out, F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))).drop("_word", "_bits"))
+
+
 def _to_erase(rows: DataFrame, copy: StoredCopy, ids: DataFrame, pseudonyms: DataFrame) -> DataFrame:
     """``rows`` plus ``_erase``: whether the id or the pseudonym belongs to the request."""
     found = rows.join(ids.withColumn("_by_id", F.lit(True)), "id", "left")
@@ -68,22 +88,32 @@ def _clean(spark: SparkSession, copy: StoredCopy, request: str, ids: DataFrame,
     if path_exists(spark, f"{work}/done/_SUCCESS") or not path_exists(spark, copy.path):
         return
 
-    def marked() -> DataFrame:
-        return _to_erase(spark.read.option("basePath", copy.path).parquet(copy.path), copy, ids, pseudonyms)
+    def stored() -> DataFrame:
+        rows = _suspected(spark.read.option("basePath", copy.path).parquet(copy.path), "id", ids, "_suspect")
+        if copy.pseudonym:
+            rows = _suspected(rows, copy.pseudonym, pseudonyms, "_by_name")
+            rows = rows.withColumn("_suspect", F.col("_suspect") | F.col("_by_name")).drop("_by_name")
+        return rows
+
+    def compared(rows: DataFrame) -> DataFrame:
+        return _to_erase(rows.where("_suspect").drop("_suspect"), copy, ids, pseudonyms)
 
     def others() -> DataFrame:
         # One value for each top folder, such as a day: as literals they prune the scan.
         top = [r[0] for r in touched.select(keys[0]).distinct().collect()]
         inside = F.coalesce(F.col(keys[0]).isin([v for v in top if v is not None]), F.lit(None in top))
-        rows = marked().where(inside & ~F.col("_erase")).drop("_erase")
-        return join_null_safe(rows, touched, keys, "left_semi")
+        # There are no more of these than folders.
+        rows = join_null_safe(stored().where(inside), F.broadcast(touched), keys, "left_semi")
+        cleared = compared(rows).where(~F.col("_erase")).drop("_erase").hint("rebalance", *keys)
+        return rows.where(~F.col("_suspect")).drop("_suspect").unionByName(cleared)
 
-    erased = _save_once(f"{work}/erased", lambda: marked().where("_erase").groupBy("id", *keys).agg(
+    erased = _save_once(f"{work}/erased", lambda: compared(stored()).where("_erase").groupBy("id", *keys).agg(
         F.count(F.lit(1)).alias("erased_rows")), spark)
     touched = erased.select(*keys).distinct()
     # From here on the kept rows are safe, so partitions can be replaced again after a stop.
     kept = _save_once(f"{work}/kept", others, spark)
-    (kept.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # They still lie as they were stored, by partition, so they are written without a shuffle.
+    (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*keys).parquet(copy.path))
     # Partitions that lost all rows are not replaced by the write above.
     emptied = join_null_safe(touched, kept.select(*keys).distinct(), keys, "left_anti").collect()

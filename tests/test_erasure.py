@@ -82,3 +82,15 @@ def test_a_stopped_run_is_completed(spark, copies, workdir, monkeypatch, stop_at
     log = erasure.erase_orders(spark, ask(spark, "ann@x.com"), copies, workdir + "/journal")
     assert log_of(log) == LOG
     assert [stored(spark, c) for c in (copies[0], *copies[2:])] == [LEFT] * 3
+
+
+def test_few_rows_need_a_comparison_with_the_request(spark):
+    """Every order of the request is suspected, and hardly any other, so only these are shuffled."""
+    rows = spark.range(20_000).selectExpr("cast(id as string) as id").unionByName(
+        spark.createDataFrame([(None,)], "id string"))
+    asked = spark.range(0, 20_000, 20).selectExpr("cast(id as string) as id")
+    suspects = erasure._suspected(rows, "id", asked, "suspect")
+    assert suspects.columns == ["id", "suspect"] and suspects.count() == 20_001
+    found = {r["id"] for r in suspects.where("suspect").collect()}
+    wanted = {str(i) for i in range(0, 20_000, 20)}
+    assert wanted <= found and len(found - wanted) < 100
