@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakerefine.llm.columns import neutral_names
-from lakerefine.llm.lookup import constant_table, evaluated_once, held_at
+from lakerefine.llm.lookup import constant_table, evaluated_once, held_at, slots_for
 from lakerefine.session import remove_scratch, scratch_path
 
 WINDOW_WORDS = 13
@@ -61,20 +61,23 @@ def _run(words: Column, start: Column, length: int) -> list[Column]:
     return [F.get(words, start + k) for k in range(length)]
 
 
-def _parts(items: DataFrame, window_words: int) -> list[DataFrame]:
-    """The items, in parts of about ``MAX_WINDOWS`` windows at most; every window lies in one of them."""
+def _parts(items: DataFrame, window_words: int) -> tuple[list[DataFrame], int]:
+    """The items, in parts of about ``MAX_WINDOWS`` windows at most, and about how many windows a part has.
+
+    Every window lies in one of the parts.
+    """
     last = F.greatest(F.size("words") - window_words, F.lit(0))
     count = items.agg(F.sum(last + 1)).first()[0] or 0
     if count <= MAX_WINDOWS:
-        return [items]
+        return [items], count
     sections = items.select("item", F.explode(F.transform(
         F.sequence(F.lit(0), last, F.lit(_SECTION)),
         lambda i: F.slice("words", i + 1, F.lit(_SECTION + window_words - 1)))).alias("words"))
     n = 1 + count * 5 // (MAX_WINDOWS * 4)  # hashes fill parts unevenly
-    return [sections.where(F.pmod(F.xxhash64("words"), F.lit(n)) == k) for k in range(n)]
+    return [sections.where(F.pmod(F.xxhash64("words"), F.lit(n)) == k) for k in range(n)], MAX_WINDOWS
 
 
-def _locate(docs: DataFrame, items: DataFrame, text_col: str, window_words: int) -> DataFrame:
+def _locate(docs: DataFrame, items: DataFrame, text_col: str, window_words: int, slots: int) -> DataFrame:
     """``docs`` plus ``_n``, the number of words, and ``_hits``, the places of the items' windows in order."""
     lengths = [r["n"] for r in items.select(
         F.least(F.size("words"), F.lit(window_words)).alias("n")).distinct().collect()]
@@ -92,16 +95,16 @@ def _locate(docs: DataFrame, items: DataFrame, text_col: str, window_words: int)
     if windows is None:  # nothing to look for
         windows, grams = items.select("item", F.lit("").alias("window")), items.select(F.lit(0).cast("long").alias("h"))
     windows = windows.groupBy("window").agg(F.collect_set("item").alias("items"))
-    known_runs = constant_table(grams.distinct(), "h", "h")
+    known_runs = constant_table(grams.distinct(), "h", "h", slots)
     known_windows = constant_table(
         windows.select("window", F.struct(F.col("window").alias("words"), "items").alias("entry")),
-        "window", "entry")
+        "window", "entry", slots)
 
     def may_hold(words: Column) -> Column:
         def any_known(run: int) -> Column:
             return F.exists(_starts(words, run, run), lambda i: evaluated_once(
                 F.xxhash64(*_run(words, i, run)),
-                lambda h: F.array_contains(held_at(known_runs, h), h)))
+                lambda h: F.array_contains(held_at(known_runs, h, slots), h)))
 
         found = F.lit(False)
         for run in {(n + 1) // 2 for n in lengths}:
@@ -120,7 +123,7 @@ def _locate(docs: DataFrame, items: DataFrame, text_col: str, window_words: int)
             return F.filter(F.transform(_starts(words, n), lambda i: evaluated_once(
                 F.concat_ws(" ", *_run(words, i, n)),
                 lambda w: F.struct(i.alias("start"), (i + n).alias("end"), F.get(F.filter(
-                    held_at(known_windows, w),
+                    held_at(known_windows, w, slots),
                     lambda e: e["words"] == w), F.lit(0))["items"].alias("items")))),
                 lambda o: o["items"].isNotNull())
 
@@ -153,15 +156,16 @@ def _found(docs: DataFrame, text_col: str, benchmark: DataFrame, item_id_col: st
            item_text_col: str = "text", window_words: int = WINDOW_WORDS) -> DataFrame:
     items = benchmark.select(F.col(item_id_col).cast("string").alias("item"),
                              _exact_words(F.col(item_text_col)).alias("words")).where("size(words) > 0")
-    spark, parts, path = docs.sparkSession, _parts(items, window_words), None
-    located = _locate(docs, parts[0], text_col, window_words)
+    parts, windows = _parts(items, window_words)
+    spark, slots, path = docs.sparkSession, slots_for(windows), None
+    located = _locate(docs, parts[0], text_col, window_words, slots)
     for part in parts[1:]:
         before, path = path, scratch_path(spark, "passages")
         located.write.parquet(path)
         if before:
             remove_scratch(spark, before)
         earlier = spark.read.parquet(path).drop("_n").withColumnRenamed("_hits", "_earlier")
-        located = _locate(earlier, part, text_col, window_words).select(
+        located = _locate(earlier, part, text_col, window_words, slots).select(
             *docs.columns, "_n", F.array_sort(F.concat("_earlier", "_hits")).alias("_hits"))
     covered = F.aggregate(
         "_hits", F.struct(F.lit(0).alias("upto"), F.lit(0).alias("words")),

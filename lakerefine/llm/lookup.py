@@ -19,14 +19,19 @@ def evaluated_once(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _slot(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(_SLOTS)).cast("int")
+def slots_for(entries: int) -> int:
+    """Slots for a table of about ``entries`` keys. Empty slots cost memory too, in every copy of the plan."""
+    return min(_SLOTS, 1 << max(0, entries - 1).bit_length())
 
 
-def constant_table(entries: DataFrame, key: str, value: str) -> Column:
+def _slot(key: Column, slots: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
+
+
+def constant_table(entries: DataFrame, key: str, value: str, slots: int = _SLOTS) -> Column:
     """A constant array whose element ``slot`` lists the ``value``s with that slot of ``key``."""
-    filled = entries.groupBy(_slot(F.col(key)).alias("slot")).agg(F.collect_list(value).alias("held"))
-    slots = entries.sparkSession.range(_SLOTS).select(F.col("id").cast("int").alias("slot"))
+    filled = entries.groupBy(_slot(F.col(key), slots).alias("slot")).agg(F.collect_list(value).alias("held"))
+    slots = entries.sparkSession.range(slots).select(F.col("id").cast("int").alias("slot"))
     row = slots.join(filled, "slot", "left").agg(F.to_json(F.transform(
         F.array_sort(F.collect_list(F.struct("slot", "held"))),
         lambda s: F.coalesce(s["held"], F.array()))).alias("table")).first()
@@ -34,6 +39,9 @@ def constant_table(entries: DataFrame, key: str, value: str) -> Column:
     return F.from_json(F.lit(row["table"]), f"array<array<{kind}>>")
 
 
-def held_at(table: Column, key: Column) -> Column:
-    """The values in the slot of ``key``; compare them with it, as other keys may share the slot."""
-    return F.get(table, _slot(key))
+def held_at(table: Column, key: Column, slots: int = _SLOTS) -> Column:
+    """The values in the slot of ``key``; compare them with it, as other keys may share the slot.
+
+    ``slots`` is what the table was made with.
+    """
+    return F.get(table, _slot(key, slots))

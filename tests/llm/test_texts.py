@@ -111,6 +111,13 @@ def test_passages_match_a_word_by_word_search(spark, docs, rows, monkeypatch, mo
         "found.n_hit > 0").count() == 0
 
 
+def test_small_benchmarks_make_small_plans(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (2, "four")], "doc_id long, text string")
+    found = decontaminate.find_passages(docs, spark.createDataFrame([(7, "two three")], "item_id long, text string"))
+    assert [(r.found.n_hit, r.found["items"]) for r in found.orderBy("doc_id").collect()] == [(2, ["7"]), (0, [])]
+    assert len(found._jdf.queryExecution().optimizedPlan().toString()) < 20_000
+
+
 def test_passages_in_greek_capitals(spark):
     docs = spark.createDataFrame([(1, "ΟΔΟΣ.ΑΒ")], "doc_id long, text string")
     found = decontaminate.find_passages(docs, spark.createDataFrame([(1, "ΟΔΟΣ")], "item_id long, text string"))
