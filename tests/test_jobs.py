@@ -119,6 +119,14 @@ def test_backfill_stopped_in_mid_pass_redoes_unfinished_days_only(spark, small_d
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_cluster_sizes_are_counted_only_if_asked_for(spark):
+    rows = spark.createDataFrame([("1", "a"), ("2", "a"), ("3", None)], "id string, email string")
+    linked = resolve_entities(rows, "id", ["email"])
+    assert {tuple(r) for r in linked.collect()} == {("1", "1", 2), ("2", "1", 2), ("3", "3", 1)}
+    plan = linked.select("id", "cluster_id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "cluster_size" not in plan and "count(" not in plan
+
+
 def brute_force_components(rows):
     parent = {}
 

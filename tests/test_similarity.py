@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from lakerefine.functions import cleanse as fx
-from lakerefine.operators.similar import match_similar_customers, similar_contacts
+from lakerefine.operators.similar import MOST_EDITS, _moves, match_similar_customers, similar_contacts
 from lakerefine.operators.templates import error_templates
 
 NOW = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -94,6 +94,22 @@ def test_similar_contacts(spark):
     assert {frozenset(p) for p in found} == {frozenset(p) for p in expected}
 
 
+def test_a_text_is_looked_up_under_few_pieces():
+    parts = range(MOST_EDITS + 1)
+    assert sum(len(_moves(i, less)) for less in parts for i in parts) == 12
+
+
+def test_customers_with_one_contact_are_joined_to_all_with_a_similar_one(spark):
+    rows = [("1", "Ann Lee", "12 Oak Street", "c5"), ("1", "Ann Lee", "12 Oak Street", "c5"), ("2", "Ann Lee", "12 Oak Street", "c2"),
+            ("3", "Anne Lee", "12 Oak Street", "c4"), ("4", "Anne Lee", "12 Oak Street", "c3"), ("5", "Bo Ek", "7 Elm Road", "c3"),
+            ("6", "Bo Ek", "7 Elm Road", "c6"), (None, "Bo Ek", "7 Elm Road", "c7"), ("8", "Cy Ode", "7 Elm Road", "c1")]
+    table = spark.createDataFrame(rows, "id string, customer_name string, address string, cluster_id string")
+    raw, clusters = table.drop("cluster_id"), table.select("id", "cluster_id").distinct()
+    got = {r[0]: (r[1], r[2]) for r in match_similar_customers(raw, clusters).collect()}
+    assert got == {**{f"c{i}": ("c2", 5) for i in range(2, 7)}, "c1": ("c1", 1), "c7": ("c7", 1)}
+    assert match_similar_customers(raw.limit(0), clusters.limit(0)).count() == 0
+
+
 def test_customers_are_joined_through_similar_contacts(spark):
     rows = [("1", "Ann  Lee", "12 Oak Street", "c1"), ("2", "ANN LEE ", "12 oak street", "c2"), ("3", "Ann Leee", "12 Oak St", "c3"),
             ("4", "An Leee", "12 Oak Str", "c4"), ("5", "Ann Lee", "21 Oak Street", "c5"), ("6", "Ann Lee", None, "c6"),
