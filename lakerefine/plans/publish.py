@@ -22,7 +22,7 @@ from lakerefine.operators import expect as ex
 from lakerefine.operators.profile import categorical_profile, numeric_profile
 from lakerefine.plans.curation import SCORE_THRESHOLD, curate_by_day, run_time_of
 from lakerefine.plans.quality import SUITE_THRESHOLD
-from lakerefine.schemas import CURATED_COLUMNS, RAW_COLUMNS, RAW_FILE_COLUMNS, SERVING_COLUMNS
+from lakerefine.schemas import CURATED_COLUMNS, RAW_COLUMNS, SERVING_COLUMNS
 from lakerefine.session import path_exists, remove_scratch, scratch_path, table_path
 from lakerefine.sources.curated import replace_dates, scan_curated
 from lakerefine.sources.orders import read_landing_days
@@ -85,16 +85,16 @@ def _stamp_of_run(as_of=None, day_col: str = "processing_date") -> Column:
 def _summaries(staged: DataFrame, scores: DataFrame, as_of=None) -> DataFrame:
     """Run summary rows, one per landing day, from one aggregate over the staged rows."""
     cols = RAW_COLUMNS
+    # The rows of a day share their landing date, so copies are the same with and without it.
     agg = staged.groupBy(F.col("landing_date").alias("processing_date")).agg(
         F.count(F.lit(1)).alias("initial_records"),
-        F.count_distinct(F.struct(*cols)).alias("_d9"),
-        F.count_distinct(F.struct(*RAW_FILE_COLUMNS)).alias("_d"),
+        F.count_distinct(F.struct(*cols)).alias("_distinct"),
         *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)])
     n = F.col("initial_records").cast("double")
     mean_null = sum((F.col(f"_n{i}").cast("double") * 100.0 / n for i in range(len(cols))),
                     F.lit(0.0)) / len(cols)
     initial = F.greatest(F.lit(0.0), F.lit(100.0) - mean_null
-                         - (F.col("initial_records") - F.col("_d9")).cast("double") * 100.0 / n)
+                         - (F.col("initial_records") - F.col("_distinct")).cast("double") * 100.0 / n)
     final = F.coalesce(F.col("score"), F.lit(100.0))
     records = F.coalesce(F.col("records"), F.lit(0)).cast("long")
     return agg.join(scores, "processing_date", "left").select(
@@ -102,7 +102,7 @@ def _summaries(staged: DataFrame, scores: DataFrame, as_of=None) -> DataFrame:
         (F.col("initial_records") - records).alias("records_removed"),
         initial.alias("initial_quality_score"), final.alias("final_quality_score"),
         (final - initial).alias("quality_improvement"),
-        (F.col("initial_records") - F.col("_d")).alias("duplicates_removed"),
+        (F.col("initial_records") - F.col("_distinct")).alias("duplicates_removed"),
         F.lit(True).alias("pii_masked"),
         run_time_of("processing_date", as_of).alias("processing_timestamp"))
 
@@ -124,15 +124,21 @@ def publish_days(spark: SparkSession, raw_path: str, layout: Layout, days,
     ``on_finished`` hears of days as soon as a gate has blocked them or their rows
     are in the serving store.
     """
+    days = sorted({as_date(d) for d in days})
+    if not days:
+        return []
+    copy_days_to_staging(read_landing_days(spark, raw_path, days), layout.staging)
+    return _publish_staged(spark, layout, days, score_threshold, suite_threshold, parallel_writes, as_of, on_finished)
+
+
+def _publish_staged(spark: SparkSession, layout: Layout, days: list, score_threshold: float,
+                    suite_threshold: float, parallel_writes: int = 8, as_of=None,
+                    on_finished: Callable[[list[RunOutcome]], None] | None = None) -> list[RunOutcome]:
+    """``publish_days`` for ascending dates whose rows are in staging already."""
     def finished(some: list) -> None:
         if some and on_finished:
             on_finished([outcomes[d] for d in some])
 
-    days = sorted({as_date(d) for d in days})
-    if not days:
-        return []
-    raw = read_landing_days(spark, raw_path, days)
-    copy_days_to_staging(raw, layout.staging)
     staged = read_staged_days(spark, layout.staging, days)
     curated, _ = curate_by_day(staged, as_of)
     batch = scratch_path(spark, "curated-batch")
@@ -231,7 +237,8 @@ def backfill(spark: SparkSession, raw_path: str, layout: Layout, days_per_pass:
              suite_threshold: float = SUITE_THRESHOLD) -> list[RunOutcome]:
     """Publish every landing day in ascending order, resuming after a stop.
 
-    Pending days are published ``days_per_pass`` at a time. Each is recorded in the
+    Pending days are copied to staging together, so the feed is read once however many
+    passes follow, and published ``days_per_pass`` at a time. Each is recorded in the
     journal as soon as it is loaded or blocked, and on restart recorded days are
     skipped. The other days of a pass cut short are run again; nothing is
     duplicated, as every step of a day replaces rather than appends.
@@ -244,11 +251,13 @@ def backfill(spark: SparkSession, raw_path: str, layout: Layout, days_per_pass:
     pending = [d for d in days if d.isoformat() not in done]
     if stop_after is not None:
         pending = pending[:stop_after]
+    if pending:
+        copy_days_to_staging(read_landing_days(spark, raw_path, pending), layout.staging)
     outcomes = []
     for i in range(0, len(pending), days_per_pass):
         chunk = pending[i:i + days_per_pass]
-        outcomes.extend(publish_days(spark, raw_path, layout, chunk, score_threshold, suite_threshold,
-                                     on_finished=lambda done: _record_days(spark, layout, done)))
+        outcomes.extend(_publish_staged(spark, layout, chunk, score_threshold, suite_threshold,
+                                        on_finished=lambda done: _record_days(spark, layout, done)))
     return outcomes
 
 

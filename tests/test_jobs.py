@@ -15,8 +15,9 @@ from lakerefine.plans.quality import curated_view
 from lakerefine.operators import expect as ex
 from lakerefine.schemas import RAW_SCHEMA
 from lakerefine.session import scratch_path, table_path
-from lakerefine.sources.orders import read_landing_day
+from lakerefine.sources.orders import read_landing_day, read_landing_days
 from lakerefine.sources.serving import read_serving
+from lakerefine.sources.staging import copy_days_to_staging, read_staged_days
 
 
 def test_curated_rows_pass_the_checks_the_rules_guarantee(spark, small_dir):
@@ -119,6 +120,33 @@ def test_backfill_stopped_in_mid_pass_redoes_unfinished_days_only(spark, small_d
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_backfill_copies_the_feed_once_for_all_passes(spark, small_dir, monkeypatch):
+    raw, layout = table_path(small_dir, "raw_orders"), publish.Layout(scratch_path(spark, "bf-copied"))
+    copied = []
+    monkeypatch.setattr(publish, "copy_days_to_staging", lambda rows, to: (copied.append(to), copy_days_to_staging(rows, to)))
+    days = [o.day for o in publish.backfill(spark, raw, layout, days_per_pass=2, stop_after=4)]
+    assert len(days) == 4 and copied == [layout.staging]
+    staged, landed = read_staged_days(spark, layout.staging, days), read_landing_days(spark, raw, days)
+    assert staged.exceptAll(landed).count() == 0 and landed.exceptAll(staged).count() == 0
+    publish.backfill(spark, raw, layout, stop_after=0)
+    assert len(copied) == 1
+
+
+def test_run_summaries_compare_the_rows_of_a_day_once(spark):
+    """Copies count within their day only, null cells are equal, and rows are not multiplied to count them."""
+    day, other = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    row = ("1", None, "a@x.com", None, "1 Elm Road", "2024-01-01", "5", "toys", dt.datetime(2024, 1, 1))
+    staged = spark.createDataFrame([(*row, day), (*row, day), ("2", *row[1:], day), (*row, other)], RAW_SCHEMA)
+    scores = spark.createDataFrame([(day, 2, 90.0)], "processing_date date, records long, score double")
+    found = publish._summaries(staged, scores)
+    got = {r["processing_date"]: r for r in found.collect()}
+    assert [(got[d]["initial_records"], got[d]["final_records"], got[d]["duplicates_removed"]) for d in (day, other)] == [
+        (3, 2, 1), (1, 0, 0)]
+    assert got[day]["initial_quality_score"] == pytest.approx(100 - 200 / 9 - 100 / 3)
+    assert got[other]["initial_quality_score"] == pytest.approx(100 - 200 / 9)
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_cluster_sizes_are_counted_only_if_asked_for(spark):
     rows = spark.createDataFrame([("1", "a"), ("2", "a"), ("3", None)], "id string, email string")
     linked = resolve_entities(rows, "id", ["email"])
