@@ -61,12 +61,17 @@ def _place(value: Column) -> tuple[Column, Column]:
     return F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
 
 
+def _hash_bits(wanted: DataFrame) -> DataFrame:
+    """The bits of all values in ``wanted``'s one column: at most ``_WORDS`` short rows, so in one partition."""
+    word, bit = _place(F.col(wanted.columns[0]))
+    return (wanted.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+            .repartition(1))
+
+
 def _suspected(rows: DataFrame, column: str, wanted: DataFrame, out: str) -> DataFrame:
     """``rows`` plus ``out``: false only if the value of ``column`` is surely not in ``wanted``'s one column."""
-    word, bit = _place(F.col(wanted.columns[0]))
-    bits = wanted.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
     word, bit = _place(F.col(column))
-    return (rows.join(F.broadcast(bits), word == F.col("_word"), "left")
+    return (rows.join(F.broadcast(_hash_bits(wanted)), word == F.col("_word"), "left")
             .withColumn(out, F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))).drop("_word", "_bits"))
 
 
@@ -109,7 +114,7 @@ def _clean(spark: SparkSession, copy: StoredCopy, request: str, ids: DataFrame,
 
     erased = _save_once(f"{work}/erased", lambda: compared(stored()).where("_erase").groupBy("id", *keys).agg(
         F.count(F.lit(1)).alias("erased_rows")), spark)
-    touched = erased.select(*keys).distinct()
+    touched = erased.select(*keys).distinct().repartition(1).cache()  # a row for each folder
     # From here on the kept rows are safe, so partitions can be replaced again after a stop.
     kept = _save_once(f"{work}/kept", others, spark)
     # They still lie as they were stored, by partition, so they are written without a shuffle.
@@ -125,13 +130,20 @@ def _clean(spark: SparkSession, copy: StoredCopy, request: str, ids: DataFrame,
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         list(pool.map(empty, emptied))
+    touched.unpersist()
     spark.range(1).write.mode("overwrite").parquet(f"{work}/done")
 
 
 def _finish(spark: SparkSession, request: str, copies: list[StoredCopy]) -> DataFrame:
     ids, pseudonyms = (spark.read.parquet(f"{request}/{name}") for name in ("ids", "pseudonyms"))
-    for copy in copies:
-        _clean(spark, copy, request, ids, pseudonyms)
+    # Each scan of a copy compares with these, so they are worked out once for all; Spark finds them by their plan.
+    bits = [_hash_bits(wanted).cache() for wanted in (ids, pseudonyms)]
+    try:
+        for copy in copies:
+            _clean(spark, copy, request, ids, pseudonyms)
+    finally:
+        for b in bits:
+            b.unpersist()
     logs = [spark.read.parquet(f"{request}/{c.name}/erased").select(
         F.lit(c.name).alias("source"), F.col("id").cast("string").alias("id"), "erased_rows")
         for c in copies if path_exists(spark, f"{request}/{c.name}/erased")]
@@ -159,10 +171,14 @@ def erase_orders(spark: SparkSession, emails: DataFrame, copies: list[StoredCopy
             logs.append(_finish(spark, request, copies))
         number += 1
     request = f"{journal}/request-{number}"
-    asked = emails.select(fx.clean_email(F.col(emails.columns[0])).alias("email")).where("email is not null").distinct()
+    given = emails.select(fx.clean_email(F.col(emails.columns[0])).alias("email")).where("email is not null").persist()
+    asked = given.distinct()
     raw = spark.read.option("basePath", copies[0].path).parquet(copies[0].path)
     ids = (raw.select("id", fx.clean_email("email").alias("email")).join(asked, "email", "left_semi")
            .select("id").where("id is not null").distinct())
-    asked.select(fx.mask_email("email").alias("pseudonym")).distinct().write.parquet(f"{request}/pseudonyms")
-    ids.write.parquet(f"{request}/ids")
+    try:
+        asked.select(fx.mask_email("email").alias("pseudonym")).distinct().write.parquet(f"{request}/pseudonyms")
+        ids.write.parquet(f"{request}/ids")
+    finally:
+        given.unpersist()
     return _total([*logs, _finish(spark, request, copies)])

@@ -84,6 +84,36 @@ def test_a_stopped_run_is_completed(spark, copies, workdir, monkeypatch, stop_at
     assert [stored(spark, c) for c in (copies[0], *copies[2:])] == [LEFT] * 3
 
 
+def test_the_addresses_are_read_once(spark, copies, workdir):
+    """Both the pseudonyms and the order ids come from one reading; repeated addresses and nulls change nothing."""
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    asked = ask(spark, "ann@x.com", "ann@x.com", None).mapInArrow(seen, "email string")
+    assert log_of(erasure.erase_orders(spark, asked, copies, workdir + "/journal")) == LOG
+    assert read.value == 3
+
+
+def test_hash_bits_are_kept_for_all_copies(spark, copies, workdir, monkeypatch):
+    """Each copy is compared with the request's hash bits as they were worked out first; none are kept afterwards."""
+    plans, suspected = [], erasure._suspected
+
+    def watched(*args):
+        found = suspected(*args)
+        plans.append(found._jdf.queryExecution().withCachedData().toString())
+        return found
+
+    monkeypatch.setattr(erasure, "_suspected", watched)
+    assert log_of(erasure.erase_orders(spark, ask(spark, "ann@x.com"), copies, workdir + "/journal")) == LOG
+    assert len(plans) > 3 and all("InMemoryRelation" in p and "bit_or" not in p.split("InMemoryRelation")[0] for p in plans)
+    ids = spark.read.parquet(workdir + "/journal/request-1/ids")
+    assert not erasure._hash_bits(ids).storageLevel.useMemory
+
+
 def test_few_rows_need_a_comparison_with_the_request(spark):
     """Every order of the request is suspected, and hardly any other, so only these are shuffled."""
     rows = spark.range(20_000).selectExpr("cast(id as string) as id").unionByName(
